@@ -101,11 +101,13 @@ def customer_validation(customers: DataFrame, low: float = 0.0, high: float = 50
 
 def latest_profile(customers: DataFrame) -> DataFrame:
     """One row per non-NULL id: the row with the latest ``last_active`` (NULL oldest),
-    ties to the larger ``total_spent`` (NULL smallest)."""
+    ties to the larger ``total_spent`` (NULL smallest), then to a row with a name and email."""
     cols = [c for c in customers.columns if c != "customer_id"]
     rank = F.struct(
         F.col("last_active").isNotNull(), F.col("last_active"),
         F.col("total_spent").isNotNull(), F.col("total_spent"),
+        # Remaining ties are free to break; prefer complete rows, then a fixed order.
+        F.col("name").isNotNull(), F.col("email").isNotNull(), F.col("name"), F.col("email"),
     )
     picked = customers.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), rank).alias("_row")

@@ -170,3 +170,208 @@ def combined_daily_revenue(spark: SparkSession, data_dir: str, currency: str = "
     parsed = ops.parse_partner_sales(read_table(spark, data_dir, "partner_sales"))
     partner = parsed.where("size(reject_reasons) = 0").select(*ops.PARTNER_COLUMNS)
     return sales.combined_daily_revenue(_current_lines(spark, data_dir), partner, currency)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views by name). Each
+# states the query's result in the most direct way, with no regard to scale,
+# and serves as an independent check of the Spark plan above.
+
+CURRENT_ORDER_LINES_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id, line_no ORDER BY updated_at DESC) AS rn
+  FROM order_lines) WHERE rn = 1
+"""
+
+DAILY_SALES_SUMMARY_SQL = """
+SELECT CAST(order_date AS DATE) AS sale_date, COUNT(order_id) AS total_orders,
+       SUM(total_amount) AS total_revenue, AVG(total_amount) AS avg_order_value,
+       COUNT(DISTINCT customer_id) AS unique_customers
+FROM order_lines WHERE order_status = 'Completed' GROUP BY 1 ORDER BY 1
+"""
+
+PRODUCT_PERFORMANCE_SQL = """
+SELECT product_category, COUNT(order_id) AS total_orders, CAST(SUM(quantity) AS BIGINT) AS total_units_sold,
+       SUM(total_amount) AS total_revenue, AVG(unit_price) AS avg_unit_price
+FROM order_lines WHERE order_status = 'Completed'
+GROUP BY product_category ORDER BY total_revenue DESC NULLS LAST
+"""
+
+CUSTOMER_SPEND_SINCE_SQL = """
+SELECT customer_id, SUM(total_amount) AS total_spent FROM order_lines
+WHERE order_date >= TIMESTAMP '2023-01-01' GROUP BY customer_id ORDER BY total_spent DESC NULLS LAST
+"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = """
+SELECT c.customer_id, c.first_name, c.last_name, SUM(o.total_amount) AS lifetime_value,
+       COUNT(o.order_id) AS total_orders, AVG(o.total_amount) AS avg_order_value,
+       MIN(o.order_date) AS first_order_date, MAX(o.order_date) AS last_order_date,
+       CAST(date_diff('day', CAST(MIN(o.order_date) AS DATE), CAST(MAX(o.order_date) AS DATE)) AS INTEGER)
+         AS customer_lifespan_days
+FROM order_lines o JOIN customer_master c ON o.customer_id = c.customer_id
+GROUP BY c.customer_id, c.first_name, c.last_name
+"""
+
+RFM_CASE_SQL = """
+CASE WHEN recency <= 30 AND frequency >= 5 AND lifetime_value >= 1000 THEN 'Champions'
+     WHEN recency <= 60 AND frequency >= 3 AND lifetime_value >= 500 THEN 'Loyal Customers'
+     WHEN recency <= 90 AND frequency >= 2 THEN 'Potential Loyalists'
+     WHEN recency <= 180 THEN 'At Risk' ELSE 'Lost' END
+"""
+
+CUSTOMER_RFM_SEGMENTS_SQL = f"""
+WITH m AS (
+  SELECT customer_id, SUM(total_amount) AS lifetime_value, COUNT(order_id) AS frequency,
+         CAST(date_diff('day', CAST(MAX(order_date) AS DATE), DATE '2025-01-01') AS INTEGER) AS recency
+  FROM order_lines GROUP BY customer_id)
+SELECT customer_id, lifetime_value, frequency, recency, {RFM_CASE_SQL} AS segment FROM m
+"""
+
+ORDER_METRICS_SQL = f"""
+WITH cur AS ({CURRENT_ORDER_LINES_SQL})
+SELECT order_id, COUNT(*) AS line_count, CAST(SUM(quantity) AS BIGINT) AS total_units,
+       SUM(total_amount) AS total_amount,
+       CASE WHEN SUM(quantity) <> 0 THEN SUM(total_amount) / SUM(quantity) END AS amount_per_unit
+FROM cur GROUP BY order_id
+"""
+
+REGIONAL_ANALYSIS_SQL = """
+WITH cm AS (
+  SELECT DISTINCT c.customer_id, r.region, r.country
+  FROM customer_master c JOIN country_regions r ON lower(trim(c.country)) = lower(trim(r.country))
+  WHERE c.customer_id IS NOT NULL),
+agg AS (
+  SELECT cm.region, cm.country, COUNT(DISTINCT l.order_id) AS completed_orders, SUM(l.total_amount) AS revenue,
+         COUNT(DISTINCT l.customer_id) AS unique_customers
+  FROM order_lines l JOIN cm ON l.customer_id = cm.customer_id
+  WHERE l.order_status = 'Completed' GROUP BY cm.region, cm.country)
+SELECT *, CASE WHEN SUM(revenue) OVER (PARTITION BY region) <> 0
+               THEN revenue / SUM(revenue) OVER (PARTITION BY region) END AS revenue_share
+FROM agg
+"""
+
+SEASONAL_ANALYSIS_SQL = """
+WITH m AS (
+  SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+         COUNT(DISTINCT order_id) AS completed_orders, SUM(total_amount) AS revenue
+  FROM order_lines WHERE order_status = 'Completed' GROUP BY 1, 2)
+SELECT *, CASE WHEN AVG(revenue) OVER (PARTITION BY year) <> 0
+               THEN revenue / AVG(revenue) OVER (PARTITION BY year) END AS seasonal_index
+FROM m
+"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = f"""
+WITH cur AS ({CURRENT_ORDER_LINES_SQL}),
+rev AS (SELECT product_id, SUM(total_amount) AS revenue FROM cur WHERE order_status = 'Completed' GROUP BY product_id),
+j AS (SELECT p.category, r.product_id, r.revenue FROM rev r JOIN product_catalog p ON r.product_id = p.product_id
+      WHERE r.revenue IS NOT NULL AND p.category IS NOT NULL)
+SELECT * FROM (
+  SELECT *, CAST(RANK() OVER (PARTITION BY category ORDER BY revenue DESC) AS INTEGER) AS revenue_rank FROM j)
+WHERE revenue_rank <= 5
+"""
+
+CUSTOMER_ORDER_GAPS_SQL = f"""
+WITH cur AS ({CURRENT_ORDER_LINES_SQL}),
+o AS (SELECT DISTINCT customer_id, order_id, order_date FROM cur WHERE customer_id IS NOT NULL)
+SELECT customer_id, order_id, order_date,
+       LAG(order_id) OVER w AS previous_order_id, LAG(order_date) OVER w AS previous_order_date,
+       CAST(date_diff('day', CAST(LAG(order_date) OVER w AS DATE), CAST(order_date AS DATE)) AS INTEGER)
+         AS days_since_previous
+FROM o WINDOW w AS (PARTITION BY customer_id ORDER BY order_date, order_id)
+"""
+
+CUSTOMER_RUNNING_SPEND_SQL = f"""
+WITH cur AS ({CURRENT_ORDER_LINES_SQL}),
+o AS (SELECT customer_id, order_id, order_date, SUM(total_amount) AS order_amount
+      FROM cur WHERE customer_id IS NOT NULL GROUP BY 1, 2, 3)
+SELECT *, SUM(order_amount) OVER (PARTITION BY customer_id ORDER BY order_date
+                                  RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_spend
+FROM o
+"""
+
+ORDER_TOTALS_BY_STATUS_SQL = """
+SELECT order_status, COUNT(order_id) AS count_order_id, SUM(total_amount) AS sum_total_amount,
+       AVG(total_amount) AS avg_total_amount, MAX(quantity) AS max_quantity, MIN(order_date) AS min_order_date
+FROM order_lines GROUP BY order_status
+"""
+
+ORDER_LINES_WITH_PRODUCT_SQL = """
+SELECT o.order_id, o.line_no, o.customer_id, o.order_date, o.quantity, o.total_amount, o.order_status,
+       o.product_id, p.sku, p.product_name AS catalog_name, p.category, p.price AS list_price,
+       p.supplier.supplier_id AS supplier_id
+FROM order_lines o JOIN product_catalog p ON o.product_id = p.product_id
+"""
+
+ORDER_PRICE_ASOF_SQL = f"""
+WITH cur AS ({CURRENT_ORDER_LINES_SQL}),
+p AS (SELECT product_id, effective_at, price FROM (
+        SELECT *, ROW_NUMBER() OVER (PARTITION BY product_id, effective_at
+                                     ORDER BY received_at DESC, update_id DESC) AS rn
+        FROM price_updates WHERE price IS NOT NULL) WHERE rn = 1)
+SELECT c.order_id, c.line_no, c.product_id, c.order_date, c.unit_price, p.price AS list_price,
+       p.effective_at AS list_effective_at, c.unit_price - p.price AS price_gap
+FROM cur c ASOF LEFT JOIN p ON c.product_id = p.product_id AND c.order_date >= p.effective_at
+"""
+
+CUSTOMER_ORDER_MATCH_SQL = """
+WITH m AS (SELECT DISTINCT customer_id FROM customer_master WHERE customer_id IS NOT NULL),
+o AS (SELECT customer_id, COUNT(*) AS n, SUM(total_amount) AS total_amount FROM order_lines GROUP BY customer_id)
+SELECT COALESCE(m.customer_id, o.customer_id) AS customer_id, m.customer_id IS NOT NULL AS in_master,
+       COALESCE(o.n, 0) AS order_lines, o.total_amount
+FROM m FULL OUTER JOIN o ON m.customer_id = o.customer_id
+"""
+
+CUSTOMERS_WITHOUT_ORDERS_SQL = """
+SELECT * FROM customer_master c
+WHERE NOT EXISTS (SELECT 1 FROM order_lines o WHERE o.customer_id = c.customer_id)
+"""
+
+ORDER_SIZE_CATEGORY_SQL = """
+SELECT order_id, line_no, total_amount,
+       CASE WHEN total_amount < 100 THEN 'Small' WHEN total_amount < 1000 THEN 'Medium'
+            WHEN total_amount IS NOT NULL THEN 'Large' END AS order_size
+FROM order_lines
+"""
+
+RANGE_VIOLATIONS_SQL = "SELECT * FROM order_lines WHERE quantity < 1 OR quantity > 1000"
+
+ORDER_AMOUNT_ANOMALIES_SQL = """
+WITH s AS (SELECT product_category, AVG(total_amount) AS group_mean, STDDEV_SAMP(total_amount) AS group_stddev
+           FROM order_lines GROUP BY product_category)
+SELECT o.order_id, o.line_no, o.product_category, o.total_amount, s.group_mean, s.group_stddev,
+       COALESCE(s.group_stddev > 0 AND abs(o.total_amount - s.group_mean) > 3 * s.group_stddev, false) AS is_anomaly
+FROM order_lines o JOIN s ON o.product_category IS NOT DISTINCT FROM s.product_category
+"""
+
+ORDER_LINE_UPSERT_SQL = CURRENT_ORDER_LINES_SQL
+
+# Partner rows parsed as the partner ingest does, repeats once, unparseable rows out.
+PARTNER_PARSED_SQL = r"""
+SELECT partner_code, partner_order_ref, sale_date, sku, product_id, quantity, amount, currency, channel, region,
+       source_file
+FROM (
+  SELECT partner_code, partner_order_ref,
+    CASE WHEN regexp_full_match(trim(sold_on), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+           THEN CAST(try_strptime(trim(sold_on), '%Y-%m-%d') AS DATE)
+         WHEN regexp_full_match(trim(sold_on), '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+           THEN CAST(try_strptime(trim(sold_on), '%d/%m/%Y') AS DATE) END AS sale_date,
+    upper(sku) AS sku,
+    CASE WHEN regexp_full_match(upper(sku), 'SKU-[0-9]+') THEN TRY_CAST(substr(upper(sku), 5) AS BIGINT) END
+      AS product_id,
+    CASE WHEN regexp_full_match(trim(quantity), '[0-9]+(\.0)?')
+           THEN TRY_CAST(regexp_extract(trim(quantity), '^([0-9]+)', 1) AS INTEGER) END AS quantity,
+    CASE WHEN regexp_full_match(trim(amount), '\$?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]{1,2})?')
+           THEN TRY_CAST(replace(replace(trim(amount), '$', ''), ',', '') AS DECIMAL(18,2)) END AS amount,
+    upper(currency) AS currency, lower(channel) AS channel, region, source_file
+  FROM (SELECT DISTINCT * FROM partner_sales))
+WHERE sale_date IS NOT NULL AND quantity IS NOT NULL AND amount IS NOT NULL
+"""
+
+COMBINED_DAILY_REVENUE_SQL = f"""
+WITH cur AS ({CURRENT_ORDER_LINES_SQL}), parsed AS ({PARTNER_PARSED_SQL})
+SELECT sale_date, channel, SUM(amount) AS revenue, COUNT(*) AS line_count FROM (
+  SELECT CAST(order_date AS DATE) AS sale_date, 'direct' AS channel, total_amount AS amount
+  FROM cur WHERE order_status = 'Completed'
+  UNION ALL
+  SELECT sale_date, channel, CAST(amount AS DOUBLE) FROM parsed WHERE currency = 'USD')
+GROUP BY 1, 2
+"""
