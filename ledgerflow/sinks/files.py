@@ -58,6 +58,9 @@ def csv_options(header: bool = True, delimiter: str = ",") -> dict:
         "escape": '"',
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         "dateFormat": "yyyy-MM-dd",
+        # Spark trims values on write by default; spaces are data here.
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
     }
 
 
