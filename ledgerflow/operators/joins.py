@@ -55,10 +55,13 @@ def apply_joins(df: DataFrame, joins: Sequence[Mapping]) -> DataFrame:
 
     Each rule holds ``reference`` (a DataFrame), ``on`` (column names, or a SQL
     boolean condition over aliases ``l`` and ``r``), ``how`` (default inner) and
-    optionally ``broadcast`` (True to apply the size-checked broadcast).
+    optionally ``columns`` (the reference columns to keep) and ``broadcast``
+    (True to apply the size-checked broadcast).
     """
     for rule in joins or ():
         ref = rule["reference"]
+        if rule.get("columns"):
+            ref = ref.select(*rule["columns"])
         how = rule.get("how", "inner")
         if how not in JOIN_TYPES:
             raise ValueError(f"unknown join type {how!r}")
