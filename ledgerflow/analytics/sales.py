@@ -57,17 +57,19 @@ def daily_sales_summary(lines: DataFrame, sort: bool = True) -> DataFrame:
     return out.orderBy("sale_date") if sort else out
 
 
-def approx_daily_unique_customers(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Completed sales per day with a HyperLogLog++ estimate of distinct customers.
+def approx_daily_unique_customers(lines: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Completed sales per day with a sketch estimate of distinct customers.
 
-    The sketch is merged across tasks, so no per-day customer set is ever
-    shuffled; ``rsd`` is the relative standard deviation of the estimate.
+    Uses the DataSketches HLL sketch: small days stay an exact list of hashed
+    coupons, large days switch to ``2^lg_config_k`` registers (relative standard
+    error about ``1.04 / sqrt(2^lg_config_k)``, 0.8% at the default). Sketches
+    merge across tasks, so no per-day customer set is ever shuffled.
     """
     return (
         completed(lines)
         .groupBy(F.to_date("order_date").alias("sale_date"))
         .agg(
-            F.approx_count_distinct("customer_id", rsd).alias("approx_unique_customers"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).alias("approx_unique_customers"),
             F.count("order_id").alias("total_orders"),
         )
         .orderBy("sale_date")

@@ -33,9 +33,9 @@ def daily_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.daily_sales_summary(_lines(spark, data_dir))
 
 
-def approx_daily_unique_customers(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_daily_unique_customers(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
     """Completed sales per day with an approximate distinct-customer count."""
-    return sales.approx_daily_unique_customers(_lines(spark, data_dir), rsd)
+    return sales.approx_daily_unique_customers(_lines(spark, data_dir), lg_config_k)
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,9 @@ COMPLETENESS_THRESHOLD = 95.0
 ACCURACY_THRESHOLD = 98.0
 CONSISTENCY_THRESHOLD = 99.0
 
+# Text that reads as a whole number: optional sign, digits, optional ".0...".
+WHOLE_NUMBER = r"^\s*[+-]?[0-9]+(\.0*)?\s*\z"
+
 
 def _pct(part: Column, total: Column) -> Column:
     return F.try_divide(part.cast("double") * F.lit(100.0), total.cast("double"))
@@ -193,12 +196,15 @@ def dataset_contract(
     """
     present = set(df.columns)
     if key in present:
-        as_text = F.col(key).cast("string")
-        bad_key = F.count_if(
-            F.col(key).isNotNull()
-            & (as_text.try_cast("decimal(38,0)").isNull()
-               | (as_text.try_cast("decimal(38,10)") != as_text.try_cast("decimal(38,0)")))
-        )
+        kind = dict(df.dtypes)[key]
+        c = F.col(key)
+        if kind in ("tinyint", "smallint", "int", "bigint"):
+            not_whole = F.lit(False)
+        elif kind in ("float", "double") or kind.startswith("decimal"):
+            not_whole = F.isnan(c.cast("double")) | (c != F.floor(c))
+        else:
+            not_whole = ~c.cast("string").rlike(WHOLE_NUMBER)
+        bad_key = F.count_if(c.isNotNull() & not_whole)
     else:
         bad_key = F.lit(None).cast("long")
     agg = df.agg(F.count(F.lit(1)).alias("_rows"), bad_key.alias("_bad"))
