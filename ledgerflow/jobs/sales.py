@@ -375,3 +375,8 @@ SELECT sale_date, channel, SUM(amount) AS revenue, COUNT(*) AS line_count FROM (
   SELECT sale_date, channel, CAST(amount AS DOUBLE) FROM parsed WHERE currency = 'USD')
 GROUP BY 1, 2
 """
+
+ORDER_AMOUNT_ANOMALY_REPORT_SQL = f"""
+SELECT product_category, COUNT(*) AS rows, COUNT(*) FILTER (WHERE is_anomaly) AS anomalies
+FROM ({ORDER_AMOUNT_ANOMALIES_SQL}) GROUP BY product_category
+"""
