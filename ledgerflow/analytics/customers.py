@@ -28,6 +28,12 @@ CUSTOMER_FILL = {"phone": "Unknown", "email": "no-email@domain.com"}
 CUSTOMER_REQUIRED = ["customer_id", "name"]
 CUSTOMER_CASTS = {"customer_id": "bigint", "registration_date": "timestamp_ntz"}
 
+# Last tie-breakers of the customer profile, so the chosen row never depends on input order.
+PROFILE_TIE_COLUMNS = [
+    "first_name", "last_name", "phone", "company", "city", "country", "registration_date", "birth_date",
+    "is_active", "customer_segment",
+]
+
 
 def _as_date(value):
     if isinstance(value, str):
@@ -102,17 +108,16 @@ def customer_validation(customers: DataFrame, low: float = 0.0, high: float = 50
 def latest_profile(customers: DataFrame) -> DataFrame:
     """One row per non-NULL id: the row with the latest ``last_active`` (NULL oldest),
     ties to the larger ``total_spent`` (NULL smallest), then to a row with a name and email."""
-    cols = [c for c in customers.columns if c != "customer_id"]
-    rank = F.struct(
-        F.col("last_active").isNotNull(), F.col("last_active"),
-        F.col("total_spent").isNotNull(), F.col("total_spent"),
+    from ledgerflow.operators.versions import latest_versions
+
+    order = [
+        F.col("last_active").desc_nulls_last(), F.col("total_spent").desc_nulls_last(),
         # Remaining ties are free to break; prefer complete rows, then a fixed order.
-        F.col("name").isNotNull(), F.col("email").isNotNull(), F.col("name"), F.col("email"),
-    )
-    picked = customers.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), rank).alias("_row")
-    )
-    return picked.select("customer_id", *[F.col("_row").getField(c).alias(c) for c in cols])
+        F.col("name").isNull().asc(), F.col("email").isNull().asc(),
+        F.col("name").desc_nulls_last(), F.col("email").desc_nulls_last(),
+        *[F.col(c).desc_nulls_last() for c in PROFILE_TIE_COLUMNS if c in customers.columns],
+    ]
+    return latest_versions(customers.where(F.col("customer_id").isNotNull()), ["customer_id"], order)
 
 
 def customer_360(

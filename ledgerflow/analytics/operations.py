@@ -29,14 +29,11 @@ def latest_stock(snapshots: DataFrame, as_of) -> DataFrame:
     """Per (product, warehouse): the latest snapshot on or before ``as_of``; within
     that date the latest received row (a correction wins)."""
     as_of = _as_date(as_of)
-    picked = (
-        snapshots.where(F.col("snapshot_date") <= F.lit(as_of))
-        .groupBy("product_id", "warehouse")
-        .agg(F.max_by(
-            F.struct("snapshot_date", "on_hand", "reserved"), F.struct("snapshot_date", "received_at")
-        ).alias("_s"))
+    picked = latest_versions(
+        snapshots.where(F.col("snapshot_date") <= F.lit(as_of)),
+        ["product_id", "warehouse"], ["snapshot_date", "received_at"],
     )
-    return picked.select("product_id", "warehouse", "_s.snapshot_date", "_s.on_hand", "_s.reserved")
+    return picked.select("product_id", "warehouse", "snapshot_date", "on_hand", "reserved")
 
 
 def current_stock_position(snapshots: DataFrame, as_of) -> DataFrame:

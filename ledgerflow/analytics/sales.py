@@ -226,7 +226,9 @@ def regional_analysis(
         .groupBy("customer_id", "order_id")
         .agg(F.sum("total_amount").alias("_amount"))
     )
-    mapped = join_small(per_order, customer_regions(customers, regions), "customer_id", "inner", max_broadcast_rows)
+    mapped = join_small(
+        per_order, customer_regions(customers, regions), "customer_id", "inner", max_broadcast_rows, materialize=True
+    )
     by_country = mapped.groupBy("region", "country").agg(
         F.count_distinct("order_id").alias("completed_orders"),
         F.sum("_amount").alias("revenue"),

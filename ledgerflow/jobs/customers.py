@@ -74,7 +74,8 @@ WITH p AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_id
                                  ORDER BY last_active DESC NULLS LAST, total_spent DESC NULLS LAST,
-                                          name IS NULL, email IS NULL, name DESC, email DESC) AS rn
+                                          name IS NULL, email IS NULL, name DESC, email DESC,
+                                          {", ".join(f"{c} DESC NULLS LAST" for c in cust.PROFILE_TIE_COLUMNS)}) AS rn
     FROM customer_master WHERE customer_id IS NOT NULL) WHERE rn = 1),
 o AS (
   SELECT customer_id, SUM(total_amount) AS lifetime_value, COUNT(order_id) AS frequency,

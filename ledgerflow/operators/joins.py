@@ -35,16 +35,22 @@ def join_small(
     on,
     how: str = "inner",
     max_rows: int = DEFAULT_BROADCAST_ROWS,
+    materialize: bool = False,
 ) -> DataFrame:
     """Join a large table to a lookup, broadcasting the lookup when it is provably small.
 
     The large side is never shuffled when the check passes. Otherwise this is
-    an ordinary shuffle join.
+    an ordinary shuffle join. Set ``materialize`` when the lookup is itself
+    computed from large inputs (an aggregate or a join): it is then written
+    once to the shared checkpoint folder, so the size check and the join read
+    that result instead of computing it twice.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"unknown join type {how!r}")
     if how in {"right", "right_outer", "full", "full_outer", "outer"}:
         return large.join(small, on, how)
+    if materialize:
+        small = small.checkpoint(eager=True)
     if fits_broadcast(small, max_rows):
         small = F.broadcast(small)
     return large.join(small, on, how)

@@ -251,7 +251,7 @@ def flag_outliers(
     stats = df.groupBy(F.col(group).alias("_g")).agg(
         F.avg(value).alias("group_mean"), F.stddev_samp(value).alias("group_stddev")
     )
-    flagged = join_small(df, stats, F.col(group).eqNullSafe(F.col("_g")), "left", max_broadcast_rows)
+    flagged = join_small(df, stats, F.col(group).eqNullSafe(F.col("_g")), "left", max_broadcast_rows, materialize=True)
     dev = F.abs(F.col(value) - F.col("group_mean"))
     is_anomaly = F.coalesce(
         (F.col("group_stddev") > 0) & (dev > F.lit(float(k)) * F.col("group_stddev")), F.lit(False)

@@ -1,9 +1,8 @@
 """Current state from row versions, and idempotent merges into versioned tables.
 
 ``latest_versions`` keeps, per key, the row with the greatest version ordering.
-It is an aggregate (``max_by``), so Spark reduces each key on every task
-before the shuffle: replays, exact repeats and late older versions are absorbed
-map-side and a hot key costs one row per task.
+Spark trims each key to its newest row on every task before the shuffle, so
+replays, exact repeats and late older versions are absorbed map-side.
 
 ``merge_into`` keeps a table as numbered snapshot folders. A merge reads the
 newest complete snapshot, unions the batch, recomputes the current state and
@@ -14,22 +13,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def latest_versions(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per ``keys``: the row whose ``order`` struct is greatest.
+def latest_versions(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
+    """One row per ``keys``: the row that sorts first by ``order`` descending
+    (NULLs last, so they count as oldest).
 
     Rows tied on keys and order must be identical (exact repeats), so the
-    result does not depend on input order or batching.
+    result does not depend on input order or batching. ``row_number() = 1``
+    lets Spark keep only each key's newest row on every task before the
+    shuffle (a partial group limit), and the per-key pick is a streaming
+    window over sorted rows rather than an aggregate over whole-row structs.
     """
-    cols = df.columns
-    rest = [c for c in cols if c not in keys]
-    picked = df.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in order])).alias("_row")
+    ordering = [o if isinstance(o, Column) else F.col(o).desc_nulls_last() for o in order]
+    w = Window.partitionBy(*keys).orderBy(*ordering)
+    return df.withColumn("_version_rank", F.row_number().over(w)).where(F.col("_version_rank") == 1).drop(
+        "_version_rank"
     )
-    return picked.select(*[F.col(k) for k in keys], *[F.col("_row").getField(c).alias(c) for c in rest]).select(*cols)
 
 
 def _hadoop_fs(spark: SparkSession, path: str):

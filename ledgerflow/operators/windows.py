@@ -82,14 +82,18 @@ def previous_row_split(
     must not be NULL; callers drop or route NULL keys first.
     """
     payload = F.struct(*[F.col(c) for c in carry])
-    ordering = F.struct(*[F.col(c) for c in order])
-    b = df.withColumn("_bucket", bucket_col).withColumn("_payload", payload).withColumn("_ordkey", ordering)
+    b = df.withColumn("_bucket", bucket_col).withColumn("_payload", payload)
     w_in = Window.partitionBy(key, "_bucket").orderBy(*[F.col(c) for c in order])
-    within = b.withColumn("_prev", F.lag("_payload").over(w_in))
-    last_per_bucket = b.groupBy(key, "_bucket").agg(F.max_by("_payload", "_ordkey").alias("_last"))
-    hand_on = last_per_bucket.withColumn(
-        "_carry", F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket"))
-    ).select(key, "_bucket", "_carry")
+    # One window pass gives each row its predecessor and marks each bucket's last row.
+    within = b.withColumn("_prev", F.lag("_payload").over(w_in)).withColumn(
+        "_is_last", F.lead(F.lit(1)).over(w_in).isNull()
+    )
+    hand_on = (
+        within.where("_is_last")
+        .select(key, "_bucket", F.col("_payload").alias("_last"))
+        .withColumn("_carry", F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket")))
+        .select(key, "_bucket", "_carry")
+    )
     # Joining on exactly the window's partition keys reuses its partitioning:
     # only the small hand-on table moves.
     joined = within.join(hand_on, [key, "_bucket"], "left")
