@@ -53,13 +53,11 @@ def range_accuracy_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def referential_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of foreign keys found in their parent tables, per declared rule."""
-    parts = [
-        quality.referential_integrity(
-            read_table(spark, data_dir, child), read_table(spark, data_dir, parent), fk, pk, name
-        )
-        for name, (child, fk, parent, pk) in REFERENCE_RULES.items()
-    ]
+    """Share of foreign keys found in their parent tables; one scan per child table."""
+    by_child: dict[str, dict] = {}
+    for name, (child, fk, parent, pk) in REFERENCE_RULES.items():
+        by_child.setdefault(child, {})[name] = (fk, read_table(spark, data_dir, parent), pk)
+    parts = [quality.referential_integrity_rules(read_table(spark, data_dir, c), rules) for c, rules in by_child.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -96,6 +96,7 @@ def asof_join(
     right_order: Sequence[str] = (),
     bucket: str = "day",
     prefix: str = "",
+    materialize: bool = True,
 ) -> DataFrame:
     """For each left row, the right row of the same key with the latest time <= the left time.
 
@@ -108,8 +109,13 @@ def asof_join(
     ``last(ignorenulls)`` over the union of both sides finds the row in force;
     the value carried into a bucket from earlier buckets comes from a small
     per-(key, bucket) table, so no task ever holds a whole key. Left rows travel
-    through the union as one struct, so the large side is shuffled once.
+    through the union as one struct. Both inputs feed several branches, so with
+    ``materialize`` each is computed once and written to the shared checkpoint
+    folder instead of being recomputed per branch.
     """
+    if materialize:
+        left = left.checkpoint(eager=True)
+        right = right.checkpoint(eager=True)
     payload = [*right_values, right_time]
     order = [right_time, *right_order]
     lt = F.col(left_time)

@@ -151,24 +151,52 @@ def referential_integrity(
     rule_name: str,
     threshold: float = CONSISTENCY_THRESHOLD,
 ) -> DataFrame:
-    """Child rows whose key is NULL or absent from the parent, as one report row.
+    """Child rows whose key is NULL or absent from the parent, as one report row."""
+    return referential_integrity_rules(child, {rule_name: (foreign_key, parent, primary_key)}, threshold)
 
-    The child is first reduced to one row per key value with its count, so a
-    key holding a third of the rows costs one row per task in the shuffle; the
-    join is then between two distinct-key tables.
+
+def referential_integrity_rules(
+    child: DataFrame,
+    rules: Mapping[str, tuple],
+    threshold: float = CONSISTENCY_THRESHOLD,
+) -> DataFrame:
+    """Several foreign-key rules of one child table, ``{name: (foreign_key, parent, primary_key)}``,
+    in one scan of the child.
+
+    Each child row becomes one ``(rule, key)`` row per rule, reduced to one row
+    per distinct key with its count before the shuffle, so a key holding a
+    third of the rows costs one row per task; the join is then between
+    distinct-key tables.
     """
-    counts = child.groupBy(F.col(foreign_key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
-    parents = parent.select(F.col(primary_key).alias("_key")).where(F.col("_key").isNotNull()).distinct()
-    marked = counts.join(parents.withColumn("_hit", F.lit(True)), "_key", "left")
-    agg = marked.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total_records"),
+    names = list(rules)
+    pairs = F.array(*[
+        F.struct(F.lit(name).alias("_rule"), F.col(fk).cast("string").alias("_key"))
+        for name, (fk, _, _) in rules.items()
+    ])
+    counts = child.select(F.inline(pairs)).groupBy("_rule", "_key").agg(F.count(F.lit(1)).alias("_n"))
+    parents = None
+    for name, (_, parent, pk) in rules.items():
+        keys = parent.select(F.lit(name).alias("_rule"), F.col(pk).cast("string").alias("_key")).where(
+            F.col("_key").isNotNull()
+        )
+        parents = keys if parents is None else parents.unionByName(keys)
+    marked = counts.join(parents.distinct().withColumn("_hit", F.lit(True)), ["_rule", "_key"], "left")
+    per_rule = marked.groupBy("_rule").agg(
+        F.sum("_n").cast("long").alias("total_records"),
         F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias(
             "missing_references"
         ),
     )
+    # Rules over an empty child still get a row.
+    all_rules = child.sparkSession.createDataFrame([(n,) for n in names], "_rule string")
+    out = all_rules.join(per_rule, "_rule", "left").select(
+        F.col("_rule").alias("rule_name"),
+        F.coalesce(F.col("missing_references"), F.lit(0)).cast("long").alias("missing_references"),
+        F.coalesce(F.col("total_records"), F.lit(0)).cast("long").alias("total_records"),
+    )
     pct = _pct(F.col("total_records") - F.col("missing_references"), F.col("total_records"))
-    return agg.select(
-        F.lit(rule_name).alias("rule_name"), "missing_references", "total_records",
+    return out.select(
+        "rule_name", "missing_references", "total_records",
         pct.alias("consistency_percentage"), _verdict(pct, threshold).alias("meets_threshold"),
     )
 

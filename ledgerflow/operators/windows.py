@@ -73,13 +73,16 @@ def previous_row_split(
     carry: Sequence[str],
     bucket_col,
     prefix: str = "previous_",
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``carry``: its value on the row just
     before, within ``key``, in ``order``. The first row of a key gets NULLs.
 
     ``bucket_col`` must not decrease along ``order`` (for example the month of
     the first ordering column); rows are windowed per (key, bucket). ``key``
-    must not be NULL; callers drop or route NULL keys first.
+    must not be NULL; callers drop or route NULL keys first. The windowed rows
+    feed both the result and the hand-on table, so with ``materialize`` they
+    are computed once and written to the shared checkpoint folder.
     """
     payload = F.struct(*[F.col(c) for c in carry])
     b = df.withColumn("_bucket", bucket_col).withColumn("_payload", payload)
@@ -88,6 +91,8 @@ def previous_row_split(
     within = b.withColumn("_prev", F.lag("_payload").over(w_in)).withColumn(
         "_is_last", F.lead(F.lit(1)).over(w_in).isNull()
     )
+    if materialize:
+        within = within.checkpoint(eager=True)
     hand_on = (
         within.where("_is_last")
         .select(key, "_bucket", F.col("_payload").alias("_last"))
@@ -110,21 +115,27 @@ def running_sum_split(
     value: str,
     bucket_col,
     output: str = "running_total",
+    materialize: bool = True,
 ) -> DataFrame:
     """Running sum of ``value`` within ``key`` by ``order`` with a RANGE frame:
     rows tied on ``order`` share one total. NULL values are skipped; the total is
     NULL only while every value so far is NULL.
 
     ``bucket_col`` must be a function of ``order`` that does not decrease with it,
-    so tied rows always share a bucket. ``key`` must not be NULL.
+    so tied rows always share a bucket. ``key`` must not be NULL. Bucket totals
+    come from the same window pass; with ``materialize`` the windowed rows are
+    computed once and written to the shared checkpoint folder.
     """
     b = df.withColumn("_bucket", bucket_col)
     w_in = (
         Window.partitionBy(key, "_bucket").orderBy(order)
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    within = b.withColumn("_run", F.sum(value).over(w_in))
-    per_bucket = b.groupBy(key, "_bucket").agg(F.sum(value).alias("_bsum"))
+    whole_bucket = Window.partitionBy(key, "_bucket")
+    within = b.withColumn("_run", F.sum(value).over(w_in)).withColumn("_bsum", F.sum(value).over(whole_bucket))
+    if materialize:
+        within = within.checkpoint(eager=True)
+    per_bucket = within.select(key, "_bucket", "_bsum").dropDuplicates([key, "_bucket"])
     before = per_bucket.withColumn(
         "_carry",
         F.sum("_bsum").over(
