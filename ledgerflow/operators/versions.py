@@ -4,9 +4,10 @@
 Spark trims each key to its newest row on every task before the shuffle, so
 replays, exact repeats and late older versions are absorbed map-side.
 
-``merge_into`` keeps a table as numbered snapshot folders. A merge reads the
-newest complete snapshot, unions the batch, recomputes the current state and
-writes the next snapshot; merging the same batch twice gives the same content.
+``merge_into`` keeps a table as hash buckets of the key with numbered versions.
+A merge reads only the buckets its batch touches, keeps the newest row per key
+and writes those buckets as the next version; merging the same batch twice, or
+the batches in any order, gives the same content.
 """
 
 from __future__ import annotations
@@ -40,27 +41,44 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def snapshot_versions(spark: SparkSession, table_path: str) -> list[int]:
-    """Committed snapshot numbers of a versioned table (folders with ``_SUCCESS``)."""
+def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
+    """Committed version numbers of a versioned table (folders with ``_SUCCESS``)."""
     fs, root = _hadoop_fs(spark, table_path)
     if not fs.exists(root):
         return []
     out = []
     for st in fs.listStatus(root):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("snapshot="):
+        if st.isDirectory() and name.startswith("version="):
             if fs.exists(st.getPath().suffix("/_SUCCESS")):
                 out.append(int(name.split("=", 1)[1]))
     return sorted(out)
 
 
+def current_files(spark: SparkSession, table_path: str) -> list[str]:
+    """For every bucket, the folder of its newest committed version."""
+    fs, _ = _hadoop_fs(spark, table_path)
+    latest: dict[str, str] = {}
+    for v in committed_versions(spark, table_path):
+        _, vpath = _hadoop_fs(spark, f"{table_path}/version={v:08d}")
+        for st in fs.listStatus(vpath):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith("bucket="):
+                latest[name] = st.getPath().toString()
+    return [latest[b] for b in sorted(latest)]
+
+
 def read_current(spark: SparkSession, table_path: str, schema=None) -> DataFrame | None:
-    """The newest committed snapshot, or None when the table has none yet."""
-    versions = snapshot_versions(spark, table_path)
-    if not versions:
+    """The current table, or None when nothing has been committed yet."""
+    paths = current_files(spark, table_path)
+    if not paths:
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{table_path}/snapshot={versions[-1]:08d}")
+    return reader.parquet(*paths)
+
+
+def bucket_of(keys: Sequence[str], buckets: int):
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
 def merge_into(
@@ -69,18 +87,29 @@ def merge_into(
     batch: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    buckets: int = 64,
 ) -> DataFrame:
     """Merge ``batch`` into the versioned table at ``table_path`` and return the new state.
 
-    The new snapshot is written to a fresh folder and only becomes current once
-    its ``_SUCCESS`` marker exists, so a job stopped part-way leaves the previous
-    state intact and can simply be rerun.
+    Rows are spread over ``buckets`` hash buckets of the key. A merge rewrites
+    only the buckets its batch touches: it reads their current rows (the other
+    buckets are never read), keeps the newest version per key and writes the
+    result as the next version; untouched buckets stay where they are. A
+    version counts only once its ``_SUCCESS`` marker exists, so a merge stopped
+    part-way leaves the previous state intact and can simply be rerun.
+    Keep ``buckets`` fixed for the life of a table.
     """
+    staged = batch.select(*batch.columns, bucket_of(keys, buckets).alias("_bucket"))
+    touched = [r[0] for r in staged.select("_bucket").distinct().collect()]
     current = read_current(spark, table_path, batch.schema)
-    combined = batch if current is None else current.unionByName(batch)
-    state = latest_versions(combined, keys, order)
-    versions = snapshot_versions(spark, table_path)
+    if current is not None and touched:
+        old = current.select(*batch.columns, bucket_of(keys, buckets).alias("_bucket")).where(
+            F.col("_bucket").isin(touched)
+        )
+        staged = old.unionByName(staged)
+    state = latest_versions(staged, keys, order)
+    versions = committed_versions(spark, table_path)
     nxt = (versions[-1] + 1) if versions else 1
-    out = f"{table_path}/snapshot={nxt:08d}"
-    state.write.mode("overwrite").parquet(out)
-    return spark.read.schema(batch.schema).parquet(out)
+    (state.withColumnRenamed("_bucket", "bucket")
+     .write.mode("overwrite").partitionBy("bucket").parquet(f"{table_path}/version={nxt:08d}"))
+    return read_current(spark, table_path, batch.schema).select(*batch.columns)

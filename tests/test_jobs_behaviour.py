@@ -259,3 +259,17 @@ def test_multi_output_writes_four_outputs_and_honours_flags(spark, sf001, scratc
     assert "daily" not in sections and "region" in sections
     with pytest.raises(ValueError):
         resolve_flags({"unknown_flag": True})
+
+
+def test_event_dedup_with_bounded_state(spark, scratch):
+    t = dt.datetime(2024, 11, 1, 10)
+    # Made-up behaviour events for the test: one redelivered an hour later.
+    e1 = (1, t, t, 7, "s1", "page_view", None, "/", "mobile", None)
+    e1_again = (1, t, t + dt.timedelta(hours=1), 7, "s1", "page_view", None, "/", "mobile", None)
+    e2 = (2, t, t, 8, "s2", "search", None, "/q", "desktop", None)
+    landing = f"{scratch}/landing"
+    _land(spark, [e1, e2], streams.EVENT_SCHEMA, f"{landing}/1")
+    _land(spark, [e1_again], streams.EVENT_SCHEMA, f"{landing}/2")
+    out = streams.dedup_events(spark, f"{landing}/*", f"{scratch}/out", f"{scratch}/ckpt",
+                               max_files_per_trigger=1, redelivery_window="2 days")
+    assert sorted(r.event_id for r in out.collect()) == [1, 2]

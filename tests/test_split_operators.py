@@ -91,3 +91,19 @@ def test_latest_versions_ignore_order_and_batching(spark, scratch):
         merge_into(spark, path, spark.createDataFrame(shuffled[i:i + 25], schema), ["k"], ["updated_at"])
     again = merge_into(spark, path, spark.createDataFrame(shuffled[:30], schema), ["k"], ["updated_at"])
     assert sorted(map(tuple, again.collect())) == want
+
+
+def test_merge_rewrites_only_touched_buckets(spark, scratch):
+    import glob
+    import os
+
+    schema = "k long, updated_at timestamp_ntz, s string"
+    path = f"{scratch}/table"
+    first = [(k, BASE, f"v0-{k}") for k in range(500)]
+    merge_into(spark, path, spark.createDataFrame(first, schema), ["k"], ["updated_at"], buckets=32)
+    assert len(glob.glob(os.path.join(path, "version=00000001", "bucket=*"))) == 32
+    update = [(7, BASE + dt.timedelta(hours=1), "v1-7"), (7, BASE - dt.timedelta(hours=1), "stale-7")]
+    state = merge_into(spark, path, spark.createDataFrame(update, schema), ["k"], ["updated_at"], buckets=32)
+    assert len(glob.glob(os.path.join(path, "version=00000002", "bucket=*"))) == 1
+    got = {r.k: r.s for r in state.collect()}
+    assert len(got) == 500 and got[7] == "v1-7" and got[8] == "v0-8"
