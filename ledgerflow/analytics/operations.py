@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.joins import DEFAULT_BROADCAST_ROWS, join_small
 from ledgerflow.operators.versions import latest_versions
-from ledgerflow.operators.windows import previous_row_split
+from ledgerflow.operators.windows import TimeBuckets, previous_row_split
 
 PRICE_ORDER = ["effective_at", "received_at", "update_id"]
 
@@ -116,7 +116,7 @@ def price_change_log(updates: DataFrame) -> DataFrame:
     )
     with_prev = previous_row_split(
         distinct.select("product_id", "update_id", "effective_at", "received_at", "price"),
-        "product_id", PRICE_ORDER, ["price"], F.date_trunc("month", F.col("effective_at")),
+        "product_id", PRICE_ORDER, ["price"], TimeBuckets("effective_at"),
     )
     change = F.when(
         F.col("previous_price") != 0,

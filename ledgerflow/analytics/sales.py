@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.columns import normalized_text
 from ledgerflow.operators.joins import DEFAULT_BROADCAST_ROWS, asof_join, join_small
 from ledgerflow.operators.versions import latest_versions
-from ledgerflow.operators.windows import previous_row_split, running_sum_split
+from ledgerflow.operators.windows import TimeBuckets, previous_row_split, running_sum_split
 
 COMPLETED = "Completed"
 LINE_KEYS = ("order_id", "line_no")
@@ -284,8 +284,7 @@ def customer_order_gaps(current_lines: DataFrame) -> DataFrame:
     """Each customer's orders with the previous order and the days since it."""
     orders = customer_orders(current_lines).drop("order_amount")
     with_prev = previous_row_split(
-        orders, "customer_id", ["order_date", "order_id"], ["order_id", "order_date"],
-        F.date_trunc("month", F.col("order_date")),
+        orders, "customer_id", ["order_date", "order_id"], ["order_id", "order_date"], TimeBuckets("order_date"),
     )
     return with_prev.select(
         "customer_id", "order_id", "order_date", "previous_order_id", "previous_order_date",
@@ -298,8 +297,7 @@ def customer_running_spend(current_lines: DataFrame) -> DataFrame:
     same timestamp share one total."""
     orders = customer_orders(current_lines)
     return running_sum_split(
-        orders, "customer_id", "order_date", "order_amount",
-        F.date_trunc("month", F.col("order_date")), output="running_spend",
+        orders, "customer_id", "order_date", "order_amount", TimeBuckets("order_date"), output="running_spend",
     ).select("customer_id", "order_id", "order_date", "order_amount", "running_spend")
 
 

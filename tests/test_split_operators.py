@@ -107,3 +107,20 @@ def test_merge_rewrites_only_touched_buckets(spark, scratch):
     assert len(glob.glob(os.path.join(path, "version=00000002", "bucket=*"))) == 1
     got = {r.k: r.s for r in state.collect()}
     assert len(got) == 500 and got[7] == "v1-7" and got[8] == "v0-8"
+
+
+def test_adaptive_buckets_match_plain_windows_with_a_hot_key(spark):
+    from ledgerflow.operators.windows import TimeBuckets
+
+    df = _orders(spark, n=800, seed=5)
+    # Tiny thresholds so key 1 (about 60% of rows) gets day and hour buckets here.
+    buckets = TimeBuckets("ts", fine_rows=50, finest_rows=400)
+    got = previous_row_split(df, "k", ["ts", "id"], ["id"], buckets)
+    w = Window.partitionBy("k").orderBy("ts", "id")
+    want = df.select("*", F.lag("id").over(w).alias("previous_id"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    run = running_sum_split(df, "k", "ts", "amount", TimeBuckets("ts", fine_rows=20, finest_rows=100), "run")
+    wr = Window.partitionBy("k").orderBy("ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    ref = {r.id: r.run for r in df.select("id", F.sum("amount").over(wr).alias("run")).collect()}
+    for r in run.collect():
+        assert (r.run is None and ref[r.id] is None) or abs(r.run - ref[r.id]) < 1e-6
