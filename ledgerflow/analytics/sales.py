@@ -332,7 +332,8 @@ def order_price_asof(current_lines: DataFrame, price_updates: DataFrame) -> Data
     lines = current_lines.select("order_id", "line_no", "product_id", "order_date", "unit_price")
     joined = asof_join(
         lines, prices, key="product_id", left_time="order_date", right_time="effective_at",
-        right_values=["price"], right_order=["received_at", "update_id"], bucket="day", prefix="_p_",
+        right_values=["price"], right_order=["received_at", "update_id"],
+        bucket=TimeBuckets("order_date", coarse="month", fine="day", finest="hour"), prefix="_p_",
     )
     return joined.select(
         "order_id", "line_no", "product_id", "order_date", "unit_price",

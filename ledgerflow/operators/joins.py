@@ -100,7 +100,9 @@ def asof_join(
 ) -> DataFrame:
     """For each left row, the right row of the same key with the latest time <= the left time.
 
-    Ties in ``right_time`` go to the largest ``right_order`` values. Left rows
+    Ties in ``right_time`` go to the largest ``right_order`` values. ``bucket``
+    is a ``date_trunc`` unit, or a ``TimeBuckets`` whose grain follows each
+    key's left row count. Left rows
     are kept whole (a left outer as-of join); unmatched rows and rows with a
     NULL key or time get NULLs.
 
@@ -119,11 +121,28 @@ def asof_join(
     payload = [*right_values, right_time]
     order = [right_time, *right_order]
     lt = F.col(left_time)
-    left_struct = F.struct(*[F.col(c) for c in left.columns])
+    left_columns = list(left.columns)
+    left_struct = F.struct(*[F.col(c) for c in left_columns])
+
+    # Both sides of a key must share its bucket grain: a fixed unit, or a grain
+    # per key that follows the key's left row count (finer for hot keys).
+    if isinstance(bucket, str):
+        grain_of = None
+    else:
+        grain_of = bucket.grains(left, key)
+        if materialize:
+            grain_of = grain_of.checkpoint(eager=True)
+        left = left.join(F.broadcast(grain_of), key, "left")
+        right = right.join(F.broadcast(grain_of), key, "left")
+
+    def trunc(c):
+        if grain_of is None:
+            return F.date_trunc(bucket, c)
+        return bucket.truncate(c)
 
     r = right.where(F.col(key).isNotNull() & F.col(right_time).isNotNull()).select(
         F.col(key).alias("_k"),
-        F.date_trunc(bucket, F.col(right_time)).alias("_b"),
+        trunc(F.col(right_time)).alias("_b"),
         F.col(right_time).cast("timestamp_ntz").alias("_t"),
         F.struct(*[F.col(c) for c in order]).alias("_ord"),
         F.struct(*[F.col(c) for c in payload]).alias("_val"),
@@ -131,11 +150,11 @@ def asof_join(
     val_type = r.schema["_val"].dataType
     ord_type = r.schema["_ord"].dataType
     matchable = left.where(F.col(key).isNotNull() & lt.isNotNull())
-    unmatchable = left.where(F.col(key).isNull() | lt.isNull())
+    unmatchable = left.where(F.col(key).isNull() | lt.isNull()).select(*left_columns)
 
     # Latest right row per (key, bucket): what a bucket hands on to later buckets.
     bucket_last = r.groupBy("_k", "_b").agg(F.max_by("_val", "_ord").alias("_val"))
-    left_keys = matchable.select(F.col(key).alias("_k"), F.date_trunc(bucket, lt).alias("_b")).distinct()
+    left_keys = matchable.select(F.col(key).alias("_k"), trunc(lt).alias("_b")).distinct()
     w_prev = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = (
         left_keys.join(bucket_last, ["_k", "_b"], "full")
@@ -153,7 +172,7 @@ def asof_join(
         .unionByName(r.select("_k", "_b", "_t", F.lit(1).alias("_kind"), "_ord", "_val", no_left.alias("_left")))
         .unionByName(
             matchable.select(
-                F.col(key).alias("_k"), F.date_trunc(bucket, lt).alias("_b"), lt.cast("timestamp_ntz").alias("_t"),
+                F.col(key).alias("_k"), trunc(lt).alias("_b"), lt.cast("timestamp_ntz").alias("_t"),
                 F.lit(2).alias("_kind"), F.lit(None).cast(ord_type).alias("_ord"),
                 F.lit(None).cast(val_type).alias("_val"), left_struct.alias("_left"))
         )
@@ -166,10 +185,10 @@ def asof_join(
     matched = (
         sides.withColumn("_hit", F.last("_val", ignorenulls=True).over(w_run))
         .where(F.col("_kind") == 2)
-        .select(*[F.col("_left").getField(c).alias(c) for c in left.columns],
+        .select(*[F.col("_left").getField(c).alias(c) for c in left_columns],
                 *[F.col("_hit").getField(c).alias(prefix + c) for c in payload])
     )
     missing = unmatchable.select(
-        *left.columns, *[F.lit(None).cast(val_type[c].dataType).alias(prefix + c) for c in payload]
+        *left_columns, *[F.lit(None).cast(val_type[c].dataType).alias(prefix + c) for c in payload]
     )
     return matched.unionByName(missing)

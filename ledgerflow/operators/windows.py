@@ -82,20 +82,26 @@ class TimeBuckets:
         self.time_col, self.coarse, self.fine, self.finest = time_col, coarse, fine, finest
         self.fine_rows, self.finest_rows, self.max_hot_keys = fine_rows, finest_rows, max_hot_keys
 
-    def assign(self, df: DataFrame, key: str) -> DataFrame:
+    def grains(self, df: DataFrame, key: str) -> DataFrame:
+        """``(key, _grain)`` for the hottest keys; at most ``max_hot_keys`` rows."""
         counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > self.fine_rows)
-        hot = (
+        return (
             counts.orderBy(F.col("_rows").desc()).limit(self.max_hot_keys)
             .select(key, F.when(F.col("_rows") > self.finest_rows, F.lit(self.finest))
                     .otherwise(F.lit(self.fine)).alias("_grain"))
         )
-        t = F.col(self.time_col)
-        bucket = (
+
+    def truncate(self, t):
+        """The bucket of time ``t`` for a row carrying its key's ``_grain``."""
+        return (
             F.when(F.col("_grain") == self.finest, F.date_trunc(self.finest, t))
             .when(F.col("_grain") == self.fine, F.date_trunc(self.fine, t))
             .otherwise(F.date_trunc(self.coarse, t))
         )
-        return df.join(F.broadcast(hot), key, "left").withColumn("_bucket", bucket).drop("_grain")
+
+    def assign(self, df: DataFrame, key: str) -> DataFrame:
+        marked = df.join(F.broadcast(self.grains(df, key)), key, "left")
+        return marked.withColumn("_bucket", self.truncate(F.col(self.time_col))).drop("_grain")
 
 
 def _with_bucket(df: DataFrame, key: str, bucket) -> DataFrame:

@@ -124,3 +124,20 @@ def test_adaptive_buckets_match_plain_windows_with_a_hot_key(spark):
     ref = {r.id: r.run for r in df.select("id", F.sum("amount").over(wr).alias("run")).collect()}
     for r in run.collect():
         assert (r.run is None and ref[r.id] is None) or abs(r.run - ref[r.id]) < 1e-6
+
+
+def test_asof_join_with_adaptive_buckets_equals_day_buckets(spark):
+    from ledgerflow.operators.windows import TimeBuckets
+
+    rnd = random.Random(9)
+    prices = [(u, rnd.choice([1, 1, 1, 2]), BASE + dt.timedelta(hours=rnd.randint(0, 2000)),
+               BASE + dt.timedelta(hours=rnd.randint(0, 3000)), float(u)) for u in range(200)]
+    lines = [(i, rnd.choice([1, 1, 1, 1, 2, 3]), BASE + dt.timedelta(hours=rnd.randint(-10, 2500))) for i in range(500)]
+    p = spark.createDataFrame(prices, "update_id long, k long, eff timestamp_ntz, rcv timestamp_ntz, price double")
+    left = spark.createDataFrame(lines, "line long, k long, t timestamp_ntz")
+    args = dict(key="k", left_time="t", right_time="eff", right_values=["price"], right_order=["rcv", "update_id"])
+    fixed = sorted(map(tuple, asof_join(left, p, bucket="day", **args).collect()), key=repr)
+    # Tiny thresholds so key 1 gets hour buckets and key 2 day buckets here.
+    adaptive = sorted(map(tuple, asof_join(left, p, bucket=TimeBuckets("t", fine_rows=50, finest_rows=200), **args)
+                          .collect()), key=repr)
+    assert fixed == adaptive
