@@ -169,14 +169,17 @@ def referential_integrity_rules(
     distinct-key tables.
     """
     names = list(rules)
+    integral = {"tinyint", "smallint", "int", "bigint"}
+    types = dict(child.dtypes)
+    key_type = "bigint" if all(types[fk] in integral for fk, _, _ in rules.values()) else "string"
     pairs = F.array(*[
-        F.struct(F.lit(name).alias("_rule"), F.col(fk).cast("string").alias("_key"))
+        F.struct(F.lit(name).alias("_rule"), F.col(fk).cast(key_type).alias("_key"))
         for name, (fk, _, _) in rules.items()
     ])
     counts = child.select(F.inline(pairs)).groupBy("_rule", "_key").agg(F.count(F.lit(1)).alias("_n"))
     parents = None
     for name, (_, parent, pk) in rules.items():
-        keys = parent.select(F.lit(name).alias("_rule"), F.col(pk).cast("string").alias("_key")).where(
+        keys = parent.select(F.lit(name).alias("_rule"), F.col(pk).cast(key_type).alias("_key")).where(
             F.col("_key").isNotNull()
         )
         parents = keys if parents is None else parents.unionByName(keys)

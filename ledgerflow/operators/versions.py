@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.sinks.files import write_parquet
+
 
 def latest_versions(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
     """One row per ``keys``: the row that sorts first by ``order`` descending
@@ -110,6 +112,7 @@ def merge_into(
     state = latest_versions(staged, keys, order)
     versions = committed_versions(spark, table_path)
     nxt = (versions[-1] + 1) if versions else 1
-    (state.withColumnRenamed("_bucket", "bucket")
-     .write.mode("overwrite").partitionBy("bucket").parquet(f"{table_path}/version={nxt:08d}"))
+    # Rebalancing on the bucket keeps each bucket in few files rather than one per task.
+    write_parquet(state.withColumnRenamed("_bucket", "bucket"), f"{table_path}/version={nxt:08d}",
+                  partition_by=["bucket"])
     return read_current(spark, table_path, batch.schema).select(*batch.columns)
