@@ -160,3 +160,24 @@ def customer_360(
         F.col("_rfm").alias("rfm_segment"),
         F.coalesce(F.col("_events"), F.lit(0)).cast("long").alias("events_30d"),
     )
+
+
+def customer_value_cohorts(customers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Customers, buyers and lifetime value per registration month.
+
+    Each customer id counts once, with the registration date of its profile
+    row; lifetime value is the sum of its order lines (all statuses).
+    """
+    profile = latest_profile(customers).select(
+        "customer_id", F.trunc("registration_date", "month").alias("cohort_month")
+    )
+    value = lines.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.sum("total_amount").alias("_ltv"), F.count(F.lit(1)).alias("_lines")
+    )
+    joined = profile.join(value, "customer_id", "left")
+    return joined.groupBy("cohort_month").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count("_lines").alias("buyers"),
+        F.sum("_ltv").alias("lifetime_value"),
+        F.try_divide(F.sum("_ltv"), F.count("_lines").cast("double")).alias("value_per_buyer"),
+    )

@@ -299,3 +299,18 @@ def freshness(sources: dict[str, tuple[DataFrame, str]], as_of, max_lag_hours: f
         F.coalesce(lag <= F.lit(int(max_lag_hours * 3600)), F.lit(False)).alias("fresh"),
     )
 
+
+
+def stock_movement(snapshots: DataFrame) -> DataFrame:
+    """Change of on-hand stock between consecutive corrected snapshots of each
+    product and warehouse. NULL counts give a NULL change."""
+    corrected = latest_versions(snapshots, ["product_id", "warehouse", "snapshot_date"], ["received_at"]).select(
+        F.struct("product_id", "warehouse").alias("_pw"), "product_id", "warehouse", "snapshot_date", "on_hand"
+    )
+    with_prev = previous_row_split(
+        corrected, "_pw", ["snapshot_date"], ["snapshot_date", "on_hand"], TimeBuckets("snapshot_date")
+    )
+    return with_prev.select(
+        "product_id", "warehouse", "snapshot_date", "on_hand", "previous_snapshot_date", "previous_on_hand",
+        (F.col("on_hand") - F.col("previous_on_hand")).alias("on_hand_change"),
+    )

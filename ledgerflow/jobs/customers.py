@@ -42,6 +42,11 @@ def customer_360(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> Data
     )
 
 
+def customer_value_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, buyers and lifetime value per registration month."""
+    return cust.customer_value_cohorts(_customers(spark, data_dir), read_table(spark, data_dir, "order_lines"))
+
+
 # Reference SQL (DuckDB dialect, tables registered as views by name).
 
 EMAIL_MATCH_SQL = (
@@ -99,3 +104,19 @@ SELECT p.customer_id, p.name, p.email, {EMAIL_MATCH_SQL.replace("email", "p.emai
        COALESCE(e.n, 0) AS events_30d
 FROM p LEFT JOIN o ON p.customer_id = o.customer_id LEFT JOIN e ON p.customer_id = e.customer_id
 """
+
+CUSTOMER_VALUE_COHORTS_SQL = f"""
+WITH p AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_id
+                                 ORDER BY last_active DESC NULLS LAST, total_spent DESC NULLS LAST,
+                                          name IS NULL, email IS NULL, name DESC, email DESC,
+                                          {", ".join(f"{c} DESC NULLS LAST" for c in cust.PROFILE_TIE_COLUMNS)}) AS rn
+    FROM customer_master WHERE customer_id IS NOT NULL) WHERE rn = 1),
+v AS (SELECT customer_id, SUM(total_amount) AS ltv, COUNT(*) AS n FROM order_lines
+      WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT CAST(date_trunc('month', p.registration_date) AS DATE) AS cohort_month, COUNT(*) AS customers,
+       COUNT(v.n) AS buyers, SUM(v.ltv) AS lifetime_value,
+       CASE WHEN COUNT(v.n) > 0 THEN SUM(v.ltv) / COUNT(v.n) END AS value_per_buyer
+FROM p LEFT JOIN v ON p.customer_id = v.customer_id GROUP BY 1
+"""

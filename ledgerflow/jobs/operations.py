@@ -40,6 +40,11 @@ def price_current_upsert(spark: SparkSession, data_dir: str, table_path: str | N
     return ops.current_prices(winners, catalog, updates)
 
 
+def stock_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-hand change between consecutive corrected snapshots per product and warehouse."""
+    return ops.stock_movement(read_table(spark, data_dir, "stock_snapshots"))
+
+
 def price_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price history per product with the previous price and the change."""
     return ops.price_change_log(read_table(spark, data_dir, "price_updates"))
@@ -234,3 +239,13 @@ FROM n
 LINEAGE_STAMPED_ORDERS_SQL = """
 SELECT *, 'orders' AS source_name, 'order_lines.parquet' AS source_file, 'run-1' AS run_id FROM order_lines
 """
+
+STOCK_MOVEMENT_SQL = """
+WITH s AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY product_id, warehouse, snapshot_date ORDER BY received_at DESC) AS rn
+    FROM stock_snapshots) WHERE rn = 1)
+SELECT product_id, warehouse, snapshot_date, on_hand, LAG(snapshot_date) OVER w AS previous_snapshot_date,
+       LAG(on_hand) OVER w AS previous_on_hand, on_hand - LAG(on_hand) OVER w AS on_hand_change
+FROM s WINDOW w AS (PARTITION BY product_id, warehouse ORDER BY snapshot_date)
+"""
