@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.analytics import operations as ops
 from ledgerflow.analytics import runs
-from ledgerflow.analytics.sales import current_order_lines
 from ledgerflow.operators.versions import merge_into
 from ledgerflow.runtime import work_dir
 from ledgerflow.sources.files import read_table, with_lineage
@@ -19,10 +18,14 @@ def current_stock_position(spark: SparkSession, data_dir: str, as_of: str = AS_O
     return ops.current_stock_position(read_table(spark, data_dir, "stock_snapshots"), as_of)
 
 
-def inventory_indicators(spark: SparkSession, data_dir: str, as_of: str = AS_OF, period_days: int = 28) -> DataFrame:
+def inventory_indicators(
+    spark: SparkSession, data_dir: str, as_of: str = AS_OF, period_days: int = 28, current_table: str | None = None
+) -> DataFrame:
     """Daily sales rate, stock on hand, days of cover and reorder flag per product."""
+    from ledgerflow.jobs.sales import current_lines
+
     return ops.inventory_indicators(
-        current_order_lines(read_table(spark, data_dir, "order_lines")),
+        current_lines(spark, data_dir, current_table),
         read_table(spark, data_dir, "stock_snapshots"),
         read_table(spark, data_dir, "product_catalog"),
         as_of, period_days,

@@ -13,7 +13,7 @@ from ledgerflow.analytics import sales
 from ledgerflow.functions.columns import order_size
 from ledgerflow.operators.aggregates import aggregate_grouped
 from ledgerflow.operators.quality import anomaly_counts, flag_outliers, range_violations
-from ledgerflow.operators.versions import merge_into
+from ledgerflow.operators.versions import merge_into, read_current
 from ledgerflow.runtime import work_dir
 from ledgerflow.sources.files import read_table
 
@@ -24,10 +24,22 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_lines")
 
 
-def _current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_lines(spark: SparkSession, data_dir: str, current_table: str | None = None) -> DataFrame:
+    """The newest version of every order line.
+
+    With ``current_table`` (a table kept by ``order_line_upsert``) the state is
+    read as stored, so later filters reach its Parquet scan; otherwise it is
+    computed from the landed order lines.
+    """
+    if current_table:
+        return read_current(spark, current_table)
     return sales.current_order_lines(_lines(spark, data_dir))
 
 
+def _current_lines(spark: SparkSession, data_dir: str, current_table: str | None = None) -> DataFrame:
+    return current_lines(spark, data_dir, current_table)
+
+
 def daily_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed sales per day: orders, revenue, mean amount, exact distinct customers."""
     return sales.daily_sales_summary(_lines(spark, data_dir))
@@ -58,9 +70,9 @@ def customer_rfm_segments(spark: SparkSession, data_dir: str, as_of: str = AS_OF
     return sales.customer_rfm_segments(_lines(spark, data_dir), as_of)
 
 
-def order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_metrics(spark: SparkSession, data_dir: str, current_table: str | None = None) -> DataFrame:
     """Per order: lines, units, amount and amount per unit over current line versions."""
-    return sales.order_metrics(_current_lines(spark, data_dir))
+    return sales.order_metrics(_current_lines(spark, data_dir, current_table))
 
 
 def regional_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,21 +88,21 @@ def seasonal_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.seasonal_analysis(_lines(spark, data_dir))
 
 
-def top_products_per_category(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+def top_products_per_category(spark: SparkSession, data_dir: str, top: int = 5, current_table: str | None = None) -> DataFrame:
     """Top revenue ranks of products within each catalog category."""
     return sales.top_products_per_category(
-        _current_lines(spark, data_dir), read_table(spark, data_dir, "product_catalog"), top
+        _current_lines(spark, data_dir, current_table), read_table(spark, data_dir, "product_catalog"), top
     )
 
 
-def customer_order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_order_gaps(spark: SparkSession, data_dir: str, current_table: str | None = None) -> DataFrame:
     """Each customer's orders with the previous order and the days since it."""
-    return sales.customer_order_gaps(_current_lines(spark, data_dir))
+    return sales.customer_order_gaps(_current_lines(spark, data_dir, current_table))
 
 
-def customer_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_running_spend(spark: SparkSession, data_dir: str, current_table: str | None = None) -> DataFrame:
     """Running spend of each customer by order date."""
-    return sales.customer_running_spend(_current_lines(spark, data_dir))
+    return sales.customer_running_spend(_current_lines(spark, data_dir, current_table))
 
 
 # Declared aggregations of the status report: {column: functions}.
@@ -119,9 +131,9 @@ def order_lines_with_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.order_lines_with_product(_lines(spark, data_dir), read_table(spark, data_dir, "product_catalog"))
 
 
-def order_price_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_price_asof(spark: SparkSession, data_dir: str, current_table: str | None = None) -> DataFrame:
     """Current lines with the list price in force at order time."""
-    return sales.order_price_asof(_current_lines(spark, data_dir), read_table(spark, data_dir, "price_updates"))
+    return sales.order_price_asof(_current_lines(spark, data_dir, current_table), read_table(spark, data_dir, "price_updates"))
 
 
 def customer_order_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,11 +177,11 @@ def order_line_upsert(spark: SparkSession, data_dir: str, table_path: str | None
     return merge_into(spark, table_path, _lines(spark, data_dir), sales.LINE_KEYS, ["updated_at"])
 
 
-def combined_daily_revenue(spark: SparkSession, data_dir: str, currency: str = "USD") -> DataFrame:
+def combined_daily_revenue(spark: SparkSession, data_dir: str, currency: str = "USD", current_table: str | None = None) -> DataFrame:
     """Daily revenue by channel: direct completed orders plus cleaned partner sales."""
     parsed = ops.parse_partner_sales(read_table(spark, data_dir, "partner_sales"))
     partner = parsed.where("size(reject_reasons) = 0").select(*ops.PARTNER_COLUMNS)
-    return sales.combined_daily_revenue(_current_lines(spark, data_dir), partner, currency)
+    return sales.combined_daily_revenue(_current_lines(spark, data_dir, current_table), partner, currency)
 
 
 # Reference SQL (DuckDB dialect, tables registered as views by name). Each

@@ -273,3 +273,20 @@ def test_event_dedup_with_bounded_state(spark, scratch):
     out = streams.dedup_events(spark, f"{landing}/*", f"{scratch}/out", f"{scratch}/ckpt",
                                max_files_per_trigger=1, redelivery_window="2 days")
     assert sorted(r.event_id for r in out.collect()) == [1, 2]
+
+
+def test_reports_over_maintained_current_table_match_recomputed(spark, odd, scratch):
+    table = f"{scratch}/current_lines"
+    lines = read_table(spark, odd, "order_lines")
+    halves = lines.randomSplit([0.5, 0.5], seed=3)
+    from ledgerflow.operators.versions import merge_into
+
+    for part in (halves[1], halves[0], halves[1]):  # out of order, with a replay
+        merge_into(spark, table, part, ["order_id", "line_no"], ["updated_at"])
+    for job in (sj.order_metrics, oj.inventory_indicators, sj.customer_running_spend):
+        a = sorted(map(tuple, job(spark, odd).collect()), key=lambda r: repr(r[:3]))
+        b = sorted(map(tuple, job(spark, odd, current_table=table).collect()), key=lambda r: repr(r[:3]))
+        assert len(a) == len(b), job.__name__
+        for x, y in zip(a, b):
+            for u, v in zip(x, y):
+                assert u == v or (isinstance(u, float) and abs(u - v) <= 1e-9 * max(1.0, abs(u))), job.__name__
