@@ -290,3 +290,13 @@ def test_reports_over_maintained_current_table_match_recomputed(spark, odd, scra
         for x, y in zip(a, b):
             for u, v in zip(x, y):
                 assert u == v or (isinstance(u, float) and abs(u - v) <= 1e-9 * max(1.0, abs(u))), job.__name__
+
+
+def test_validation_split_writes_clean_and_quarantine(spark, odd, scratch):
+    out = f"{scratch}/split"
+    ej.order_validation_split(spark, odd, output_path=out)
+    clean = spark.read.parquet(f"{out}/target=clean")
+    quarantine = spark.read.parquet(f"{out}/target=quarantine")
+    assert clean.where("NOT is_valid").count() == 0
+    assert quarantine.where("is_valid OR size(reasons) = 0").count() == 0
+    assert clean.count() + quarantine.count() == read_table(spark, odd, "order_lines").count()
