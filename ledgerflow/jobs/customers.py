@@ -47,7 +47,7 @@ def customer_value_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cust.customer_value_cohorts(_customers(spark, data_dir), read_table(spark, data_dir, "order_lines"))
 
 
-# Reference SQL (DuckDB dialect, tables registered as views by name).
+# Check SQL (DuckDB dialect, tables registered as views by name).
 
 EMAIL_MATCH_SQL = (
     "COALESCE(regexp_full_match(email, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\\.[a-zA-Z]{2,}'), false)"

@@ -115,7 +115,7 @@ def lineage_stamped_orders(
     return with_lineage(read_table(spark, data_dir, "order_lines"), source_name, run_id)
 
 
-# Reference SQL (DuckDB dialect, tables registered as views by name).
+# Check SQL (DuckDB dialect, tables registered as views by name).
 
 CURRENT_STOCK_SQL = """
 SELECT product_id, warehouse, snapshot_date, on_hand, reserved FROM (

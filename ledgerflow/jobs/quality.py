@@ -110,7 +110,7 @@ def dataset_validation(
     return spark.read.parquet(report_path)
 
 
-# Reference SQL (DuckDB dialect, tables registered as views by name).
+# Check SQL (DuckDB dialect, tables registered as views by name).
 
 COMPLETENESS_CHECK_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, COUNT(*) AS total_records, COUNT(*) - COUNT({c}) AS null_records, "

@@ -184,7 +184,7 @@ def combined_daily_revenue(spark: SparkSession, data_dir: str, currency: str = "
     return sales.combined_daily_revenue(_current_lines(spark, data_dir, current_table), partner, currency)
 
 
-# Reference SQL (DuckDB dialect, tables registered as views by name). Each
+# Check SQL (DuckDB dialect, tables registered as views by name). Each
 # states the query's result in the most direct way, with no regard to scale,
 # and serves as an independent check of the Spark plan above.
 

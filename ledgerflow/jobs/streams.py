@@ -44,7 +44,7 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.daily_sales_stream(spark, _landing(data_dir, "order_lines"), f"{root}/updates", f"{root}/checkpoint")
 
 
-# Reference SQL (DuckDB dialect, tables registered as views by name).
+# Check SQL (DuckDB dialect, tables registered as views by name).
 
 EVENT_STREAM_DEDUP_SQL = "SELECT DISTINCT ON (event_id) * FROM user_events"
 

@@ -55,7 +55,7 @@ def test_email_pattern_is_whole_string_and_ascii(spark):
     assert got == [True, False, False, False, False, False]
 
 
-def test_customer_age_matches_reference_example(spark):
+def test_customer_age_whole_years_example(spark):
     df = spark.createDataFrame([(dt.date(1990, 1, 1),)], "b date")
     age = df.select(C.customer_age("b", dt.date(2025, 1, 1), 365.25)).first()[0]
     assert round(age) == 35
