@@ -169,6 +169,19 @@ def _write(df: DataFrame, sink: Mapping) -> None:
                    sink.get("max_connections", 4), sink.get("user_var"), sink.get("password_var"))
 
 
+def _written(spark: SparkSession, sinks, df: DataFrame) -> DataFrame:
+    """The output as stored by the first overwriting Parquet or JSON sink, else the plan
+    itself (an appending sink also holds earlier runs)."""
+    for sink in sinks:
+        if sink.get("mode", "overwrite") != "overwrite" or sink.get("dynamic_overwrite"):
+            continue
+        if sink["type"] == "parquet":
+            return spark.read.schema(df.schema).parquet(sink["path"])
+        if sink["type"] == "json":
+            return spark.read.schema(df.schema).json(sink["path"])
+    return df
+
+
 def _profile_rows(df: DataFrame, name: str) -> list[dict]:
     """Rows, columns, duplicates and NULLs per column, in one grouped pass."""
     g = quality.grouped_profile(df)
@@ -261,10 +274,12 @@ def run_spec(spark: SparkSession, spec: Mapping, metrics_path: str | None = None
         metrics.append(StageMetric("load", previous, previous, load_seconds))
         result.metrics = [m.as_row(run_id) for m in metrics]
 
+        # Checks read what the first file sink wrote rather than recomputing the steps.
+        checked = _written(spark, sinks, df)
         for check in spec.get("checks") or []:
-            result.checks.append({"check": check["type"], "rows": [r.asDict() for r in _run_check(df, check).collect()]})
+            result.checks.append({"check": check["type"], "rows": [r.asDict() for r in _run_check(checked, check).collect()]})
         if spec.get("profile_output"):
-            result.output_profile = _profile_rows(df, "output")
+            result.output_profile = _profile_rows(checked, "output")
         if shared:
             df.unpersist()
         if metrics_path:
