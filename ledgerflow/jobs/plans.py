@@ -69,8 +69,12 @@ def multi_output_etl_run(spark: SparkSession, data_dir: str, output_root: str |
     frames = {
         "processed_customers": spark.read.options(**csv_opts).csv(paths["processed_customers"]),
         "order_analytics": spark.read.options(**csv_opts).csv(paths["order_analytics"]),
-        "quality_report": spark.read.json(paths["quality_report"]),
-        "dashboard_data": spark.read.json(paths["dashboard_data"]),
+        "quality_report": spark.read.schema(
+            "table_name STRING, check_name STRING, column_name STRING, value DOUBLE, passed BOOLEAN"
+        ).json(paths["quality_report"]),
+        "dashboard_data": spark.read.schema("section STRING, key STRING, metric STRING, value DOUBLE").json(
+            paths["dashboard_data"]
+        ),
     }
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows")
              for name, df in frames.items()]

@@ -73,7 +73,9 @@ def processed_customers(customers: DataFrame, flags: Mapping[str, bool], as_of)
 
 
 def order_analytics(lines: DataFrame, flags: Mapping[str, bool], k: float = 3.0) -> DataFrame:
-    current = sales.current_order_lines(lines)
+    # The current lines feed the rows, the per-order metrics and the seasonal index:
+    # computed once and kept in the shared checkpoint folder.
+    current = sales.current_order_lines(lines).checkpoint(eager=True)
     df = current.select("*", *[c.alias(n) for n, c in date_parts("order_date", ("year", "month")).items()])
     if flags["categorize_orders"]:
         df = df.withColumn("order_size", order_size("total_amount"))
