@@ -12,7 +12,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# Largest lookup broadcast without asking; lookups are projected to the few
+# columns a join needs before the check, so this bounds the broadcast bytes too.
+DEFAULT_BROADCAST_ROWS = 500_000
 
 JOIN_TYPES = {
     "inner", "left", "left_outer", "right", "right_outer", "full", "full_outer", "outer",
