@@ -269,7 +269,7 @@ def flag_outliers(
     group: str,
     value: str,
     k: float = 3.0,
-    max_broadcast_rows: int = 1_000_000,
+    max_broadcast_rows: int = 500_000,
 ) -> DataFrame:
     """Add group mean, sample standard deviation and ``is_anomaly`` (more than ``k``
     deviations away). No spread (fewer than two values, or all equal) means no flag.
