@@ -95,3 +95,24 @@ def named_sql_transform(
         "order_lines": {"type": "parquet", "path": f"{base}/order_lines.parquet"},
     }
     return run_named_sql(spark, datasets, query, {"as_of": as_of})
+
+
+# Check SQL (DuckDB dialect, tables registered as views by name).
+
+CONFIG_ETL_RUN_SQL = """
+WITH v AS (SELECT DISTINCT * FROM order_lines WHERE total_amount > 0 AND customer_id IS NOT NULL),
+j AS (SELECT v.*, COALESCE(p.category, 'Unknown') AS cat FROM v LEFT JOIN product_catalog p ON v.product_id = p.product_id)
+SELECT cat AS category, CAST(month(order_date) AS INTEGER) AS order_month, SUM(total_amount) AS sum_total_amount,
+       AVG(total_amount) AS avg_total_amount, COUNT(DISTINCT order_id) AS count_distinct_order_id,
+       COUNT(DISTINCT customer_id) AS count_distinct_customer_id, CAST(year(order_date) AS INTEGER) AS order_year
+FROM j GROUP BY cat, year(order_date), month(order_date)
+"""
+
+
+def _named_sql_check() -> str:
+    from ledgerflow.jobs.sales import CUSTOMER_RFM_SEGMENTS_SQL
+
+    return CUSTOMER_RFM_SEGMENTS_SQL
+
+
+NAMED_SQL_TRANSFORM_SQL = _named_sql_check()

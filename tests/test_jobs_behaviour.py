@@ -300,3 +300,17 @@ def test_validation_split_writes_clean_and_quarantine(spark, odd, scratch):
     assert clean.where("NOT is_valid").count() == 0
     assert quarantine.where("is_valid OR size(reasons) = 0").count() == 0
     assert clean.count() + quarantine.count() == read_table(spark, odd, "order_lines").count()
+
+
+def test_dataset_validation_counts_match_duckdb(spark, odd, scratch):
+    from tests.oracle import duck
+
+    con = duck(odd)
+    report = qj.dataset_validation(spark, odd, report_path=f"{scratch}/report")
+    got = {(r.dataset, r.column_name): (r.total_rows, r.total_columns, r.null_count) for r in report.collect()}
+    for name in qj.LANDED_DATASETS:
+        cols = [c[0] for c in con.execute(f"DESCRIBE {name}").fetchall()]
+        total = con.execute(f"SELECT COUNT(*) FROM {name}").fetchall()[0][0]
+        for c in cols:
+            nulls = con.execute(f'SELECT COUNT(*) - COUNT("{c}") FROM {name}').fetchall()[0][0]
+            assert got[(name, c)] == (total, len(cols), nulls), (name, c)
