@@ -41,7 +41,7 @@ def event_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed daily sales kept current from the order-line stream."""
     root = work_dir(spark, "daily_sales_stream")
-    return streams.daily_sales_stream(spark, _landing(data_dir, "order_lines"), f"{root}/updates", f"{root}/checkpoint")
+    return streams.daily_sales_stream(spark, _landing(data_dir, "order_lines"), f"{root}/results", f"{root}/checkpoint")
 
 
 # Check SQL (DuckDB dialect, tables registered as views by name).

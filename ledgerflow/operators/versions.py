@@ -57,8 +57,8 @@ def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
     return sorted(out)
 
 
-def current_files(spark: SparkSession, table_path: str) -> list[str]:
-    """For every bucket, the folder of its newest committed version."""
+def current_buckets(spark: SparkSession, table_path: str) -> dict[str, str]:
+    """``{bucket value: folder}``: for every bucket, the folder of its newest committed version."""
     fs, _ = _hadoop_fs(spark, table_path)
     latest: dict[str, str] = {}
     for v in committed_versions(spark, table_path):
@@ -66,7 +66,13 @@ def current_files(spark: SparkSession, table_path: str) -> list[str]:
         for st in fs.listStatus(vpath):
             name = st.getPath().getName()
             if st.isDirectory() and name.startswith("bucket="):
-                latest[name] = st.getPath().toString()
+                latest[name.split("=", 1)[1]] = st.getPath().toString()
+    return latest
+
+
+def current_files(spark: SparkSession, table_path: str) -> list[str]:
+    """The folders that hold the current table, one per bucket."""
+    latest = current_buckets(spark, table_path)
     return [latest[b] for b in sorted(latest)]
 
 
@@ -90,24 +96,26 @@ def merge_into(
     keys: Sequence[str],
     order: Sequence[str],
     buckets: int = 64,
+    bucket_col: Column | None = None,
 ) -> DataFrame:
     """Merge ``batch`` into the versioned table at ``table_path`` and return the new state.
 
-    Rows are spread over ``buckets`` hash buckets of the key. A merge rewrites
-    only the buckets its batch touches: it reads their current rows (the other
-    buckets are never read), keeps the newest version per key and writes the
-    result as the next version; untouched buckets stay where they are. A
-    version counts only once its ``_SUCCESS`` marker exists, so a merge stopped
-    part-way leaves the previous state intact and can simply be rerun.
-    Keep ``buckets`` fixed for the life of a table.
+    Rows live in buckets: ``buckets`` hash buckets of the key by default, or the
+    value of ``bucket_col`` (an integer or date column that is constant per key,
+    such as a day). A merge reads only the folders of the buckets its batch
+    touches, keeps the newest version per key and writes those buckets as the
+    next version; untouched buckets are neither read nor rewritten. A version
+    counts only once its ``_SUCCESS`` marker exists, so a merge stopped part-way
+    leaves the previous state intact and can simply be rerun. Keep the bucket
+    rule fixed for the life of a table.
     """
-    staged = batch.select(*batch.columns, bucket_of(keys, buckets).alias("_bucket"))
-    touched = [r[0] for r in staged.select("_bucket").distinct().collect()]
-    current = read_current(spark, table_path, batch.schema)
-    if current is not None and touched:
-        old = current.select(*batch.columns, bucket_of(keys, buckets).alias("_bucket")).where(
-            F.col("_bucket").isin(touched)
-        )
+    bucket = bucket_col if bucket_col is not None else bucket_of(keys, buckets)
+    staged = batch.select(*batch.columns, bucket.alias("_bucket"))
+    touched = {str(r[0]) for r in staged.select(F.col("_bucket").cast("string")).distinct().collect()}
+    existing = current_buckets(spark, table_path)
+    old_paths = [existing[b] for b in sorted(touched) if b in existing]
+    if old_paths:
+        old = spark.read.schema(batch.schema).parquet(*old_paths).select(*batch.columns, bucket.alias("_bucket"))
         staged = old.unionByName(staged)
     state = latest_versions(staged, keys, order)
     versions = committed_versions(spark, table_path)

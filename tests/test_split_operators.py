@@ -141,3 +141,22 @@ def test_asof_join_with_adaptive_buckets_equals_day_buckets(spark):
     adaptive = sorted(map(tuple, asof_join(left, p, bucket=TimeBuckets("t", fine_rows=50, finest_rows=200), **args)
                           .collect()), key=repr)
     assert fixed == adaptive
+
+
+def test_merge_reads_only_touched_buckets(spark, scratch):
+    import glob
+
+    schema = "k long, day date, updated_at timestamp_ntz, s string"
+    path = f"{scratch}/by_day"
+    d1, d2 = dt.date(2024, 5, 1), dt.date(2024, 5, 2)
+    rows = [(1, d1, BASE, "a"), (2, d2, BASE, "b")]
+    merge_into(spark, path, spark.createDataFrame(rows, schema), ["k"], ["updated_at"], bucket_col=F.col("day"))
+    # Damage day 2's files: a merge that touches only day 1 must never open them.
+    for f in glob.glob(f"{path}/version=00000001/bucket=2024-05-02/*.parquet"):
+        with open(f, "wb") as out:
+            out.write(b"not parquet")  # made-up corrupt file for the test
+    update = spark.createDataFrame([(1, d1, BASE + dt.timedelta(hours=1), "a2")], schema)
+    merge_into(spark, path, update, ["k"], ["updated_at"], bucket_col=F.col("day"))
+    assert len(glob.glob(f"{path}/version=00000002/bucket=*")) == 1
+    day1 = spark.read.parquet(f"{path}/version=00000002/bucket=2024-05-01")
+    assert [(r.k, r.s) for r in day1.collect()] == [(1, "a2")]
