@@ -170,3 +170,35 @@ def test_outlier_flag_needs_spread(spark):
     flagged = quality.flag_outliers(df, "g", "v", 3.0)
     got = {r.g: r.n for r in flagged.groupBy("g").agg(F.count_if("is_anomaly").alias("n")).collect()}
     assert got == {"a": 0, "b": 0, "c": 1}
+
+
+@pytest.mark.parametrize(
+    "sold_on,quantity,amount,expected",
+    [
+        ("2024-02-29", " 3", "1,234.50", (dt.date(2024, 2, 29), 3, "1234.50")),
+        ("29/02/2024", "3.0", "$12", (dt.date(2024, 2, 29), 3, "12.00")),
+        (" 2024-01-05 ", "12", "$1,000,000.5", (dt.date(2024, 1, 5), 12, "1000000.50")),
+        ("2023-02-29", "1", "5", None),  # not a calendar date
+        ("05-01-2024", "1", "5", None),
+        ("2024-01-05", "two", "5", None),
+        ("2024-01-05", "3.5", "5", None),
+        ("2024-01-05", "1", "N/A", None),
+        ("2024-01-05", "1", "12.345", None),
+        ("2024-01-05", "1", "1,23", None),
+        ("", "1", "5", None),
+    ],
+)
+def test_partner_field_parsing(spark, sold_on, quantity, amount, expected):
+    from ledgerflow.analytics.operations import PARTNER_SCHEMA, parse_partner_sales
+
+    # Made-up partner rows for the test.
+    raw = spark.createDataFrame(
+        [("P1", "PO-1", sold_on, "sku-0042", quantity, amount, "usd", "Retail", None, "f.csv")], PARTNER_SCHEMA
+    )
+    r = parse_partner_sales(raw).first()
+    if expected is None:
+        assert len(r.reject_reasons) > 0
+    else:
+        assert r.reject_reasons == []
+        assert (r.sale_date, r.quantity, str(r.amount)) == expected
+        assert (r.sku, r.product_id, r.currency, r.channel) == ("SKU-0042", 42, "USD", "retail")
