@@ -5,8 +5,8 @@ checkpoint folder and runs with ``availableNow``: it processes what has landed,
 then stops, so a scheduler can run it like a batch job. Restarting with the
 same checkpoint never reprocesses a file (the file source records the files it
 has taken) and sinks are exactly-once (the Parquet sink commits through its
-metadata log; the ``foreachBatch`` sink merges by key keeping the newest batch,
-so a replayed batch rewrites the same rows).
+metadata log; ``foreachBatch`` sinks overwrite one folder per batch id, so a
+replayed batch rewrites the same rows).
 
 State: deduplication and per-(day, customer) aggregation keep their keys in
 the state store without a watermark, because late rows of any age must still
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerflow.analytics.operations import enrich_events, event_hourly_counts
-from ledgerflow.operators.versions import merge_into, read_current
+from ledgerflow.operators.versions import latest_versions
+from ledgerflow.sinks.files import write_parquet
 
 EVENT_SCHEMA = (
     "event_id BIGINT, event_time TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, customer_id BIGINT, "
@@ -121,11 +122,10 @@ def hourly_event_counts(
     return event_hourly_counts(deduped)
 
 
-def _merge_batch(results_path: str):
+def _batch_writer(updates_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        merge_into(batch.sparkSession, results_path, rows, ["sale_date", "customer_id"], ["batch_id"],
-                   bucket_col=F.col("sale_date"))
+        # One folder per batch id: a replayed batch overwrites its own folder with the same rows.
+        write_parquet(batch, f"{updates_path}/batch_id={batch_id:012d}")
 
     return write
 
@@ -140,11 +140,13 @@ def daily_sales_stream(
 ) -> DataFrame:
     """Keep the completed daily sales summary current as order lines arrive.
 
-    The stream aggregates per (day, customer) in Spark's state store and emits
-    the changed keys of each micro-batch. They are merged into a results table
-    bucketed by day, so a batch rewrites only the days it touches and a late
-    row changes only its own day; replaying a batch rewrites the same rows.
-    Exact distinct customers per day are then a plain count over that table.
+    The stream aggregates per (day, customer) in Spark's state store and
+    appends the changed keys of each micro-batch to a results log, one folder
+    per batch id (a replayed batch rewrites its own folder). The summary takes
+    the newest value of every key, so exact distinct customers per day are a
+    plain count and a late row changes only its own day. Each batch writes only
+    what changed; the log can be folded into a bucketed table with
+    ``merge_into`` when it grows long.
     """
     lines = read_stream(spark, source, ORDER_LINE_STREAM_SCHEMA, max_files_per_trigger=max_files_per_trigger)
     per_key = (
@@ -158,17 +160,16 @@ def daily_sales_stream(
     )
     writer = (
         per_key.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(_merge_batch(results_path))
+        .foreachBatch(_batch_writer(results_path))
     )
     _run(writer)
-    return daily_summary_from_results(spark, results_path)
+    return daily_summary_from_updates(spark, results_path)
 
 
-def daily_summary_from_results(spark: SparkSession, results_path: str) -> DataFrame:
-    """The daily summary from the per-(day, customer) results table."""
-    current = read_current(spark, results_path, DAY_CUSTOMER_SCHEMA)
-    if current is None:
-        current = spark.createDataFrame([], DAY_CUSTOMER_SCHEMA)
+def daily_summary_from_updates(spark: SparkSession, updates_path: str) -> DataFrame:
+    """The daily summary from the newest emitted value of every (day, customer)."""
+    updates = spark.read.schema(DAY_CUSTOMER_SCHEMA).parquet(updates_path)
+    current = latest_versions(updates, ["sale_date", "customer_id"], ["batch_id"])
     return (
         current.groupBy("sale_date")
         .agg(
