@@ -201,8 +201,9 @@ WITH s AS (
          MAX(CASE WHEN event_type = 'checkout' THEN 1 ELSE 0 END) AS k,
          MAX(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS p
   FROM user_events GROUP BY session_id)
-SELECT CAST(started AS DATE) AS event_date, COUNT(*) AS sessions, SUM(v) AS viewed, SUM(c) AS carted,
-       SUM(k) AS checked_out, SUM(p) AS purchased, SUM(p) / COUNT(*) AS conversion_rate
+SELECT CAST(started AS DATE) AS event_date, COUNT(*) AS sessions, CAST(SUM(v) AS BIGINT) AS viewed,
+       CAST(SUM(c) AS BIGINT) AS carted, CAST(SUM(k) AS BIGINT) AS checked_out, CAST(SUM(p) AS BIGINT) AS purchased,
+       SUM(p) / COUNT(*) AS conversion_rate
 FROM s GROUP BY 1
 """
 
@@ -210,7 +211,8 @@ RUN_SUMMARY_SQL = """
 WITH d AS (SELECT DISTINCT * FROM etl_run_log)
 SELECT run_id, ANY_VALUE(pipeline) AS pipeline, ANY_VALUE(run_status) AS run_status,
        CAST(MIN(started_at) AS DATE) AS run_date,
-       COALESCE(SUM(record_count) FILTER (WHERE stage_kind = 'extraction'), 0) AS total_records_processed,
+       CAST(COALESCE(SUM(record_count) FILTER (WHERE stage_kind = 'extraction'), 0) AS BIGINT)
+         AS total_records_processed,
        AVG(COALESCE(quality_score, 0)) FILTER (WHERE stage_kind = 'data_quality') AS average_quality_score,
        SUM(COALESCE(duration_seconds, 0)) AS total_pipeline_duration
 FROM d GROUP BY run_id
