@@ -54,3 +54,18 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, odd):
         assert len(a) == len(b)
         for x, y in zip(a, b):
             assert all((u == v) or (isinstance(u, float) and abs(u - v) < 1e-6) for u, v in zip(x, y))
+
+
+def test_sorted_reports_come_back_in_order(spark, odd):
+    from ledgerflow.jobs import plans as pj
+
+    days = [r.sale_date for r in sj.daily_sales_summary(spark, odd).collect()]
+    assert days == sorted(days)
+    revenue = [r.total_revenue for r in sj.product_performance(spark, odd).collect()]
+    present = [v for v in revenue if v is not None]
+    assert present == sorted(present, reverse=True) and revenue[: len(present)] == present
+    spent = [r.total_spent for r in sj.customer_spend_since(spark, odd).collect()]
+    present = [v for v in spent if v is not None]
+    assert present == sorted(present, reverse=True) and spent[: len(present)] == present
+    named = [r.sale_date for r in pj.named_sql_transform(spark, odd, "sales_analytics.daily_sales_summary").collect()]
+    assert named == sorted(named)
