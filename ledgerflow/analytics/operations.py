@@ -314,3 +314,18 @@ def stock_movement(snapshots: DataFrame) -> DataFrame:
         "product_id", "warehouse", "snapshot_date", "on_hand", "previous_snapshot_date", "previous_on_hand",
         (F.col("on_hand") - F.col("previous_on_hand")).alias("on_hand_change"),
     )
+
+
+def partner_sku_coverage(
+    partner_rows: DataFrame, catalog: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """Per partner and month: parsed partner sales, those whose sku names no catalog
+    product (unknown form or unknown id), and their share."""
+    known = catalog.select("product_id").where(F.col("product_id").isNotNull()).distinct().withColumn(
+        "_known", F.lit(True)
+    )
+    joined = join_small(partner_rows, known, "product_id", "left", max_broadcast_rows)
+    per = joined.groupBy("partner_code", F.trunc("sale_date", "month").alias("sale_month")).agg(
+        F.count(F.lit(1)).alias("sales"), F.count_if(F.col("_known").isNull()).alias("unknown_sku_sales")
+    )
+    return per.withColumn("unknown_share", F.col("unknown_sku_sales") / F.col("sales"))

@@ -59,6 +59,14 @@ def partner_sales_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame
     return ops.partner_daily_summary(parsed.where("size(reject_reasons) = 0"))
 
 
+def partner_sku_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of parsed partner sales per partner and month whose sku is not in the catalog."""
+    parsed = ops.parse_partner_sales(read_table(spark, data_dir, "partner_sales"))
+    return ops.partner_sku_coverage(
+        parsed.where("size(reject_reasons) = 0"), read_table(spark, data_dir, "product_catalog")
+    )
+
+
 def log_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, errors and error rate per service and day."""
     return ops.log_error_rates(read_table(spark, data_dir, "app_logs"))
@@ -254,3 +262,12 @@ SELECT product_id, warehouse, snapshot_date, on_hand, LAG(snapshot_date) OVER w
        LAG(on_hand) OVER w AS previous_on_hand, on_hand - LAG(on_hand) OVER w AS on_hand_change
 FROM s WINDOW w AS (PARTITION BY product_id, warehouse ORDER BY snapshot_date)
 """
+
+PARTNER_SKU_COVERAGE_SQL = f"""
+SELECT partner_code, CAST(date_trunc('month', sale_date) AS DATE) AS sale_month, COUNT(*) AS sales,
+       COUNT(*) FILTER (WHERE p.product_id IS NULL) AS unknown_sku_sales,
+       COUNT(*) FILTER (WHERE p.product_id IS NULL) / COUNT(*) AS unknown_share
+FROM ({_partner_parsed_sql()}) s
+LEFT JOIN (SELECT DISTINCT product_id FROM product_catalog) p ON s.product_id = p.product_id
+GROUP BY 1, 2
+"""
