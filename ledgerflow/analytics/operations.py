@@ -316,6 +316,38 @@ def stock_movement(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def inventory_turnover(current_lines: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per product and calendar month with stock counts: completed units sold in the
+    month over the mean on-hand stock of that month.
+
+    Snapshots are corrected first (the latest received row per product, warehouse
+    and date). The month's mean stock adds up each warehouse's mean over the counts
+    it reported that month, so a missed weekly count does not read as zero stock;
+    NULL and negative counts are not valid counts and are skipped. Turnover is NULL
+    when the mean is NULL or not positive. Both sides reduce to one row per
+    (product, month) before they meet, so a hot product never skews the join.
+    """
+    corrected = latest_versions(
+        snapshots.where(F.col("product_id").isNotNull()), ["product_id", "warehouse", "snapshot_date"], ["received_at"]
+    )
+    valid = F.when(F.col("on_hand") >= 0, F.col("on_hand"))
+    per_warehouse = corrected.groupBy(
+        "product_id", "warehouse", F.trunc("snapshot_date", "month").alias("month")
+    ).agg(F.avg(valid).alias("_mean"))
+    stock = per_warehouse.groupBy("product_id", "month").agg(F.sum("_mean").alias("avg_on_hand"))
+    sold = (
+        current_lines.where((F.col("order_status") == "Completed") & F.col("product_id").isNotNull())
+        .groupBy("product_id", F.trunc(F.to_date("order_date"), "month").alias("month"))
+        .agg(F.sum("quantity").cast("long").alias("_units"))
+    )
+    out = stock.join(sold, ["product_id", "month"], "left")
+    units = F.coalesce(F.col("_units"), F.lit(0)).cast("long")
+    return out.select(
+        "product_id", "month", units.alias("units_sold"), "avg_on_hand",
+        F.when(F.col("avg_on_hand") > 0, units / F.col("avg_on_hand")).alias("turnover"),
+    )
+
+
 def partner_sku_coverage(
     partner_rows: DataFrame, catalog: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:

@@ -48,6 +48,15 @@ def stock_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.stock_movement(read_table(spark, data_dir, "stock_snapshots"))
 
 
+def inventory_turnover(spark: SparkSession, data_dir: str, current_table: str | None = None) -> DataFrame:
+    """Units sold over mean on-hand stock per product and month with stock counts."""
+    from ledgerflow.jobs.sales import current_lines
+
+    return ops.inventory_turnover(
+        current_lines(spark, data_dir, current_table), read_table(spark, data_dir, "stock_snapshots")
+    )
+
+
 def price_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price history per product with the previous price and the change."""
     return ops.price_change_log(read_table(spark, data_dir, "price_updates"))
@@ -263,6 +272,26 @@ SELECT product_id, warehouse, snapshot_date, on_hand, LAG(snapshot_date) OVER w
 FROM s WINDOW w AS (PARTITION BY product_id, warehouse ORDER BY snapshot_date)
 """
 
+INVENTORY_TURNOVER_SQL = """
+WITH cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id, line_no ORDER BY updated_at DESC) AS rn
+    FROM order_lines) WHERE rn = 1),
+s AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY product_id, warehouse, snapshot_date ORDER BY received_at DESC) AS rn
+    FROM stock_snapshots WHERE product_id IS NOT NULL) WHERE rn = 1),
+w AS (SELECT product_id, warehouse, CAST(date_trunc('month', snapshot_date) AS DATE) AS month,
+             AVG(on_hand) FILTER (WHERE on_hand >= 0) AS m
+      FROM s GROUP BY 1, 2, 3),
+st AS (SELECT product_id, month, SUM(m) AS avg_on_hand FROM w GROUP BY 1, 2),
+so AS (SELECT product_id, CAST(date_trunc('month', order_date) AS DATE) AS month, SUM(quantity) AS units
+       FROM cur WHERE order_status = 'Completed' AND product_id IS NOT NULL GROUP BY 1, 2)
+SELECT st.product_id, st.month, CAST(COALESCE(so.units, 0) AS BIGINT) AS units_sold, st.avg_on_hand,
+       CASE WHEN st.avg_on_hand > 0 THEN COALESCE(so.units, 0) / st.avg_on_hand END AS turnover
+FROM st LEFT JOIN so ON st.product_id = so.product_id AND st.month = so.month
+"""
+
 PARTNER_SKU_COVERAGE_SQL = f"""
 SELECT partner_code, CAST(date_trunc('month', sale_date) AS DATE) AS sale_month, COUNT(*) AS sales,
        COUNT(*) FILTER (WHERE p.product_id IS NULL) AS unknown_sku_sales,

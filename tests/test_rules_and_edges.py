@@ -202,3 +202,45 @@ def test_partner_field_parsing(spark, sold_on, quantity, amount, expected):
         assert r.reject_reasons == []
         assert (r.sale_date, r.quantity, str(r.amount)) == expected
         assert (r.sku, r.product_id, r.currency, r.channel) == ("SKU-0042", 42, "USD", "retail")
+
+
+def test_inventory_turnover_edges(spark):
+    from ledgerflow.analytics.operations import inventory_turnover
+
+    d, t = dt.date, dt.datetime
+    snaps = spark.createDataFrame(
+        [
+            # product 1, November: north counted twice (the second a correction), south once.
+            (1, "N", d(2024, 11, 4), 100, t(2024, 11, 4, 8)),
+            (1, "N", d(2024, 11, 4), 60, t(2024, 11, 6, 8)),
+            (1, "N", d(2024, 11, 11), 80, t(2024, 11, 11, 8)),
+            (1, "N", d(2024, 11, 11), 80, t(2024, 11, 11, 8)),
+            (1, "S", d(2024, 11, 4), 30, t(2024, 11, 4, 8)),
+            (1, "S", d(2024, 11, 11), -5, t(2024, 11, 11, 8)),
+            # product 1, December: only invalid counts.
+            (1, "N", d(2024, 12, 2), None, t(2024, 12, 2, 8)),
+            # product 2, November: a zero mean.
+            (2, "N", d(2024, 11, 4), 0, t(2024, 11, 4, 8)),
+            (None, "N", d(2024, 11, 4), 10, t(2024, 11, 4, 8)),
+        ],
+        "product_id bigint, warehouse string, snapshot_date date, on_hand int, received_at timestamp_ntz",
+    )
+    lines = spark.createDataFrame(
+        [
+            (1, 4, "Completed", t(2024, 11, 20, 10)),
+            (1, 3, "Completed", t(2024, 11, 30, 23)),
+            (1, 9, "Cancelled", t(2024, 11, 20, 10)),
+            (1, 5, "Completed", t(2024, 10, 20, 10)),
+            (2, 2, "Completed", t(2024, 11, 2, 10)),
+            (3, 7, "Completed", t(2024, 11, 2, 10)),
+        ],
+        "product_id bigint, quantity int, order_status string, order_date timestamp_ntz",
+    )
+    got = {(r.product_id, r.month): (r.units_sold, r.avg_on_hand, r.turnover)
+           for r in inventory_turnover(lines, snaps).collect()}
+    # North mean (60 + 80) / 2 = 70 plus south mean 30 (the negative count skipped).
+    assert got == {
+        (1, d(2024, 11, 1)): (7, 100.0, 0.07),
+        (1, d(2024, 12, 1)): (0, None, None),
+        (2, d(2024, 11, 1)): (2, 0.0, None),
+    }
