@@ -8,12 +8,14 @@ quality report       ``null_checks``, ``duplicate_detection``, ``anomaly_detecti
 dashboard data       ``daily_sales``, ``customer_lifetime_value``, ``product_performance``, ``regional_analysis``
 
 Each output is its own lazy plan written once; shared inputs are plain scans
-that Spark prunes per output, so nothing is cached across outputs.
+that Spark prunes per output, so nothing is cached across outputs. The four
+writes run as concurrent jobs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,6 +93,8 @@ def order_analytics(lines: DataFrame, flags: Mapping[str, bool], k: float = 3.0)
         df = df.join(metrics, "order_id", "left")
     if flags["seasonal_analysis"]:
         season = sales.seasonal_analysis(current).select("year", "month", "seasonal_index")
+        # One row per calendar month of the data (twelve per year), so the broadcast
+        # grows with the date span and never with the number of lines.
         df = df.join(F.broadcast(season), ["year", "month"], "left")
     return df
 
@@ -166,9 +170,17 @@ def run_multi_output(
         "quality_report": f"{output_root}/quality_report",
         "dashboard_data": f"{output_root}/dashboard_data",
     }
-    write_csv(processed_customers(customers, f, as_of), paths["processed_customers"],
-              partition_by=["country", "customer_segment"])
-    write_csv(order_analytics(lines, f), paths["order_analytics"], partition_by=["year", "month"])
-    write_json(quality_rows(customers, lines, f), paths["quality_report"])
-    write_json(dashboard_rows(lines, customers, regions, f), paths["dashboard_data"])
+    writes = [
+        lambda: write_csv(processed_customers(customers, f, as_of), paths["processed_customers"],
+                          partition_by=["country", "customer_segment"]),
+        lambda: write_csv(order_analytics(lines, f), paths["order_analytics"], partition_by=["year", "month"]),
+        lambda: write_json(quality_rows(customers, lines, f), paths["quality_report"]),
+        lambda: write_json(dashboard_rows(lines, customers, regions, f), paths["dashboard_data"]),
+    ]
+    # The outputs share no intermediate result, so their jobs are submitted together
+    # and the scheduler interleaves their tasks instead of idling between writes.
+    # Any failed write is raised here after the others finish.
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(w) for w in writes]:
+            done.result()
     return paths
