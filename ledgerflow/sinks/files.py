@@ -29,16 +29,19 @@ def write_parquet(
     mode: str = "overwrite",
     compression: str = "snappy",
     dynamic_overwrite: bool = False,
+    rebalance: bool = True,
 ) -> None:
     """Write Parquet; with ``partition_by``, one folder per value combination.
 
     Partitioned writes first rebalance rows on the partition columns so each
-    task writes few folders. ``dynamic_overwrite`` replaces only the partitions
-    present in ``df``.
+    task writes few folders. Pass ``rebalance=False`` when the partition
+    columns take a handful of values: every task then writes at most that many
+    files and the table is not shuffled at all. ``dynamic_overwrite`` replaces
+    only the partitions present in ``df``.
     """
     _check_mode(mode)
     writer_df = df
-    if partition_by:
+    if partition_by and rebalance:
         writer_df = df.hint("rebalance", *partition_by)
     w = writer_df.write.mode(mode).option("compression", compression)
     if dynamic_overwrite:
