@@ -261,6 +261,17 @@ def test_multi_output_writes_four_outputs_and_honours_flags(spark, sf001, scratc
         resolve_flags({"unknown_flag": True})
 
 
+def test_multi_output_raises_when_one_output_fails(spark, sf001, scratch):
+    from pyspark.errors import AnalysisException
+
+    from ledgerflow.plans.multi_output import run_multi_output
+
+    lines = read_table(spark, sf001, "order_lines").drop("total_amount")
+    with pytest.raises(AnalysisException):
+        run_multi_output(spark, read_table(spark, sf001, "customer_master"), lines,
+                         read_table(spark, sf001, "country_regions"), scratch)
+
+
 def test_event_dedup_with_bounded_state(spark, scratch):
     t = dt.datetime(2024, 11, 1, 10)
     # Made-up behaviour events for the test: one redelivered an hour later.
@@ -283,7 +294,7 @@ def test_reports_over_maintained_current_table_match_recomputed(spark, odd, scra
 
     for part in (halves[1], halves[0], halves[1]):  # out of order, with a replay
         merge_into(spark, table, part, ["order_id", "line_no"], ["updated_at"])
-    for job in (sj.order_metrics, oj.inventory_indicators, sj.customer_running_spend):
+    for job in (sj.order_metrics, oj.inventory_indicators, oj.inventory_turnover, sj.customer_running_spend):
         a = sorted(map(tuple, job(spark, odd).collect()), key=lambda r: repr(r[:3]))
         b = sorted(map(tuple, job(spark, odd, current_table=table).collect()), key=lambda r: repr(r[:3]))
         assert len(a) == len(b), job.__name__
