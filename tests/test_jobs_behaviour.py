@@ -325,3 +325,31 @@ def test_dataset_validation_counts_match_duckdb(spark, odd, scratch):
         for c in cols:
             nulls = con.execute(f'SELECT COUNT(*) - COUNT("{c}") FROM {name}').fetchall()[0][0]
             assert got[(name, c)] == (total, len(cols), nulls), (name, c)
+
+
+def _stages_of_write(spark, write, group):
+    sc = spark.sparkContext
+    sc.setJobGroup(group, "stage count of one write")
+    try:
+        write()
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+        sc.setLocalProperty("spark.job.description", None)
+    tracker = sc.statusTracker()
+    return sum(len(tracker.getJobInfo(j).stageIds) for j in tracker.getJobIdsForGroup(group))
+
+
+def test_few_folder_write_skips_the_shuffle(spark, odd, scratch):
+    from ledgerflow.sinks.files import write_parquet
+
+    df = read_table(spark, odd, "order_lines").withColumn(
+        "target", F.when(F.col("quantity") > 0, F.lit("clean")).otherwise(F.lit("quarantine"))
+    )
+    plain = _stages_of_write(
+        spark, lambda: write_parquet(df, f"{scratch}/plain", partition_by=["target"], rebalance=False), "plain-write"
+    )
+    rebalanced = _stages_of_write(
+        spark, lambda: write_parquet(df, f"{scratch}/rebalanced", partition_by=["target"]), "rebalanced-write"
+    )
+    assert plain == 1 and rebalanced > 1
+    assert spark.read.parquet(f"{scratch}/plain").count() == df.count()
