@@ -190,6 +190,13 @@ def test_quality_report_scans_each_table_once(spark, sf001):
     assert plan.count("customer_master.parquet]") == 1
 
 
+def test_inventory_turnover_scans_once_and_prunes_columns(spark, sf001):
+    plan = _plan(oj.inventory_turnover(spark, sf001))
+    assert plan.count("stock_snapshots.parquet]") == 1
+    assert plan.count("order_lines.parquet]") == 1
+    assert "reorder_point" not in plan and "reserved" not in plan
+
+
 # ---------------------------------------------------------------- specs, SQL and failures
 
 
