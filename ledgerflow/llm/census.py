@@ -22,18 +22,17 @@ QUESTION = "bucket long, shard int, codes binary, values binary"
 
 
 class Deal(NamedTuple):
-    """``texts`` has the columns doc_id, text and bucket; shards are ranges of the first ``bits`` bits."""
+    """``texts`` has a column ``bucket``; shards are ranges of the codes' first ``bits`` bits."""
 
     texts: DataFrame
     bits: int
 
 
-def deal(texts: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> Deal:
-    """Assign each row a bucket by a hash of its id and text; copies of a text spread over all buckets."""
+def deal(texts: DataFrame, by: tuple[str, ...] = ("doc_id", "text"), bucket_bytes: int = BUCKET_BYTES) -> Deal:
+    """Assign each row a bucket by a hash of the columns ``by``."""
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = total // bucket_bytes + 1
     bits = max(1, int(total // 6 // SHARD_CODES).bit_length())
-    return Deal(texts.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(buckets)).alias("bucket")), bits)
+    return Deal(texts.withColumn("bucket", F.pmod(F.xxhash64(*by), F.lit(total // bucket_bytes + 1))), bits)
 
 
 def question(bucket: int, codes: np.ndarray, values: np.ndarray, bits: int, short: bool = False) -> pa.Table:
@@ -67,7 +66,8 @@ def joined(column: pa.ChunkedArray, dtype) -> np.ndarray:
 def answers(questions: DataFrame, how: str, dtype: str, short: bool = False) -> DataFrame:
     """Merge the values of equal codes over all buckets (``how``: "add" or "minimum").
 
-    Returns the rows of the questions with the merged value of each code.
+    Returns the rows of the questions with the merged value of each code, in the
+    order of the question; short codes, which the bucket can derive again, are left out.
     """
     wide = np.uint32 if short else np.uint64
 
@@ -81,7 +81,8 @@ def answers(questions: DataFrame, how: str, dtype: str, short: bool = False) ->
         out[order] = np.repeat(merged, np.diff(np.r_[starts, len(codes)]))
         ends = np.cumsum([len(b) // np.dtype(wide).itemsize for b in table["codes"].to_pylist()])
         packed = [part.tobytes() for part in np.split(out, ends[:-1])]
-        return table.set_column(3, "values", pa.array(packed, pa.binary()))
+        table = table.set_column(3, "values", pa.array(packed, pa.binary()))
+        return table.set_column(2, "codes", pa.array([b""] * len(packed), pa.binary())) if short else table
 
     return questions.groupBy("shard").applyInArrow(merge, QUESTION)
 

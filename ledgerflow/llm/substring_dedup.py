@@ -72,7 +72,7 @@ def remove_repeats(docs: DataFrame, n: int = 13) -> DataFrame:
     empty. Rows without an id count as coming after all others; rows that share
     an id count as one document.
     """
-    texts, bits = census.deal(docs)
+    texts, bits = census.deal(docs.select("doc_id", "text"))
 
     def count(table: pa.Table) -> pa.Table:
         """In how many documents each phrase starts."""
