@@ -73,6 +73,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def codes_of(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A code for each of the runs ``data[start:end]``; values of 0 don't count."""
+    up, down = powers(BYTE_BASE, len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(data * up[: len(data)], out=sums[1:])
+    return mix((sums[end] - sums[start]) * down[start])
+
+
 class Texts(NamedTuple):
     """Texts as bytes: text ``i`` is ``data[bounds[i]:bounds[i + 1]]``."""
 
@@ -130,11 +138,7 @@ def words_of(texts: Texts, table: np.ndarray) -> Words:
     tails = texts.bounds[1:][np.diff(texts.bounds) > 0] - 1
     last[tails] = inside[tails]
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-    up, down = powers(BYTE_BASE, len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(data * up[: len(data)], out=sums[1:])
-    code = mix((sums[end] - sums[start]) * down[start])
-    return Words(np.searchsorted(texts.bounds, start, "right") - 1, start, end, code)
+    return Words(np.searchsorted(texts.bounds, start, "right") - 1, start, end, codes_of(data, start, end))
 
 
 def grams_of(row: np.ndarray, code: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
