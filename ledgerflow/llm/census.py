@@ -63,9 +63,11 @@ def joined(column: pa.ChunkedArray, dtype) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, dtype)
 
 
-def answers(questions: DataFrame, how: str, dtype: str, short: bool = False) -> DataFrame:
+def answers(questions: DataFrame, how: str, dtype: str, short: bool = False, then=None) -> DataFrame:
     """Merge the values of equal codes over all buckets (``how``: "add" or "minimum").
 
+    ``then`` may turn a shard's distinct codes and merged values into other values.
+
     Returns the rows of the questions with the merged value of each code, in the
     order of the question; short codes, which the bucket can derive again, are left out.
     """
@@ -77,7 +79,9 @@ def answers(questions: DataFrame, how: str, dtype: str, short: bool = False) ->
         ranked = codes[order]
         starts = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
         merged = getattr(np, how).reduceat(values[order], starts)
-        out = np.empty_like(values)
+        if then is not None:
+            merged = then(ranked[starts], merged)
+        out = np.empty(len(codes), merged.dtype)
         out[order] = np.repeat(merged, np.diff(np.r_[starts, len(codes)]))
         ends = np.cumsum([len(b) // np.dtype(wide).itemsize for b in table["codes"].to_pylist()])
         packed = [part.tobytes() for part in np.split(out, ends[:-1])]

@@ -15,69 +15,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.automaton import SuffixAutomaton
 from ledgerflow.llm.words import ALPHANUMERIC_LOWER, grams_of, slices, texts_of, words_of
 
 #: Bytes of benchmark text in one automaton; a larger benchmark is looked for in several passes.
 PART_BYTES = 8_000_000
 
 
-class ItemAutomaton:
+class ItemAutomaton(SuffixAutomaton):
     """The suffix automaton of several sequences, with the items that own each window."""
 
     def __init__(self, items: list[tuple[str, list[int]]], window: int):
-        self.next: list[dict[int, int]] = [{}]
-        self.link, self.length = [-1], [0]
-        for _, words in items:
-            last = 0
-            for word in words:
-                last = self._extend(last, word)
+        super().__init__(words for _, words in items)
         self.sizes = sorted({min(window, len(words)) for _, words in items if words}, reverse=True)
         self.owners: dict[tuple[int, int], set[str]] = {}
         for item, words in items:
             size = min(window, len(words))
-            for end, state, longest in self._states(words):
+            for end, state, longest in self.states(words):
                 if longest >= size and (size == window or end == len(words) - 1):
                     self.owners.setdefault((self._holding(state, size), size), set()).add(item)
 
-    def _copy(self, state: int, word: int, old: int) -> int:
-        new = len(self.next)
-        self.next.append(dict(self.next[old]))
-        self.link.append(self.link[old])
-        self.length.append(self.length[state] + 1)
-        self.link[old] = new
-        while state >= 0 and self.next[state].get(word) == old:
-            self.next[state][word] = new
-            state = self.link[state]
-        return new
-
-    def _extend(self, last: int, word: int) -> int:
-        if word in self.next[last]:
-            old = self.next[last][word]
-            return old if self.length[old] == self.length[last] + 1 else self._copy(last, word, old)
-        new = len(self.next)
-        self.next.append({})
-        self.link.append(0)
-        self.length.append(self.length[last] + 1)
-        state = last
-        while state >= 0 and word not in self.next[state]:
-            self.next[state][word] = new
-            state = self.link[state]
-        if state >= 0:
-            old = self.next[state][word]
-            self.link[new] = old if self.length[old] == self.length[state] + 1 else self._copy(state, word, old)
-        return new
-
-    def _states(self, words: list[int]):
-        """Position, state and length of the longest match that ends there."""
-        state = longest = 0
-        for at, word in enumerate(words):
-            while state and word not in self.next[state]:
-                state = self.link[state]
-                longest = self.length[state]
-            if word in self.next[state]:
-                state, longest = self.next[state][word], longest + 1
-            yield at, state, longest
-
     def _holding(self, state: int, size: int) -> int:
         """The state of the last ``size`` words of a match."""
         while self.length[self.link[state]] >= size:
@@ -86,7 +43,7 @@ class ItemAutomaton:
 
     def windows(self, words: list[int]):
         """The end, size and owners of every window that occurs."""
-        for at, state, longest in self._states(words):
+        for at, state, longest in self.states(words):
             for size in self.sizes:
                 if size <= longest and (owners := self.owners.get((self._holding(state, size), size))):
                     yield at, size, owners

@@ -7,6 +7,7 @@ gaps of every size at hand, so that later pieces find one that they fill.
 
 from __future__ import annotations
 
+import json
 import os
 from functools import lru_cache
 
@@ -15,62 +16,55 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.words import SPACED, codes_of, slices, texts_of, words_of
-
 #: Tokens of a training sequence, and about how many pieces are packed by one task.
 CAPACITY, LOT = 2048, 40_000
-#: Distinct chunks of text whose tokens a worker remembers.
-MEMORY = 400_000
-#: Leading bytes of the white space characters beyond ASCII.
-WIDE_SPACE = [b"\xc2\x85", b"\xc2\xa0", b"\xe1\x9a\x80", b"\xe2\x80", b"\xe2\x81\x9f", b"\xe3\x80\x80"]
+#: How byte-level tokenizers split a text before merging bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "doc_id {}, piece int, start long, length long, ids binary"
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str):
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(path), {}
-
+def _byte_of() -> dict[str, int]:
+    """Byte-level vocabularies write printable bytes as themselves and the others as the characters from 256 on."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
-def _encode(tokenizer, texts: list[str]) -> list[bytes]:
-    return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+@lru_cache(maxsize=1)
+def _encoders(path: str):
+    """The tokenizer, the special strings it knows, and, if its merges rank by id, a faster encoder for its vocabulary."""
+    import tiktoken
+    from tokenizers import Tokenizer
 
-def encode(column: pa.Array, path: str) -> list[bytes]:
+    tokenizer = Tokenizer.from_file(path)
+    spec = json.loads(tokenizer.to_str())
+    special = [t["content"] for t in spec["added_tokens"]]
+    model, split = spec["model"], spec["pre_tokenizer"] or {}
+    if model["type"] != "BPE" or spec["normalizer"] or split != {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}:
+        return tokenizer, special, None
+    ids = [model["vocab"]["".join(pair)] for pair in model["merges"]]
+    if ids != sorted(ids) or model["ignore_merges"]:
+        return tokenizer, special, None
+    byte = _byte_of()
+    ranks = {bytes(map(byte.__getitem__, piece)): i for piece, i in model["vocab"].items() if piece not in special}
+    return tokenizer, special, tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
+def encode(texts: list[str | None], path: str) -> list[bytes]:
     """The token ids of each text, as little-endian unsigned 32-bit numbers; a null text has none.
 
-    The tokenizer's pattern starts a new match at white space after anything
-    else, so a text is encoded chunk by chunk: white space and the word after
-    it. Chunks met before are remembered. Texts with white space beyond ASCII or
-    with a special token's string in them are encoded whole.
+    ``path`` is a tokenizer file of the tokenizers library, whose ids these are.
+    Texts that hold one of its special strings are encoded by the library itself.
     """
-    tokenizer, known = _tokenizer(path)
-    special = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
-    out: list[bytes] = []
-    for _, part in slices(texts_of(column)):
-        words = words_of(part, SPACED)
-        heads = np.searchsorted(words.row, np.arange(len(part.bounds)))
-        lone = np.diff(part.bounds) > 0
-        # A chunk begins where the word before it ends; what follows the last word is one more chunk.
-        cuts = np.unique(np.r_[part.bounds[:-1][lone], words.end, part.bounds[1:][lone]])
-        start, end = cuts[:-1], cuts[1:]
-        code = codes_of(part.data.astype(np.uint16) + 1, start, end)
-        _, once = np.unique(code, return_index=True)
-        data = part.data.tobytes()
-        if len(known) > MEMORY:
-            known.clear()
-        new = [(c, data[a:b].decode()) for c, a, b in zip(code[once].tolist(), start[once].tolist(), end[once].tolist(), strict=True) if c not in known]
-        known.update(zip([c for c, _ in new], _encode(tokenizer, [text for _, text in new]), strict=True))
-        first = np.searchsorted(start, part.bounds).tolist()
-        codes = code.tolist()
-        odd = any(mark in data for mark in WIDE_SPACE + special)
-        for i in range(len(heads) - 1):
-            text = data[part.bounds[i] : part.bounds[i + 1]] if odd else b""
-            if odd and any(mark in text for mark in WIDE_SPACE + special):
-                out += _encode(tokenizer, [text.decode()])
-            else:
-                out.append(b"".join(map(known.__getitem__, codes[first[i] : first[i + 1]])))
+    tokenizer, special, fast = _encoders(path)
+    out = []
+    for text in texts:
+        text = text or ""
+        if fast is None or any(s in text for s in special):
+            ids = tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            ids = fast.encode_ordinary(text)
+        out.append(np.array(ids, "<u4").tobytes())
     return out
 
 
@@ -86,7 +80,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
     def cut(batches):
         for batch in batches:
             rows, pieces, starts, ids = [], [], [], []
-            for row, tokens in enumerate(encode(batch["text"], tokenizer)):
+            for row, tokens in enumerate(encode(batch["text"].to_pylist(), tokenizer)):
                 tokens += end
                 n = len(tokens) // 4
                 at = [0, *range(n % capacity or capacity, n, capacity), n]
@@ -135,6 +129,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Sequences have no gaps between pieces. Pieces are dealt at random into lots,
     each packed by one task; other columns are kept as they are.
     """
+    pieces = pieces.checkpoint()
     lots = pieces.count() // LOT + 1
     dealt = pieces.withColumn("lot", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(lots)))
 
