@@ -77,7 +77,7 @@ def _spans(row: np.ndarray, code: np.ndarray, known: np.ndarray, pairs: np.ndarr
     return spans + [(i, i + 1) for i in np.flatnonzero(starts).tolist()]
 
 
-FOUND = "n_words long, n_hit long, item_ids array<string>, kept string"
+FOUND = "text_hash long, n_words long, n_hit long, item_ids array<string>, kept string"
 
 
 def find_items(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
@@ -85,14 +85,15 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame
 
     Words are runs of letters, digits and characters beyond ASCII, in lower case
     (A-Z). A window is ``window`` consecutive words of an item; a shorter item is
-    one window. Returns one row for each row of ``docs``: doc_id, n_words,
+    one window. Returns one row for each row of ``docs``: doc_id,
+    text_hash (xxhash64 of the text), n_words,
     n_hit, the sorted distinct item_ids found, and ``kept``, the text without
     the marked spans, null where nothing is marked. Null or empty texts and
     items have no words; an item without an id goes by the empty id.
     """
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // PART_BYTES + 1
-    found = docs.select("doc_id", "text", F.lit(None).cast("binary").alias("hit"), F.expr("array()").cast("array<string>").alias("item_ids"))
+    found = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), F.lit(None).cast("binary").alias("hit"), F.expr("array()").cast("array<string>").alias("item_ids"))
     for part in range(parts):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).where("text is not null")
         chosen = chosen.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text").distinct()
@@ -118,7 +119,7 @@ def _marker(items: tuple[tuple[str, str], ...], window: int):
                         hits[first + doc][last - size : last] = b"\1" * size
                         owners[first + doc] = sorted({*owners[first + doc], *names})
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text"], pa.array([h and bytes(h) for h in hits], pa.binary()), pa.array(owners, pa.list_(pa.string()))], names=batch.schema.names
+                [batch["doc_id"], batch["text"], batch["text_hash"], pa.array([h and bytes(h) for h in hits], pa.binary()), pa.array(owners, pa.list_(pa.string()))], names=batch.schema.names
             )
 
     return mark
@@ -145,8 +146,8 @@ def _cut(batches):
                         at = b
                     kept[first + i] = b"".join([*left, text[at : int(part.bounds[i + 1])].tobytes()])
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), batch["item_ids"], pa.array(kept, pa.binary()).cast(pa.string())],
-            names=["doc_id", "n_words", "n_hit", "item_ids", "kept"],
+            [batch["doc_id"], batch["text_hash"], pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), batch["item_ids"], pa.array(kept, pa.binary()).cast(pa.string())],
+            names=["doc_id", "text_hash", "n_words", "n_hit", "item_ids", "kept"],
         )
 
 

@@ -21,7 +21,7 @@ from ledgerflow.llm import census
 from ledgerflow.llm.words import SPACED, grams_of, slices, texts_of, words_of
 
 NO_ID = np.iinfo(np.int64).max
-RESULT = "doc_id long, n_words long, n_removed long, kept string"
+RESULT = "doc_id long, text_hash long, n_words long, n_removed long, kept string"
 
 
 def _phrases(table: pa.Table, n: int):
@@ -67,12 +67,12 @@ def remove_repeats(docs: DataFrame, n: int = 13) -> DataFrame:
 
     Words are runs of anything but ASCII white space; phrases are looked up in
     the documents as given, not in what is left of them. Returns doc_id,
-    n_words, n_removed and ``kept``, the kept words joined by single spaces, one
-    row for each row of ``docs``. A null or empty text has no words and stays
+    text_hash (xxhash64 of the text), n_words, n_removed and ``kept``, the kept
+    words joined by single spaces, one row for each row of ``docs``. A null or empty text has no words and stays
     empty. Rows without an id count as coming after all others; rows that share
     an id count as one document.
     """
-    texts, bits = census.deal(docs.select("doc_id", "text"))
+    texts, bits = census.deal(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")))
 
     def count(table: pa.Table) -> pa.Table:
         """In how many documents each phrase starts."""
@@ -127,7 +127,13 @@ def remove_repeats(docs: DataFrame, n: int = 13) -> DataFrame:
             words = (text or b"").split()
             kept.append(b" ".join(compress(words, (~gone[bounds[i] : bounds[i + 1]]).tolist()) if lost[i] else words))
         return pa.table(
-            {"doc_id": table["doc_id"], "n_words": np.diff(bounds), "n_removed": lost, "kept": pa.array(kept, pa.binary()).cast(pa.string())}
+            {
+                "doc_id": table["doc_id"],
+                "text_hash": table["text_hash"],
+                "n_words": np.diff(bounds),
+                "n_removed": lost,
+                "kept": pa.array(kept, pa.binary()).cast(pa.string()),
+            }
         )
 
     buckets = texts.groupBy("bucket")
