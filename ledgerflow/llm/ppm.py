@@ -21,7 +21,7 @@ from ledgerflow.llm.words import SPACED_LOWER, Texts, slices, texts_of, words_of
 #: Context bytes of the longest runs.
 ORDER = 4
 ONE = np.uint64(8)
-SCORES = "doc_id {}, held_out boolean, n_tokens long, n_known long, base double, score double"
+SCORES = "doc_id {}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
 def byte_runs(texts: Texts) -> np.ndarray:
@@ -110,13 +110,23 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     held = F.coalesce(held_out, F.lit(False))
     texts, bits = census.deal(docs.select("doc_id", "text", held.alias("held_out")))
     buckets = texts.groupBy("bucket")
+    ends = docs.where(~held).count()
+    reserved = (np.arange(1 << bits, dtype=np.uint64)[:, None] << np.uint64(64 - bits) | np.arange(2, dtype=np.uint64)).ravel()
 
-    def ask_words(table: pa.Table) -> pa.Table:
+    def word_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct words and how often they occur in training texts; each shard has two more codes, for its totals."""
         train, parts = ~table["held_out"].to_numpy(), []
         for first, part in slices(texts_of(table["text"])):
             words = words_of(part, SPACED_LOWER)
             parts.append(_counted(words.code, train[words.row + first]))
-        return census.question(table["bucket"][0].as_py(), *_merged(parts), bits)
+        return _merged([*parts, (reserved, np.zeros(len(reserved), np.int64))])
+
+    def ask_words(table: pa.Table) -> pa.Table:
+        return census.question(table["bucket"][0].as_py(), *word_counts(table), bits)
+
+    def with_totals(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Put the shard's number of words and of distinct words at its two reserved codes, its first."""
+        return np.r_[counts.sum(), np.count_nonzero(counts), counts[2:]]
 
     def ask_runs(table: pa.Table) -> pa.Table:
         train, parts = ~table["held_out"].to_numpy(), []
@@ -125,14 +135,11 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
             parts.append(_counted(byte_runs(part), train[owner]))
         return census.question(table["bucket"][0].as_py(), *_merged(parts), 8)
 
-    def vocabulary(table: pa.Table) -> pa.Table:
-        codes, counts = _counted(census.joined(table["codes"], np.uint64), census.joined(table["values"], np.int64))
-        return pa.table({"words": [int(counts.sum())], "distinct": [int((counts > 0).sum())]})
-
     def score(table: pa.Table, replies: pa.Table) -> pa.Table:
         of_words = replies.filter(replies["shard"].to_numpy() >= 0)
         of_runs = replies.filter(replies["shard"].to_numpy() < 0)
-        words, counts = census.answer(of_words, np.int64)
+        words, counts = word_counts(table)[0], census.joined(of_words.sort_by("shard")["values"], np.int64)
+        totals = counts[np.searchsorted(words, reserved)].reshape(-1, 2).sum(0)
         runs, chances = census.answer(of_runs.set_column(1, "shard", pa.array(-1 - of_runs["shard"].to_numpy())), np.float64)
         n, known, base, total = (np.zeros(len(table), t) for t in (np.int64, np.int64, float, float))
         for first, part in slices(texts_of(table["text"])):
@@ -144,27 +151,24 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
             base[here] = np.bincount(found.row, np.log10(count + 0.5), size)
             sums = np.r_[0, np.cumsum(chances[np.searchsorted(runs, byte_runs(part))])]
             total[here] = np.diff(sums[part.bounds])
-        return pa.table({"doc_id": table["doc_id"], "held_out": table["held_out"], "n_tokens": n, "n_known": known, "base": base, "score": total})
-
-    asked = buckets.applyInArrow(ask_words, census.QUESTION)
-    words = census.answers(asked, "add", "i8")
+        tokens, kinds = int(totals[0]) + ends, int(totals[1]) + (ends > 0)
+        base += np.log10(ends + 0.5) - (n + 1) * np.log10(tokens + 0.5 * (kinds + 1))
+        return pa.table(
+            {
+                "doc_id": table["doc_id"],
+                "held_out": table["held_out"],
+                "n_tokens": n + 1,
+                "n_known": known + (ends > 0),
+                "train_tokens": np.full(len(table), tokens),
+                "base_score": base,
+                "score": total,
+            }
+        )
+
+    words = census.answers(buckets.applyInArrow(ask_words, census.QUESTION), "add", "i8", then=with_totals, echo=False)
     runs = census.answers(buckets.applyInArrow(ask_runs, census.QUESTION), "add", "i8", then=log_probabilities)
     replies = words.union(runs.withColumn("shard", -1 - F.col("shard")))
-    scored = buckets.cogroup(replies.groupBy("bucket")).applyInArrow(score, SCORES.format(docs.schema["doc_id"].dataType.simpleString()))
-    totals = asked.groupBy("shard").applyInArrow(vocabulary, "words long, distinct long").agg(F.sum("words").alias("words"), F.sum("distinct").alias("distinct")).first()
-    ends = docs.where(~held).count()
-    tokens, kinds = (totals["words"] or 0) + ends, (totals["distinct"] or 0) + (ends > 0)
-    end = float(np.log10(ends + 0.5))
-    n_tokens = F.col("n_tokens") + 1
-    return scored.select(
-        "doc_id",
-        "held_out",
-        n_tokens.alias("n_tokens"),
-        (F.col("n_known") + int(ends > 0)).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + end - n_tokens * float(np.log10(tokens + 0.5 * (kinds + 1)))).alias("base_score"),
-        "score",
-    )
+    return buckets.cogroup(replies.groupBy("bucket")).applyInArrow(score, SCORES.format(docs.schema["doc_id"].dataType.simpleString()))
 
 
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
