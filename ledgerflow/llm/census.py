@@ -63,13 +63,14 @@ def joined(column: pa.ChunkedArray, dtype) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, dtype)
 
 
-def answers(questions: DataFrame, how: str, dtype: str, short: bool = False, then=None) -> DataFrame:
+def answers(questions: DataFrame, how: str, dtype: str, short: bool = False, then=None, echo: bool = True) -> DataFrame:
     """Merge the values of equal codes over all buckets (``how``: "add" or "minimum").
 
     ``then`` may turn a shard's distinct codes and merged values into other values.
 
     Returns the rows of the questions with the merged value of each code, in the
-    order of the question; short codes, which the bucket can derive again, are left out.
+    order of the question. Short codes, and all codes without ``echo``, are left
+    out; the bucket can derive them again.
     """
     wide = np.uint32 if short else np.uint64
 
@@ -78,7 +79,7 @@ def answers(questions: DataFrame, how: str, dtype: str, short: bool = False, the
         order = np.argsort(codes, kind="stable")
         ranked = codes[order]
         starts = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
-        merged = getattr(np, how).reduceat(values[order], starts)
+        merged = getattr(np, how).reduceat(values[order], starts).astype(dtype)
         if then is not None:
             merged = then(ranked[starts], merged)
         out = np.empty(len(codes), merged.dtype)
@@ -86,7 +87,7 @@ def answers(questions: DataFrame, how: str, dtype: str, short: bool = False, the
         ends = np.cumsum([len(b) // np.dtype(wide).itemsize for b in table["codes"].to_pylist()])
         packed = [part.tobytes() for part in np.split(out, ends[:-1])]
         table = table.set_column(3, "values", pa.array(packed, pa.binary()))
-        return table.set_column(2, "codes", pa.array([b""] * len(packed), pa.binary())) if short else table
+        return table.set_column(2, "codes", pa.array([b""] * len(packed), pa.binary())) if short or not echo else table
 
     return questions.groupBy("shard").applyInArrow(merge, QUESTION)
 
