@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import (
+    wall_time,
     customer_age,
     email_valid,
     is_premium,
@@ -143,7 +144,7 @@ def customer_360(
     end = dt.datetime.combine(as_of, dt.time())
     recent = (
         events.where(F.col("customer_id").isNotNull()
-                     & (F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(end)))
+                     & (F.col("event_time") >= wall_time(start)) & (F.col("event_time") < wall_time(end)))
         .groupBy("customer_id")
         .agg(F.count_distinct("event_id").alias("_events"))
     )

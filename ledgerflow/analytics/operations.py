@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import DEFAULT_BROADCAST_ROWS, join_small
+from ledgerflow.functions.columns import wall_time
+from ledgerflow.operators.joins import join_small
 from ledgerflow.operators.versions import latest_versions
 from ledgerflow.operators.windows import TimeBuckets, previous_row_split
 
@@ -56,7 +57,7 @@ def inventory_indicators(
     sold = (
         current_lines.where(
             (F.col("order_status") == "Completed")
-            & (F.col("order_date") >= F.lit(start)) & (F.col("order_date") < F.lit(end))
+            & (F.col("order_date") >= wall_time(start)) & (F.col("order_date") < wall_time(end))
         )
         .groupBy("product_id")
         .agg(F.sum("quantity").alias("_units"))
@@ -269,10 +270,10 @@ def event_hourly_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def enrich_events(events: DataFrame, catalog: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def enrich_events(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Trim and lower-case the device, add the event date and the catalog category."""
     cats = catalog.select("product_id", F.col("category").alias("category"))
-    out = join_small(events, cats, "product_id", "left", max_broadcast_rows)
+    out = join_small(events, cats, "product_id", "left")
     return out.select(
         "event_id", "event_time", F.to_date("event_time").alias("event_date"), "received_at", "customer_id",
         "session_id", "event_type", "product_id", "category", "page",
@@ -285,15 +286,13 @@ def enrich_events(events: DataFrame, catalog: DataFrame, max_broadcast_rows: int
 
 def freshness(sources: dict[str, tuple[DataFrame, str]], as_of, max_lag_hours: float = 24) -> DataFrame:
     """Per source: newest timestamp, its lag behind ``as_of`` in seconds and a verdict."""
-    if isinstance(as_of, str):
-        as_of = dt.datetime.fromisoformat(as_of)
     parts = []
     for name, (df, col) in sources.items():
         parts.append(df.agg(F.max(col).cast("timestamp_ntz").alias("newest")).select(F.lit(name).alias("source"), "newest"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    lag = F.timestamp_diff("SECOND", F.col("newest"), F.lit(as_of))
+    lag = F.timestamp_diff("SECOND", F.col("newest"), wall_time(as_of))
     return out.select(
         "source", "newest", lag.cast("long").alias("lag_seconds"),
         F.coalesce(lag <= F.lit(int(max_lag_hours * 3600)), F.lit(False)).alias("fresh"),
@@ -349,14 +348,14 @@ def inventory_turnover(current_lines: DataFrame, snapshots: DataFrame) -> DataFr
 
 
 def partner_sku_coverage(
-    partner_rows: DataFrame, catalog: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    partner_rows: DataFrame, catalog: DataFrame
 ) -> DataFrame:
     """Per partner and month: parsed partner sales, those whose sku names no catalog
     product (unknown form or unknown id), and their share."""
     known = catalog.select("product_id").where(F.col("product_id").isNotNull()).distinct().withColumn(
         "_known", F.lit(True)
     )
-    joined = join_small(partner_rows, known, "product_id", "left", max_broadcast_rows)
+    joined = join_small(partner_rows, known, "product_id", "left")
     per = joined.groupBy("partner_code", F.trunc("sale_date", "month").alias("sale_month")).agg(
         F.count(F.lit(1)).alias("sales"), F.count_if(F.col("_known").isNull()).alias("unknown_sku_sales")
     )

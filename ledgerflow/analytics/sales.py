@@ -16,8 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import normalized_text
-from ledgerflow.operators.joins import DEFAULT_BROADCAST_ROWS, asof_join, join_small
+from ledgerflow.functions.columns import normalized_text, wall_time
+from ledgerflow.operators.joins import asof_join, join_small
 from ledgerflow.operators.versions import latest_versions
 from ledgerflow.operators.windows import TimeBuckets, previous_row_split, running_sum_split
 
@@ -112,7 +112,7 @@ def customer_spend_since(lines: DataFrame, cutoff) -> DataFrame:
     """Spend per customer on or after ``cutoff`` (inclusive, every status), largest first."""
     cutoff = dt.datetime.combine(_as_date(cutoff), dt.time())
     return (
-        lines.where(F.col("order_date") >= F.lit(cutoff))
+        lines.where(F.col("order_date") >= wall_time(cutoff))
         .groupBy("customer_id")
         .agg(F.sum("total_amount").alias("total_spent"))
         .orderBy(F.col("total_spent").desc_nulls_last())
@@ -212,7 +212,7 @@ def customer_regions(customers: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def regional_analysis(
-    lines: DataFrame, customers: DataFrame, regions: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    lines: DataFrame, customers: DataFrame, regions: DataFrame
 ) -> DataFrame:
     """Completed orders, revenue and distinct customers per region and country, with
     each country's share of its region's revenue.
@@ -227,7 +227,7 @@ def regional_analysis(
         .agg(F.sum("total_amount").alias("_amount"))
     )
     mapped = join_small(
-        per_order, customer_regions(customers, regions), "customer_id", "inner", max_broadcast_rows, materialize=True
+        per_order, customer_regions(customers, regions), "customer_id", "inner", materialize=True
     )
     by_country = mapped.groupBy("region", "country").agg(
         F.count_distinct("order_id").alias("completed_orders"),
@@ -252,7 +252,7 @@ def seasonal_analysis(lines: DataFrame) -> DataFrame:
 
 
 def top_products_per_category(
-    current_lines: DataFrame, catalog: DataFrame, top: int = 5, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    current_lines: DataFrame, catalog: DataFrame, top: int = 5
 ) -> DataFrame:
     """Products ranked by completed revenue within their catalog category; ranks up to ``top``.
 
@@ -265,7 +265,7 @@ def top_products_per_category(
         .where(F.col("revenue").isNotNull() & F.col("product_id").isNotNull())
     )
     cats = catalog.select("product_id", "category").where(F.col("category").isNotNull())
-    ranked = join_small(revenue, cats, "product_id", "inner", max_broadcast_rows).withColumn(
+    ranked = join_small(revenue, cats, "product_id", "inner").withColumn(
         "revenue_rank", F.rank().over(Window.partitionBy("category").orderBy(F.col("revenue").desc()))
     )
     return ranked.where(F.col("revenue_rank") <= top).select("category", "product_id", "revenue", "revenue_rank")
@@ -302,7 +302,7 @@ def customer_running_spend(current_lines: DataFrame) -> DataFrame:
 
 
 def order_lines_with_product(
-    lines: DataFrame, catalog: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    lines: DataFrame, catalog: DataFrame
 ) -> DataFrame:
     """Every line with catalog attributes; lines without a known product drop.
 
@@ -316,7 +316,7 @@ def order_lines_with_product(
     base = lines.select(
         "order_id", "line_no", "customer_id", "order_date", "quantity", "total_amount", "order_status", "product_id"
     )
-    return join_small(base, cat, "product_id", "inner", max_broadcast_rows).select(
+    return join_small(base, cat, "product_id", "inner").select(
         *base.columns, *[c for c in cat.columns if c != "product_id"]
     )
 

@@ -111,3 +111,8 @@ def date_parts(ts="order_date", parts: Sequence[str] = ("year", "month", "day"))
 def normalized_text(c) -> Column:
     """Trimmed, lower-cased text for case- and space-insensitive matching."""
     return F.lower(F.trim(_col(c)))
+
+
+def wall_time(value):
+    """A date, datetime or ISO text as a timestamp without zone, whatever the session's time zone."""
+    return F.lit(str(value)).cast("timestamp_ntz")

@@ -85,7 +85,7 @@ def multi_output_etl_run(spark: SparkSession, data_dir: str, output_root: str |
 
 
 def named_sql_transform(
-    spark: SparkSession, data_dir: str, query: str = "customer_analytics.customer_segmentation",
+    spark: SparkSession, data_dir: str, query: str = "customers.returning_by_country",
     as_of: str = "2025-01-01",
 ) -> DataFrame:
     """Run a named SQL query over the customer and order datasets."""
@@ -109,10 +109,10 @@ FROM j GROUP BY cat, year(order_date), month(order_date)
 """
 
 
-def _named_sql_check() -> str:
-    from ledgerflow.jobs.sales import CUSTOMER_RFM_SEGMENTS_SQL
-
-    return CUSTOMER_RFM_SEGMENTS_SQL
-
-
-NAMED_SQL_TRANSFORM_SQL = _named_sql_check()
+NAMED_SQL_TRANSFORM_SQL = """
+WITH months AS (SELECT DISTINCT customer_id, year(order_date) AS y, month(order_date) AS m FROM order_lines WHERE order_date < DATE '2025-01-01'),
+b AS (SELECT customer_id, COUNT(*) AS n FROM months GROUP BY customer_id)
+SELECT country, COUNT(DISTINCT c.customer_id) AS customers, COUNT(DISTINCT b.customer_id) AS buyers,
+       COUNT(DISTINCT b.customer_id) FILTER (WHERE n > 1) AS returning_buyers
+FROM customer_master c LEFT JOIN b ON c.customer_id = b.customer_id GROUP BY country
+"""

@@ -1,8 +1,7 @@
-"""Join rules: generic joins, a size-checked broadcast join and an as-of join.
+"""Join rules: generic joins, lookup joins and an as-of join.
 
-Broadcasting is only done behind a row-count check of the small side; above
-the bound the join falls back to a shuffle join, where adaptive execution can
-split skewed partitions.
+Broadcasts are left to Spark's own size statistics; larger lookups are joined by
+a shuffle, where adaptive execution can split skewed partitions.
 """
 
 from __future__ import annotations
@@ -12,50 +11,25 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest lookup broadcast without asking; lookups are projected to the few
-# columns a join needs before the check, so this bounds the broadcast bytes too.
-DEFAULT_BROADCAST_ROWS = 500_000
-
 JOIN_TYPES = {
     "inner", "left", "left_outer", "right", "right_outer", "full", "full_outer", "outer",
     "left_semi", "semi", "left_anti", "anti", "cross",
 }
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
+def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner", materialize: bool = False) -> DataFrame:
+    """Join a large table to a lookup.
 
-    Only ``max_rows + 1`` rows are ever counted, so checking a table that turns
-    out to be large stops early instead of scanning it whole.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_small(
-    large: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "inner",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-    materialize: bool = False,
-) -> DataFrame:
-    """Join a large table to a lookup, broadcasting the lookup when it is provably small.
-
-    The large side is never shuffled when the check passes. Otherwise this is
-    an ordinary shuffle join. Set ``materialize`` when the lookup is itself
-    computed from large inputs (an aggregate or a join): it is then written
-    once to the shared checkpoint folder, so the size check and the join read
-    that result instead of computing it twice.
+    No side is forced: Spark broadcasts the lookup when its size statistics, or
+    the size measured while running, stay below
+    ``spark.sql.autoBroadcastJoinThreshold``, and else shuffles both sides and
+    splits skewed partitions. Set ``materialize`` when the lookup is itself
+    computed from large inputs (an aggregate or a join): it is then written once
+    to the shared checkpoint folder.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"unknown join type {how!r}")
-    if how in {"right", "right_outer", "full", "full_outer", "outer"}:
-        return large.join(small, on, how)
-    if materialize:
-        small = small.checkpoint(eager=True)
-    if fits_broadcast(small, max_rows):
-        small = F.broadcast(small)
-    return large.join(small, on, how)
+    return large.join(small.checkpoint(eager=True) if materialize else small, on, how)
 
 
 def apply_joins(df: DataFrame, joins: Sequence[Mapping]) -> DataFrame:
@@ -64,7 +38,7 @@ def apply_joins(df: DataFrame, joins: Sequence[Mapping]) -> DataFrame:
     Each rule holds ``reference`` (a DataFrame), ``on`` (column names, or a SQL
     boolean condition over aliases ``l`` and ``r``), ``how`` (default inner) and
     optionally ``columns`` (the reference columns to keep) and ``broadcast``
-    (True to apply the size-checked broadcast).
+    (True for a lookup join).
     """
     for rule in joins or ():
         ref = rule["reference"]
@@ -82,7 +56,7 @@ def apply_joins(df: DataFrame, joins: Sequence[Mapping]) -> DataFrame:
             df = df.join(ref, on, how)
             continue
         if rule.get("broadcast"):
-            df = join_small(df, ref, on, how, rule.get("max_broadcast_rows", DEFAULT_BROADCAST_ROWS))
+            df = join_small(df, ref, on, how)
         else:
             df = df.join(ref, on, how)
     return df

@@ -269,7 +269,6 @@ def flag_outliers(
     group: str,
     value: str,
     k: float = 3.0,
-    max_broadcast_rows: int = 500_000,
 ) -> DataFrame:
     """Add group mean, sample standard deviation and ``is_anomaly`` (more than ``k``
     deviations away). No spread (fewer than two values, or all equal) means no flag.
@@ -282,7 +281,7 @@ def flag_outliers(
     stats = df.groupBy(F.col(group).alias("_g")).agg(
         F.avg(value).alias("group_mean"), F.stddev_samp(value).alias("group_stddev")
     )
-    flagged = join_small(df, stats, F.col(group).eqNullSafe(F.col("_g")), "left", max_broadcast_rows, materialize=True)
+    flagged = join_small(df, stats, F.col(group).eqNullSafe(F.col("_g")), "left", materialize=True)
     dev = F.abs(F.col(value) - F.col("group_mean"))
     is_anomaly = F.coalesce(
         (F.col("group_stddev") > 0) & (dev > F.lit(float(k)) * F.col("group_stddev")), F.lit(False)

@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 from ledgerflow.sinks.files import write_parquet
 
 
+#: The folder name Spark gives to rows whose partition value is NULL.
+NULL_BUCKET = "__HIVE_DEFAULT_PARTITION__"
+
+
 def latest_versions(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
     """One row per ``keys``: the row that sorts first by ``order`` descending
     (NULLs last, so they count as oldest).
@@ -107,11 +111,15 @@ def merge_into(
     next version; untouched buckets are neither read nor rewritten. A version
     counts only once its ``_SUCCESS`` marker exists, so a merge stopped part-way
     leaves the previous state intact and can simply be rerun. Keep the bucket
-    rule fixed for the life of a table.
+    rule fixed for the life of a table. An empty batch changes nothing.
     """
     bucket = bucket_col if bucket_col is not None else bucket_of(keys, buckets)
     staged = batch.select(*batch.columns, bucket.alias("_bucket"))
-    touched = {str(r[0]) for r in staged.select(F.col("_bucket").cast("string")).distinct().collect()}
+    named = F.coalesce(F.col("_bucket").cast("string"), F.lit(NULL_BUCKET))
+    touched = {r[0] for r in staged.select(named).distinct().collect()}
+    if not touched:
+        current = read_current(spark, table_path, batch.schema)
+        return batch if current is None else current.select(*batch.columns)
     existing = current_buckets(spark, table_path)
     old_paths = [existing[b] for b in sorted(touched) if b in existing]
     if old_paths:

@@ -144,6 +144,8 @@ def dashboard_rows(lines: DataFrame, customers: DataFrame, regions: DataFrame, f
         ).withColumn("key", F.lit("all"))
         parts.append(to_long(c, ["key"], ["customers", "lifetime_value", "mean_lifetime_value"])
                      .withColumn("section", F.lit("customer_value")))
+    if not parts:
+        return lines.sparkSession.createDataFrame([], "section string, key string, metric string, value double")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

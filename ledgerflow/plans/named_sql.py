@@ -15,67 +15,35 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.sources.files import register_catalog
 
 NAMED_QUERIES: dict[str, dict[str, str]] = {
-    "customer_analytics": {
-        "customer_lifetime_value": """
-            SELECT customer_id, c.first_name, c.last_name,
-                   SUM(o.total_amount) AS lifetime_value,
-                   COUNT(o.order_id) AS total_orders,
-                   AVG(o.total_amount) AS avg_order_value,
-                   MIN(o.order_date) AS first_order_date,
-                   MAX(o.order_date) AS last_order_date,
-                   DATEDIFF(TO_DATE(MAX(o.order_date)), TO_DATE(MIN(o.order_date))) AS customer_lifespan_days
-            FROM order_lines o JOIN customer_master c USING (customer_id)
-            GROUP BY customer_id, c.first_name, c.last_name
-        """,
-        "customer_segmentation": """
-            WITH per_customer AS (
-                SELECT customer_id,
-                       SUM(total_amount) AS lifetime_value,
-                       COUNT(order_id) AS frequency,
-                       DATEDIFF(:as_of, TO_DATE(MAX(order_date))) AS recency
+    "customers": {
+        # Per country of the customer profiles: customers, those who bought before a date, and those who came back in another month.
+        "returning_by_country": """
+            WITH buyers AS (
+                SELECT customer_id, COUNT(DISTINCT YEAR(order_date) * 12 + MONTH(order_date)) AS months
                 FROM order_lines
+                WHERE order_date < :as_of
                 GROUP BY customer_id
             )
-            SELECT customer_id, lifetime_value, frequency, recency,
-                   CASE
-                       WHEN recency <= 30 AND frequency >= 5 AND lifetime_value >= 1000 THEN 'Champions'
-                       WHEN recency <= 60 AND frequency >= 3 AND lifetime_value >= 500 THEN 'Loyal Customers'
-                       WHEN recency <= 90 AND frequency >= 2 THEN 'Potential Loyalists'
-                       WHEN recency <= 180 THEN 'At Risk'
-                       ELSE 'Lost'
-                   END AS segment
-            FROM per_customer
+            SELECT country,
+                   COUNT(DISTINCT p.customer_id) AS customers,
+                   COUNT(DISTINCT b.customer_id) AS buyers,
+                   COUNT(DISTINCT IF(b.months > 1, b.customer_id, NULL)) AS returning_buyers
+            FROM customer_master p LEFT JOIN buyers b ON p.customer_id = b.customer_id
+            GROUP BY country
         """,
     },
-    "sales_analytics": {
-        "daily_sales_summary": """
-            SELECT TO_DATE(order_date) AS sale_date,
-                   COUNT(order_id) AS total_orders,
-                   SUM(total_amount) AS total_revenue,
-                   AVG(total_amount) AS avg_order_value,
-                   COUNT(DISTINCT customer_id) AS unique_customers
-            FROM order_lines
-            WHERE order_status = 'Completed'
-            GROUP BY TO_DATE(order_date)
-            ORDER BY sale_date
-        """,
-        "product_performance": """
-            SELECT product_category,
-                   COUNT(order_id) AS total_orders,
-                   SUM(quantity) AS total_units_sold,
-                   SUM(total_amount) AS total_revenue,
-                   AVG(unit_price) AS avg_unit_price
-            FROM order_lines
-            WHERE order_status = 'Completed'
-            GROUP BY product_category
-            ORDER BY total_revenue DESC
-        """,
-        "customer_spend_since": """
-            SELECT customer_id, SUM(total_amount) AS total_spent
-            FROM order_lines
-            WHERE order_date >= :cutoff
-            GROUP BY customer_id
-            ORDER BY total_spent DESC
+    "orders": {
+        # How each month's turnover before a date splits over payment methods.
+        "payment_mix": """
+            WITH paid AS (
+                SELECT YEAR(order_date) AS year, MONTH(order_date) AS month, payment_method, SUM(total_amount) AS turnover
+                FROM order_lines
+                WHERE order_date < :as_of
+                GROUP BY ALL
+            )
+            SELECT *, turnover / SUM(turnover) OVER (PARTITION BY year, month) AS share
+            FROM paid
+            ORDER BY year, month, payment_method
         """,
     },
 }

@@ -7,13 +7,13 @@ reader work done eagerly, so declared schemas are preferred.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerflow.functions.columns import wall_time
 from ledgerflow.runtime import resolve_placeholders
 
 FORMATS = {"parquet", "csv", "json", "jsonl", "orc", "text", "jdbc"}
@@ -113,8 +113,4 @@ def with_lineage(df: DataFrame, source_name: str, run_id: str | None = None) ->
 
 def window_filter(column: str, start, end):
     """``start <= column < end`` with literal bounds, so the scan can skip data."""
-    if isinstance(start, str):
-        start = dt.datetime.fromisoformat(start)
-    if isinstance(end, str):
-        end = dt.datetime.fromisoformat(end)
-    return (F.col(column) >= F.lit(start)) & (F.col(column) < F.lit(end))
+    return (F.col(column) >= wall_time(start)) & (F.col(column) < wall_time(end))

@@ -45,9 +45,11 @@ def test_condition_join_covers_range_joins(spark, orders):
     assert got == {1: "high", 2: "high", 3: "low", 4: "low", 5: None}
 
 
-def test_join_small_rejects_unknown_type_and_broadcasts_small_side(orders, customers):
+def test_join_small_rejects_unknown_type_and_broadcasts_small_side(spark, orders, customers, scratch):
     with pytest.raises(ValueError):
         join_small(orders, customers, "customer", "sideways")
+    customers.write.parquet(f"{scratch}/customers")  # a stored table has the size statistics that Spark decides by
+    customers = spark.read.parquet(f"{scratch}/customers")
     plan = join_small(orders, customers, "customer", "left")._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
 

@@ -200,12 +200,6 @@ def test_inventory_turnover_scans_once_and_prunes_columns(spark, sf001):
 # ---------------------------------------------------------------- specs, SQL and failures
 
 
-def test_named_segmentation_equals_dataframe_job(spark, sf001):
-    a = sorted(map(tuple, pj.named_sql_transform(spark, sf001).collect()), key=str)
-    b = sorted(map(tuple, sj.customer_rfm_segments(spark, sf001).collect()), key=str)
-    assert a == b
-
-
 def test_spec_validation_rejects_before_running():
     base = {"sources": {"a": {"type": "parquet", "path": "/nowhere"}}, "input": "a"}
     with pytest.raises(ValueError):

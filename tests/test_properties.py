@@ -67,5 +67,8 @@ def test_sorted_reports_come_back_in_order(spark, odd):
     spent = [r.total_spent for r in sj.customer_spend_since(spark, odd).collect()]
     present = [v for v in spent if v is not None]
     assert present == sorted(present, reverse=True) and spent[: len(present)] == present
-    named = [r.sale_date for r in pj.named_sql_transform(spark, odd, "sales_analytics.daily_sales_summary").collect()]
-    assert named == sorted(named)
+    mix = pj.named_sql_transform(spark, odd, "orders.payment_mix").where("year is not null").collect()
+    months = [(r.year, r.month) for r in mix]
+    assert months == sorted(months)
+    shares = {m: sum(r.share for r in mix if (r.year, r.month) == m and r.share is not None) for m in months}
+    assert all(abs(total - 1) < 1e-9 for total in shares.values())
