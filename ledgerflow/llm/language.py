@@ -100,7 +100,7 @@ def identify(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
     The score is the winner's lead: 1 minus its phrases over those of the
     runner-up (1 if only one language is known). Texts that are null or have no
     letter, and all texts if no language is known, get ``und`` and 0. Ties go to the
-    first language in alphabetical order.
+    first language in alphabetical order. Earlier columns of these names are replaced.
     """
     samples = dict(sorted(samples.items()))
     names = np.array([*samples, UNKNOWN], object)

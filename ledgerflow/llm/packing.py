@@ -127,20 +127,21 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give each piece (``length`` up to ``capacity``) a sequence_id and its offset there.
 
     Sequences have no gaps between pieces. Pieces are dealt at random into lots,
-    each packed by one task; other columns are kept as they are.
+    each packed by one task; other columns are kept as they are, but for earlier
+    sequence_id and offset, which are replaced.
     """
-    pieces = pieces.checkpoint()
+    pieces = pieces.drop("sequence_id", "offset").checkpoint()
     lots = pieces.count() // LOT + 1
-    dealt = pieces.withColumn("lot", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(lots)))
+    dealt = pieces.withColumn("_lot", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(lots)))
 
     def fill(table: pa.Table) -> pa.Table:
         table = table.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
         sequence, offset = place(table["length"].to_numpy(), capacity)
-        first = table["lot"][0].as_py() << 32
-        return table.drop_columns("lot").append_column("sequence_id", pa.array(sequence + first)).append_column("offset", pa.array(offset))
+        first = table["_lot"][0].as_py() << 32
+        return table.drop_columns("_lot").append_column("sequence_id", pa.array(sequence + first)).append_column("offset", pa.array(offset))
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return dealt.groupBy("lot").applyInArrow(fill, f"{fields}, sequence_id long, offset long")
+    return dealt.groupBy("_lot").applyInArrow(fill, f"{fields}, sequence_id long, offset long")
 
 
 def default_tokenizer() -> str:
