@@ -25,11 +25,11 @@ MOST_CONTAMINATED = 0.5
 
 def _with_text(docs: DataFrame, changes: DataFrame) -> DataFrame:
     """``docs`` with the texts of ``changes`` (doc_id, text_hash, new_text); a text that became blank drops its row."""
-    changes = changes.dropDuplicates(["doc_id", "text_hash"]).withColumnRenamed("doc_id", "changed_id")
-    same = F.col("doc_id").eqNullSafe(F.col("changed_id")) & (F.xxhash64("text") == F.col("text_hash"))
-    joined = docs.join(changes, same, "left").where("new_text is null or trim(new_text) <> ''")
-    changed = F.when(F.col("new_text").isNotNull(), F.char_length("new_text").cast("long")).otherwise(F.col("n_chars"))
-    return joined.withColumns({"text": F.coalesce("new_text", "text"), "n_chars": changed}).select(docs.columns)
+    changes = changes.dropDuplicates(["doc_id", "text_hash"]).toDF("_changed_id", "_changed_hash", "_new_text")
+    same = F.col("doc_id").eqNullSafe(F.col("_changed_id")) & (F.xxhash64("text") == F.col("_changed_hash"))
+    joined = docs.join(changes, same, "left").where("_new_text is null or trim(_new_text) <> ''")
+    size = F.when(F.col("_new_text").isNotNull(), F.char_length("_new_text").cast("long")).otherwise(F.col("n_chars"))
+    return joined.withColumns({"text": F.coalesce("_new_text", "text"), "n_chars": size}).select(docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
