@@ -127,21 +127,23 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give each piece (``length`` up to ``capacity``) a sequence_id and its offset there.
 
     Sequences have no gaps between pieces. Pieces are dealt at random into lots,
-    each packed by one task; other columns are kept as they are, but for earlier
+    each packed by one task from the lengths alone; other columns are kept as they are, but for earlier
     sequence_id and offset, which are replaced.
     """
     pieces = pieces.drop("sequence_id", "offset").checkpoint()
     lots = pieces.count() // LOT + 1
-    dealt = pieces.withColumn("_lot", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(lots)))
+    # The rows are stored by now, so their numbers stay the same when a task runs again.
+    pieces = pieces.withColumn("_row", F.monotonically_increasing_id())
+    dealt = pieces.select("_row", "length", F.pmod(F.xxhash64("_row"), F.lit(lots)).alias("_lot"))
 
     def fill(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        table = table.sort_by([("length", "descending"), ("_row", "ascending")])
         sequence, offset = place(table["length"].to_numpy(), capacity)
         first = table["_lot"][0].as_py() << 32
-        return table.drop_columns("_lot").append_column("sequence_id", pa.array(sequence + first)).append_column("offset", pa.array(offset))
+        return pa.table({"_row": table["_row"], "sequence_id": sequence + first, "offset": offset})
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return dealt.groupBy("_lot").applyInArrow(fill, f"{fields}, sequence_id long, offset long")
+    places = dealt.groupBy("_lot").applyInArrow(fill, "_row long, sequence_id long, offset long")
+    return pieces.join(places, "_row").drop("_row")
 
 
 def default_tokenizer() -> str:
