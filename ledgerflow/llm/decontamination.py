@@ -8,8 +8,6 @@ window of the item ends.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.automaton import SuffixAutomaton
 from ledgerflow.llm.words import ALPHANUMERIC_LOWER, grams_of, slices, texts_of, words_of
+from ledgerflow.llm.worker import keep
 
 #: Bytes of benchmark text in one automaton; a larger benchmark is looked for in several passes.
 PART_BYTES = 8_000_000
@@ -49,7 +48,6 @@ class ItemAutomaton(SuffixAutomaton):
                     yield at, size, owners
 
 
-@lru_cache(maxsize=2)
 def _prepared(items: tuple[tuple[str, str], ...], window: int):
     """The automaton over word codes, the known words, and the known pairs of adjacent words."""
     words = words_of(texts_of(pa.array([text for _, text in items], pa.string())), ALPHANUMERIC_LOWER)
@@ -97,13 +95,15 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame
     for part in range(parts):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).where("text is not null")
         chosen = chosen.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text").distinct()
-        found = found.mapInArrow(_marker(tuple(sorted(map(tuple, chosen.collect()))), window), found.schema)
-    return found.mapInArrow(_cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {FOUND}")
+        mark = _marker(tuple(sorted(map(tuple, chosen.collect()))), window)
+        if part < parts - 1:  # stored, so that a task holds one automaton at a time
+            found = found.mapInArrow(mark, found.schema).checkpoint()
+    return found.mapInArrow(lambda batches: _cut(mark(batches)), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {FOUND}")
 
 
 def _marker(items: tuple[tuple[str, str], ...], window: int):
     def mark(batches):
-        machine, known, pairs = _prepared(items, window)
+        machine, known, pairs = keep(_prepared, items, window)
         least = min(machine.sizes, default=window)
         for batch in batches:
             hits, owners = batch["hit"].to_pylist(), batch["item_ids"].to_pylist()

@@ -7,8 +7,6 @@ language that needs the fewest phrases per letter wins.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.automaton import SuffixAutomaton
 from ledgerflow.llm.words import SPACED_LOWER, slices, texts_of, words_of
+from ledgerflow.llm.worker import keep
 
 #: Labelled texts read per language, and letters of distinct words kept from them.
 SAMPLE_TEXTS, SAMPLE_LETTERS = 60, 40_000
@@ -57,17 +56,11 @@ def learn(labelled: DataFrame, texts: int = SAMPLE_TEXTS) -> dict[str, str]:
     return out
 
 
-@lru_cache(maxsize=1)
-def parser_of(samples: tuple[tuple[str, str], ...]) -> Parser:
-    """One parser per worker process."""
-    return Parser(dict(samples))
-
-
 class Parser:
     """Phrase counts of words in every language, remembered by word code."""
 
-    def __init__(self, samples: dict[str, str]):
-        self.machines = [SuffixAutomaton(f" {word} " for word in text.split()) for text in samples.values()]
+    def __init__(self, samples: tuple[str, ...]):
+        self.machines = [SuffixAutomaton(f" {word} " for word in text.split()) for text in samples]
         self.known: dict[int, bytes] = {}
 
     def _count(self, word: bytes) -> bytes:
@@ -106,7 +99,7 @@ def identify(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
     names = np.array([*samples, UNKNOWN], object)
 
     def predict(batches):
-        parser = parser_of(tuple(samples.items()))
+        parser = keep(Parser, tuple(samples.values()))
         for batch in batches:
             totals = parser.totals(batch["text"])
             letters, counts = totals[:, 0], totals[:, 1:]

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.worker import keep
+
 #: Tokens of a training sequence, and about how many pieces are packed by one task.
 CAPACITY, LOT = 2048, 40_000
 #: How byte-level tokenizers split a text before merging bytes.
@@ -30,7 +31,6 @@ def _byte_of() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-@lru_cache(maxsize=1)
 def _encoders(path: str):
     """The tokenizer, the special strings it knows, and, if its merges rank by id, a faster encoder for its vocabulary."""
     import tiktoken
@@ -56,7 +56,7 @@ def encode(texts: list[str | None], path: str) -> list[bytes]:
     ``path`` is a tokenizer file of the tokenizers library, whose ids these are.
     Texts that hold one of its special strings are encoded by the library itself.
     """
-    tokenizer, special, fast = _encoders(path)
+    tokenizer, special, fast = keep(_encoders, path)
     out = []
     for text in texts:
         text = text or ""

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm import census
 from ledgerflow.llm.components import components
 from ledgerflow.llm.words import SPACED_LOWER, grams_of, slices, texts_of, words_of
+from ledgerflow.llm.worker import free
 
 #: Sets compared within one task; larger groups are compared block by block.
 BLOCK = 1000
@@ -26,6 +27,7 @@ BLOCK = 1000
 
 def _sets(table: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of each text, as text rows and codes ordered by row, then code."""
+    free()
     rows, codes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for first, part in slices(texts_of(table["text"])):
         words = words_of(part, SPACED_LOWER)

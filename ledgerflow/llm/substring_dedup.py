@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm import census
 from ledgerflow.llm.words import SPACED, grams_of, slices, texts_of, words_of
+from ledgerflow.llm.worker import free
 
 NO_ID = np.iinfo(np.int64).max
 RESULT = "doc_id long, text_hash long, n_words long, n_removed long, kept string"
@@ -26,6 +27,7 @@ RESULT = "doc_id long, text_hash long, n_words long, n_removed long, kept string
 
 def _phrases(table: pa.Table, n: int):
     """Words and phrases of a bucket: text rows, word codes, first words of phrases, their codes and document ids."""
+    free()
     rows, codes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for first, part in slices(texts_of(table["text"])):
         words = words_of(part, SPACED)

@@ -10,12 +10,13 @@ overlap is widened.
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.worker import keep
+
 #: Characters of a chunk and of the first overlap tried.
 CHUNK, OVERLAP = 40_000, 200
 SPACE = "▁"
@@ -74,11 +75,6 @@ class ChunkedTokenizer:
         return [self.count(t) if t and len(t) > self.chunk else len(ids) for t, ids in zip(texts, short, strict=True)]
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str) -> ChunkedTokenizer:
-    return ChunkedTokenizer(path)
-
-
 def count_tokens(docs: DataFrame, model: str) -> DataFrame:
     """doc_id, n_bytes (UTF-8) and n_tokens of each whole text; a null text has none of either.
 
@@ -89,7 +85,7 @@ def count_tokens(docs: DataFrame, model: str) -> DataFrame:
         for batch in batches:
             n_tokens: list[int] = []
             for at in range(0, len(batch), 500):
-                n_tokens += _tokenizer(model).counts(batch["text"].slice(at, 500).to_pylist())
+                n_tokens += keep(ChunkedTokenizer, model).counts(batch["text"].slice(at, 500).to_pylist())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_bytes"], pa.array(n_tokens, pa.int64())], names=["doc_id", "n_bytes", "n_tokens"])
 
     sized = docs.select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))

@@ -18,7 +18,9 @@ import pyarrow as pa
 BYTE_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 MASK = 2**64 - 1
 #: Bytes of text looked at in one go; bounds the size of the working arrays.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
+#: Powers of each base that a worker keeps: enough for a slice.
+KEPT_POWERS = 1 << 20
 
 
 def byte_table(separator, lower: bool = True) -> np.ndarray:
@@ -44,7 +46,7 @@ SPACED_LOWER = byte_table(is_space)
 ALPHANUMERIC_LOWER = byte_table(lambda b: b < 128 and not chr(b).isalnum())
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     """base**i and base**-i for i < n, modulo 2**64."""
     out = []
@@ -60,7 +62,7 @@ def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(base, 1 << max(16, int(n).bit_length()))
+    return _powers(base, KEPT_POWERS) if n <= KEPT_POWERS else _powers.__wrapped__(base, n)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
