@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.columns import wall_time
 from ledgerflow.operators.joins import join_small
 from ledgerflow.operators.versions import latest_versions
-from ledgerflow.operators.windows import TimeBuckets, previous_row_split
+from ledgerflow.operators.windows import previous_row_split
 
 PRICE_ORDER = ["effective_at", "received_at", "update_id"]
 
@@ -117,7 +117,7 @@ def price_change_log(updates: DataFrame) -> DataFrame:
     )
     with_prev = previous_row_split(
         distinct.select("product_id", "update_id", "effective_at", "received_at", "price"),
-        "product_id", PRICE_ORDER, ["price"], TimeBuckets("effective_at"),
+        "product_id", PRICE_ORDER, ["price"], F.date_trunc("day", "effective_at"),
     )
     change = F.when(
         F.col("previous_price") != 0,
@@ -307,7 +307,7 @@ def stock_movement(snapshots: DataFrame) -> DataFrame:
         F.struct("product_id", "warehouse").alias("_pw"), "product_id", "warehouse", "snapshot_date", "on_hand"
     )
     with_prev = previous_row_split(
-        corrected, "_pw", ["snapshot_date"], ["snapshot_date", "on_hand"], TimeBuckets("snapshot_date")
+        corrected, "_pw", ["snapshot_date"], ["snapshot_date", "on_hand"], F.date_trunc("day", "snapshot_date")
     )
     return with_prev.select(
         "product_id", "warehouse", "snapshot_date", "on_hand", "previous_snapshot_date", "previous_on_hand",

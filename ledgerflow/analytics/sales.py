@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.columns import normalized_text, wall_time
 from ledgerflow.operators.joins import asof_join, join_small
 from ledgerflow.operators.versions import latest_versions
-from ledgerflow.operators.windows import TimeBuckets, previous_row_split, running_sum_split
+from ledgerflow.operators.windows import previous_row_split, running_sum_split
 
 COMPLETED = "Completed"
 LINE_KEYS = ("order_id", "line_no")
@@ -284,7 +284,7 @@ def customer_order_gaps(current_lines: DataFrame) -> DataFrame:
     """Each customer's orders with the previous order and the days since it."""
     orders = customer_orders(current_lines).drop("order_amount")
     with_prev = previous_row_split(
-        orders, "customer_id", ["order_date", "order_id"], ["order_id", "order_date"], TimeBuckets("order_date"),
+        orders, "customer_id", ["order_date", "order_id"], ["order_id", "order_date"], F.date_trunc("day", "order_date"),
     )
     return with_prev.select(
         "customer_id", "order_id", "order_date", "previous_order_id", "previous_order_date",
@@ -297,7 +297,7 @@ def customer_running_spend(current_lines: DataFrame) -> DataFrame:
     same timestamp share one total."""
     orders = customer_orders(current_lines)
     return running_sum_split(
-        orders, "customer_id", "order_date", "order_amount", TimeBuckets("order_date"), output="running_spend",
+        orders, "customer_id", "order_date", "order_amount", F.date_trunc("day", "order_date"), output="running_spend",
     ).select("customer_id", "order_id", "order_date", "order_amount", "running_spend")
 
 
@@ -333,7 +333,7 @@ def order_price_asof(current_lines: DataFrame, price_updates: DataFrame) -> Data
     joined = asof_join(
         lines, prices, key="product_id", left_time="order_date", right_time="effective_at",
         right_values=["price"], right_order=["received_at", "update_id"],
-        bucket=TimeBuckets("order_date", coarse="month", fine="day", finest="hour"), prefix="_p_",
+        bucket="day", prefix="_p_",
     )
     return joined.select(
         "order_id", "line_no", "product_id", "order_date", "unit_price",

@@ -77,8 +77,7 @@ def asof_join(
     """For each left row, the right row of the same key with the latest time <= the left time.
 
     Ties in ``right_time`` go to the largest ``right_order`` values. ``bucket``
-    is a ``date_trunc`` unit, or a ``TimeBuckets`` whose grain follows each
-    key's left row count. Left rows
+    is a ``date_trunc`` unit, the same for all keys. Left rows
     are kept whole (a left outer as-of join); unmatched rows and rows with a
     NULL key or time get NULLs.
 
@@ -100,21 +99,8 @@ def asof_join(
     left_columns = list(left.columns)
     left_struct = F.struct(*[F.col(c) for c in left_columns])
 
-    # Both sides of a key must share its bucket grain: a fixed unit, or a grain
-    # per key that follows the key's left row count (finer for hot keys).
-    if isinstance(bucket, str):
-        grain_of = None
-    else:
-        grain_of = bucket.grains(left, key)
-        if materialize:
-            grain_of = grain_of.checkpoint(eager=True)
-        left = left.join(F.broadcast(grain_of), key, "left")
-        right = right.join(F.broadcast(grain_of), key, "left")
-
     def trunc(c):
-        if grain_of is None:
-            return F.date_trunc(bucket, c)
-        return bucket.truncate(c)
+        return F.date_trunc(bucket, c)
 
     r = right.where(F.col(key).isNotNull() & F.col(right_time).isNotNull()).select(
         F.col(key).alias("_k"),

@@ -66,50 +66,6 @@ def apply_windows(df: DataFrame, rules: Sequence[Mapping]) -> DataFrame:
     return df
 
 
-class TimeBuckets:
-    """Per-key time buckets whose grain follows the key's row count.
-
-    Most keys are bucketed by ``coarse`` (a month); keys with more than
-    ``fine_rows`` rows by ``fine`` (a day) and keys with more than
-    ``finest_rows`` by ``finest`` (an hour), so no (key, bucket) group grows
-    with a hot key's share of the data. Hot keys are found with one partial
-    aggregate; at most ``max_hot_keys`` of the hottest get finer buckets (a
-    broadcast of bounded size), which only affects speed, never results.
-    """
-
-    def __init__(self, time_col: str, coarse: str = "month", fine: str = "day", finest: str = "hour",
-                 fine_rows: int = 50_000, finest_rows: int = 5_000_000, max_hot_keys: int = 10_000):
-        self.time_col, self.coarse, self.fine, self.finest = time_col, coarse, fine, finest
-        self.fine_rows, self.finest_rows, self.max_hot_keys = fine_rows, finest_rows, max_hot_keys
-
-    def grains(self, df: DataFrame, key: str) -> DataFrame:
-        """``(key, _grain)`` for the hottest keys; at most ``max_hot_keys`` rows."""
-        counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > self.fine_rows)
-        return (
-            counts.orderBy(F.col("_rows").desc()).limit(self.max_hot_keys)
-            .select(key, F.when(F.col("_rows") > self.finest_rows, F.lit(self.finest))
-                    .otherwise(F.lit(self.fine)).alias("_grain"))
-        )
-
-    def truncate(self, t):
-        """The bucket of time ``t`` for a row carrying its key's ``_grain``."""
-        return (
-            F.when(F.col("_grain") == self.finest, F.date_trunc(self.finest, t))
-            .when(F.col("_grain") == self.fine, F.date_trunc(self.fine, t))
-            .otherwise(F.date_trunc(self.coarse, t))
-        )
-
-    def assign(self, df: DataFrame, key: str) -> DataFrame:
-        marked = df.join(F.broadcast(self.grains(df, key)), key, "left")
-        return marked.withColumn("_bucket", self.truncate(F.col(self.time_col))).drop("_grain")
-
-
-def _with_bucket(df: DataFrame, key: str, bucket) -> DataFrame:
-    if isinstance(bucket, TimeBuckets):
-        return bucket.assign(df, key)
-    return df.withColumn("_bucket", bucket)
-
-
 def previous_row_split(
     df: DataFrame,
     key: str,
@@ -122,17 +78,14 @@ def previous_row_split(
     """Add ``prefix + c`` for each ``c`` in ``carry``: its value on the row just
     before, within ``key``, in ``order``. The first row of a key gets NULLs.
 
-    ``bucket_col`` (a Column, or ``TimeBuckets`` for a grain that adapts to
-    hot keys) must not decrease along ``order`` (for example the month of the
+    ``bucket_col`` must not decrease along ``order`` (for example the day of the
     first ordering column); rows are windowed per (key, bucket). ``key``
     must not be NULL; callers drop or route NULL keys first. The windowed rows
     feed both the result and the hand-on table, so with ``materialize`` they
     are computed once and written to the shared checkpoint folder.
     """
     payload = F.struct(*[F.col(c) for c in carry])
-    if materialize and isinstance(bucket_col, TimeBuckets):
-        df = df.checkpoint(eager=True)
-    b = _with_bucket(df, key, bucket_col).withColumn("_payload", payload)
+    b = df.withColumn("_bucket", bucket_col).withColumn("_payload", payload)
     w_in = Window.partitionBy(key, "_bucket").orderBy(*[F.col(c) for c in order])
     # One window pass gives each row its predecessor and marks each bucket's last row.
     within = b.withColumn("_prev", F.lag("_payload").over(w_in)).withColumn(
@@ -168,15 +121,12 @@ def running_sum_split(
     rows tied on ``order`` share one total. NULL values are skipped; the total is
     NULL only while every value so far is NULL.
 
-    ``bucket_col`` (a Column, or ``TimeBuckets`` over ``order``) must be a
-    function of ``order`` that does not decrease with it, so tied rows always
+    ``bucket_col`` must be a function of ``order`` that does not decrease with it, so tied rows always
     share a bucket. ``key`` must not be NULL. Bucket totals
     come from the same window pass; with ``materialize`` the windowed rows are
     computed once and written to the shared checkpoint folder.
     """
-    if materialize and isinstance(bucket_col, TimeBuckets):
-        df = df.checkpoint(eager=True)
-    b = _with_bucket(df, key, bucket_col)
+    b = df.withColumn("_bucket", bucket_col)
     w_in = (
         Window.partitionBy(key, "_bucket").orderBy(order)
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)

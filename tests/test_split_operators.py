@@ -109,26 +109,20 @@ def test_merge_rewrites_only_touched_buckets(spark, scratch):
     assert len(got) == 500 and got[7] == "v1-7" and got[8] == "v0-8"
 
 
-def test_adaptive_buckets_match_plain_windows_with_a_hot_key(spark):
-    from ledgerflow.operators.windows import TimeBuckets
-
+def test_day_and_hour_buckets_match_plain_windows_with_a_hot_key(spark):
     df = _orders(spark, n=800, seed=5)
-    # Tiny thresholds so key 1 (about 60% of rows) gets day and hour buckets here.
-    buckets = TimeBuckets("ts", fine_rows=50, finest_rows=400)
-    got = previous_row_split(df, "k", ["ts", "id"], ["id"], buckets)
     w = Window.partitionBy("k").orderBy("ts", "id")
-    want = df.select("*", F.lag("id").over(w).alias("previous_id"))
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
-    run = running_sum_split(df, "k", "ts", "amount", TimeBuckets("ts", fine_rows=20, finest_rows=100), "run")
+    want = sorted(map(tuple, df.select("*", F.lag("id").over(w).alias("previous_id")).collect()))
     wr = Window.partitionBy("k").orderBy("ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     ref = {r.id: r.run for r in df.select("id", F.sum("amount").over(wr).alias("run")).collect()}
-    for r in run.collect():
-        assert (r.run is None and ref[r.id] is None) or abs(r.run - ref[r.id]) < 1e-6
-
+    for unit in ("day", "hour"):
+        got = previous_row_split(df, "k", ["ts", "id"], ["id"], F.date_trunc(unit, "ts"))
+        assert sorted(map(tuple, got.collect())) == want
+        for r in running_sum_split(df, "k", "ts", "amount", F.date_trunc(unit, "ts"), "run").collect():
+            assert (r.run is None and ref[r.id] is None) or abs(r.run - ref[r.id]) < 1e-6
 
-def test_asof_join_with_adaptive_buckets_equals_day_buckets(spark):
-    from ledgerflow.operators.windows import TimeBuckets
 
+def test_asof_join_is_the_same_for_every_bucket_unit(spark):
     rnd = random.Random(9)
     prices = [(u, rnd.choice([1, 1, 1, 2]), BASE + dt.timedelta(hours=rnd.randint(0, 2000)),
                BASE + dt.timedelta(hours=rnd.randint(0, 3000)), float(u)) for u in range(200)]
@@ -136,11 +130,9 @@ def test_asof_join_with_adaptive_buckets_equals_day_buckets(spark):
     p = spark.createDataFrame(prices, "update_id long, k long, eff timestamp_ntz, rcv timestamp_ntz, price double")
     left = spark.createDataFrame(lines, "line long, k long, t timestamp_ntz")
     args = dict(key="k", left_time="t", right_time="eff", right_values=["price"], right_order=["rcv", "update_id"])
-    fixed = sorted(map(tuple, asof_join(left, p, bucket="day", **args).collect()), key=repr)
-    # Tiny thresholds so key 1 gets hour buckets and key 2 day buckets here.
-    adaptive = sorted(map(tuple, asof_join(left, p, bucket=TimeBuckets("t", fine_rows=50, finest_rows=200), **args)
-                          .collect()), key=repr)
-    assert fixed == adaptive
+    by_month, by_hour = (sorted(map(tuple, asof_join(left, p, bucket=unit, **args).collect()), key=repr)
+                         for unit in ("month", "hour"))
+    assert by_month == by_hour
 
 
 def test_merge_reads_only_touched_buckets(spark, scratch):
