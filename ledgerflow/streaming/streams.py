@@ -61,27 +61,14 @@ def dedup_events(
     output_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    redelivery_window: str | None = None,
 ) -> DataFrame:
     """Write each event id once, however late or often it is delivered; return the output.
 
-    By default every event id is remembered for good. When redeliveries are
-    known to arrive within ``redelivery_window`` of the first delivery (for
-    example ``"2 days"``), state is kept only that long after the arrival-time
-    watermark, so it stays bounded on an endless stream.
+    Every event id is remembered for good, so an event in a file that lands
+    late is never taken for a repeat.
     """
     events = read_stream(spark, source, EVENT_SCHEMA, max_files_per_trigger=max_files_per_trigger)
-    if redelivery_window:
-        # Watermarks need a zoned timestamp; the arrival time is only used for state expiry.
-        events = (
-            events.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-            .withWatermark("_arrival", redelivery_window)
-            .dropDuplicatesWithinWatermark(["event_id"])
-            .drop("_arrival")
-        )
-    else:
-        events = events.dropDuplicates(["event_id"])
-    writer = events.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    writer = events.dropDuplicates(["event_id"]).writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     _run(writer, output_path)
     return spark.read.schema(EVENT_SCHEMA).parquet(output_path)
 

@@ -273,17 +273,19 @@ def test_multi_output_raises_when_one_output_fails(spark, sf001, scratch):
                          read_table(spark, sf001, "country_regions"), scratch)
 
 
-def test_event_dedup_with_bounded_state(spark, scratch):
+def test_event_dedup_keeps_events_that_land_late(spark, scratch):
     t = dt.datetime(2024, 11, 1, 10)
-    # Made-up behaviour events for the test: one redelivered an hour later.
+    # Made-up behaviour events for the test: one redelivered, one received days before its file lands.
     e1 = (1, t, t, 7, "s1", "page_view", None, "/", "mobile", None)
     e1_again = (1, t, t + dt.timedelta(hours=1), 7, "s1", "page_view", None, "/", "mobile", None)
-    e2 = (2, t, t, 8, "s2", "search", None, "/q", "desktop", None)
+    early = t - dt.timedelta(days=9)
+    e2 = (2, early, early, 8, "s2", "search", None, "/q", "desktop", None)
     landing = f"{scratch}/landing"
-    _land(spark, [e1, e2], streams.EVENT_SCHEMA, f"{landing}/1")
+    _land(spark, [e1], streams.EVENT_SCHEMA, f"{landing}/1")
     _land(spark, [e1_again], streams.EVENT_SCHEMA, f"{landing}/2")
+    _land(spark, [e2], streams.EVENT_SCHEMA, f"{landing}/3")
     out = streams.dedup_events(spark, f"{landing}/*", f"{scratch}/out", f"{scratch}/ckpt",
-                               max_files_per_trigger=1, redelivery_window="2 days")
+                               max_files_per_trigger=1)
     assert sorted(r.event_id for r in out.collect()) == [1, 2]
 
 
