@@ -23,6 +23,8 @@ from ledgerflow.llm.worker import free
 
 #: Sets compared within one task; larger groups are compared block by block.
 BLOCK = 1000
+#: Sets of a larger group that each of its blocks is compared with.
+GUIDES = 8
 
 
 def _sets(table: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,32 +156,109 @@ def _rare_grams(docs: DataFrame, n: int, percent: int) -> DataFrame:
     )
 
 
+def _groups(table: pa.Table, *keys: str):
+    """The rows of each combination of the ``keys``, with these."""
+    table = table.sort_by([(key, "ascending") for key in keys])
+    values = np.stack([table[key].to_numpy() for key in keys])
+    ends = np.r_[np.flatnonzero((values[:, 1:] != values[:, :-1]).any(0)) + 1, len(table)].tolist()
+    for start, end in zip([0, *ends[:-1]], ends, strict=True):
+        yield values[:, start].tolist(), table.slice(start, end - start)
+
+
+def _members(part: pa.Table) -> list[tuple[int, int, np.ndarray]]:
+    grams = [np.frombuffer(g, np.int64) for g in part["grams"].to_pylist()]
+    return list(zip(part["first_id"].to_pylist(), part["n_shingles"].to_pylist(), grams, strict=True))
+
+
+def _guides_met(ids: list[int], links: list[tuple[int, int]], guides: dict[int, int]) -> list[int]:
+    """For each id the guides, as bits, that the links lead to."""
+    near = {i: [] for i in ids}
+    for a, b in links:
+        near[a].append(b)
+        near[b].append(a)
+    met = dict.fromkeys(ids, 0)
+    for guide, bit in guides.items():
+        todo = [guide]
+        while todo:
+            if not met[i := todo.pop()] & bit:
+                met[i] |= bit
+                todo += near[i]
+    return [met[i] for i in ids]
+
+
 def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect all similar pairs of ``sets`` (first_id, n_shingles, grams, prefix)."""
+    """Links ``a``, ``b`` that connect all similar pairs of ``sets`` (first_id, n_shingles, grams, prefix).
+
+    A group of more than ``BLOCK`` sets is first compared within its blocks, each
+    joined by the same few *guides*. Sets linked to one guide are connected, so
+    across blocks only the sets that are not need to meet all others.
+    """
     entries = sets.select("first_id", F.explode("prefix").alias("gram"))
     pivots = entries.groupBy("gram").agg(F.min("first_id").alias("pivot"), F.max("first_id").alias("other")).where("pivot < other")
     members = entries.join(pivots, "gram").select("pivot", "first_id").distinct().checkpoint()
     sizes = members.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    lots = members.count() // BLOCK + 1
-    block = F.pmod(F.xxhash64("first_id"), F.col("blocks")).cast("int")
-    dealt = members.join(sizes, "pivot").select("pivot", "first_id", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    dealt = dealt.select("pivot", "first_id", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    dealt = dealt.join(sets.select("first_id", "n_shingles", "grams"), "first_id").withColumn("lot", F.pmod(F.xxhash64("pivot", "i", "j"), F.lit(lots)))
-
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("pivot", "ascending"), ("i", "ascending"), ("j", "ascending")])
-        keys = np.stack([table[c].to_numpy() for c in ("pivot", "i", "j")])
-        ends = np.r_[np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1, len(table)].tolist()
-        found, start = [], 0
-        for end in ends:
-            part = table.slice(start, end - start)
-            group = list(zip(part["first_id"].to_pylist(), part["n_shingles"].to_pylist(), [np.frombuffer(g, np.int64) for g in part["grams"].to_pylist()], strict=True))
-            across = keys[1, start] != keys[2, start]
-            found += similar(group, percent, part["block"].to_numpy() if across else None)
-            start = end
+    code, contents = F.xxhash64("first_id"), sets.select("first_id", "n_shingles", "grams")
+    dealt = members.join(sizes, "pivot")
+    guide = F.pow(F.lit(2), F.pmod(F.xxhash64("first_id", F.lit(1)), F.lit(GUIDES))).cast("int")
+    guides = dealt.where("blocks > 1").groupBy("pivot", "blocks", guide.alias("guide")).agg(F.min_by("first_id", code).alias("first_id"))
+    guides = guides.select("pivot", "first_id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "guide", F.lit(True).alias("parted"))
+    blocks = dealt.select("pivot", "first_id", F.pmod(code, "blocks").cast("int").alias("block"), F.lit(0).alias("guide"), (F.col("blocks") > 1).alias("parted"))
+
+    def in_lots(rows: DataFrame, n_rows: int, *keys: str):
+        """Groups of whole blocks, with about ``BLOCK`` rows each."""
+        return rows.join(contents, "first_id").withColumn("lot", F.pmod(F.xxhash64(*keys), F.lit(n_rows // BLOCK + 1))).groupBy("lot")
+
+    def compare_within(table: pa.Table) -> pa.Table:
+        """Links within blocks; for each set of a parted group also a row with its pivot and the guides it is linked to."""
+        a, b, pivots, met = [], [], [], []
+        for (pivot, _), part in _groups(table, "pivot", "block"):
+            ids = part["first_id"].to_numpy()
+            guide = part["guide"].to_numpy()
+            bits = dict(zip(ids[guide > 0].tolist(), guide[guide > 0].tolist(), strict=True))
+            own, guests = part.filter(guide == 0), part.filter((guide > 0) & ~np.isin(ids, ids[guide == 0]))
+            ids = own["first_id"].to_pylist()
+            links = similar(_members(own) + _members(guests), percent)
+            a += [x for x, _ in links]
+            b += [y for _, y in links]
+            pivots += [None] * len(links)
+            met += [None] * len(links)
+            if part["parted"][0].as_py():
+                a += ids
+                b += [None] * len(ids)
+                pivots += [pivot] * len(ids)
+                met += _guides_met(ids + guests["first_id"].to_pylist(), links, bits)[: len(ids)]
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "pivot": pa.array(pivots, pa.int64()), "met": pa.array(met, pa.int32())})
+
+    within = in_lots(blocks.union(guides), members.count(), "pivot", "block").applyInArrow(compare_within, "a long, b long, pivot long, met int").checkpoint()
+    links, parted = within.where("pivot is null").select("a", "b"), within.where("pivot is not null").select("pivot", F.col("a").alias("first_id"), "met")
+
+    # The hub of a group: the guides connected with the one that most sets are linked to.
+    kinds = parted.groupBy("pivot", "met").agg(F.count("*").alias("n"))
+    widen = lambda hub, met: F.when(hub.bitwiseAND(met) != 0, hub.bitwiseOR(met)).otherwise(hub)
+    hubs = kinds.groupBy("pivot").agg(F.max_by("met", F.when(F.col("met") > 0, F.col("n")).otherwise(0)).alias("most"), F.collect_list("met").alias("all"))
+    hub = F.aggregate(F.sequence(F.lit(1), F.lit(GUIDES)), F.col("most"), lambda hub, _: F.aggregate("all", hub, widen))
+    hubs = hubs.select("pivot", hub.alias("hub"))
+    linked = F.col("met").bitwiseAND(F.col("hub")) != 0
+    n_apart, n_linked = F.sum(F.when(linked, 0).otherwise(F.col("n"))), F.sum(F.when(linked, F.col("n")).otherwise(0))
+    counts = kinds.join(hubs, "pivot").groupBy("pivot", "hub").agg(n_apart.alias("n_apart"), n_linked.alias("n_linked")).where("n_apart > 0")
+    counts = counts.withColumns({"apart": F.ceil(F.col("n_apart") / BLOCK).cast("int"), "joined": F.ceil(F.col("n_linked") / BLOCK).cast("int")}).checkpoint()
+    copies = counts.agg(F.sum(F.expr("n_apart * (apart + joined) + n_linked * apart"))).first()[0]
+    if not copies:
+        return links
+
+    # Blocks of sets apart from the hub come first; they meet each other and the blocks of linked sets.
+    block = F.when(linked, F.col("apart") + F.pmod(code, F.greatest("joined", F.lit(1)))).otherwise(F.pmod(code, "apart")).cast("int")
+    others = F.sequence(F.lit(0), F.when(linked, F.col("apart")).otherwise(F.col("apart") + F.col("joined")) - 1)
+    pairs = parted.join(counts, "pivot").select("pivot", "first_id", block.alias("block"), F.explode(others).alias("other"))
+    pairs = pairs.select("pivot", "first_id", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+
+    def compare_across(table: pa.Table) -> pa.Table:
+        found = []
+        for (_, i, j), part in _groups(table, "pivot", "i", "j"):
+            found += similar(_members(part), percent, part["block"].to_numpy() if i != j else None)
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    return dealt.groupBy("lot").applyInArrow(compare, "a long, b long")
+    return links.union(in_lots(pairs, copies, "pivot", "i", "j").applyInArrow(compare_across, "a long, b long"))
 
 
 def similar_sets(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:

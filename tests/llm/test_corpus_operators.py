@@ -83,6 +83,21 @@ def test_similar_documents_share_a_component(spark, docs, monkeypatch, block):
         assert reached == members and c == min(members)
 
 
+@pytest.mark.parametrize("kinds", [1, 3])
+def test_a_large_group_of_near_copies_is_spread_over_tasks(spark, monkeypatch, kinds):
+    """Made-up texts share a passage; those of a kind are near copies. No task gets more than a few blocks of them."""
+    monkeypatch.setattr(set_join, "BLOCK", 20)
+    grouped, frame = [], type(spark.range(0))
+    monkeypatch.setattr(frame, "groupBy", lambda self, *by, f=frame.groupBy: (grouped.append(self) if by == ("lot",) else None, f(self, *by))[1])
+    common = " ".join(f"c{i}" for i in range(30))
+    rows = [(i, f"{common} " + " ".join(f"k{i % kinds}w{j}" for j in range(70)) + f" own{i}", "") for i in range(400)]
+    found = {r.doc_id: r.component_id for r in set_join.similar_sets(spark.createDataFrame(rows, KIND)).collect()}
+    assert found == {i: i % kinds for i in range(400)}
+    lots = [r["count"] for dealt in list(grouped) for r in dealt.groupBy("lot").count().collect()]
+    assert max(lots) <= 200
+    assert kinds > 1 or sum(lots) <= 2 * len(rows)  # near copies of one text don't meet pair by pair
+
+
 def test_benchmark_windows_are_found(spark):
     pick = random.Random(5)
     docs = [(i, " ".join(pick.choices("abc", k=pick.randint(0, 40))), "") for i in range(80)] + [(99, None, "")]
