@@ -1,9 +1,9 @@
 """Extract the main text of web pages by the tag paths of their text.
 
 Each run of text belongs to a path of open tags from the root. Text length and
-punctuation are summed per path, smoothed over sibling paths through their
-parents, and fused into one score; the paths that reach a share of the best
-score hold the content.
+punctuation give it a score, which counts less inside elements that look like
+page furniture and is smoothed upwards over the paths around it. All text below
+the path with the best score is content, but for furniture within it.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 #: Elements whose text is never part of an article.
-ASIDE = set(
-    "script style noscript template head title nav header footer aside menu form button select option textarea input label dialog iframe object svg canvas".split()
-)
-#: Words in a class, id or role that mark such parts.
+UNSEEN = set("script style noscript template head title button select option textarea input label dialog iframe object svg canvas".split())
+#: Elements that mostly hold page furniture.
+ASIDE = set("nav header footer aside menu form".split())
+#: Words in a class, id or role that speak for furniture.
 ASIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|header|footer|sidebar|aside|widget|comments?|replies|reply|respond|discuss\w*|disqus|cookies?|consent|notice|alert|popup|modal|subscribe|newsletter|signup|login|share|social|related|recommend\w*|complementary|contentinfo|search)(?:$|[\s_-])",
     re.IGNORECASE,
@@ -30,16 +30,18 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
 #: An opening tag that closes an open element of the same group.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 PUNCTUATION = re.compile(r"[.,;:!?…。、，]")
-#: Share of the best path's score that content has at least.
-THRESHOLD = 0.1
+#: Elements that are parts of an article, and so never hold all of it.
+PARTS = set("p h1 h2 h3 h4 h5 h6 section ul ol li dl dt dd blockquote pre figure figcaption table caption thead tbody tfoot tr td th address details summary".split())
+#: Weight of text for each reason to take what is around it for furniture, of its score one path further up, and of elements that name the article.
+DOUBT, FADE, NAMED = 0.05, 0.8, 5.0
 
 
 class PathText(HTMLParser):
-    """Collects blocks of text with their tag paths; leaves out the parts named above."""
+    """Collects blocks of text with their tag paths; a tag that looks like furniture is followed by ``:`` and the reason."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []
+        self.open: list[tuple[str, str]] = []
         self.skipped = 0
         self.blocks: list[tuple[tuple[str, ...], str]] = []
         self.parts: list[str] = []
@@ -47,16 +49,16 @@ class PathText(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((tuple(tag for tag, _ in self.open if tag not in INLINE), text))
+            self.blocks.append((tuple(step for tag, step in self.open if tag not in INLINE or ":" in step), text))
         self.parts = []
 
     def _pop(self, size: int) -> None:
         while len(self.open) > size:
-            tag, aside = self.open[-1]
-            if tag not in INLINE:
+            tag, step = self.open[-1]
+            if tag not in INLINE or ":" in step:
                 self._end_block()
             self.open.pop()
-            self.skipped -= aside
+            self.skipped -= tag in UNSEEN
 
     def handle_starttag(self, tag: str, attrs) -> None:
         if tag in VOID:
@@ -72,9 +74,12 @@ class PathText(HTMLParser):
                 if name not in INLINE:
                     break
         marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        aside = tag in ASIDE or bool(marks and tag not in ("html", "body", "article", "main") and ASIDE_WORDS.search(marks))
-        self.open.append((tag, aside))
-        self.skipped += aside
+        found = marks and tag not in ("html", "body", "article", "main") and next(filter(ASIDE_WORDS.search, marks.split()), None)
+        step = f"{tag}:{found}" if found else f"{tag}:{tag}" if tag in ASIDE else tag
+        if tag in INLINE and found:
+            self._end_block()
+        self.open.append((tag, step))
+        self.skipped += tag in UNSEEN
 
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self.open) - 1, -1, -1):
@@ -100,14 +105,25 @@ def main_text(html: str | None) -> str:
     score: dict[tuple[str, ...], float] = defaultdict(float)
     for path, text in page.blocks:
         score[path] += len(text) * (1 + len(PUNCTUATION.findall(text)))
-    around: dict[tuple[str, ...], float] = defaultdict(float)
+    below: dict[tuple[str, ...], float] = defaultdict(float)
+    fused: dict[tuple[str, ...], float] = defaultdict(float)
     for path, value in score.items():
-        around[path[:-1]] += value
-    fused = {path: max(value, around[path[:-1]], around.get(path, 0.0)) for path, value in score.items()}
-    # A page that marks its article names the content's root itself.
-    marked = {path for path in score if "article" in path or "main" in path}
-    least = THRESHOLD * max(fused.values(), default=0.0)
-    return "\n".join(text for path, text in page.blocks if (path in marked if marked else fused[path] >= least))
+        value *= DOUBT ** len({step.partition(":")[2] for step in path if ":" in step})
+        for size in range(len(path) + 1):
+            below[path[:size]] += value
+        whole = next((at for at, step in enumerate(path) if step.partition(":")[0] in PARTS), len(path))
+        for size in range(whole, -1, -1):
+            fused[path[:size]] += value * (NAMED if size and path[size - 1] in ("article", "main") else 1.0)
+            value *= FADE
+    root = max(fused, key=fused.get, default=())
+
+    def is_content(path: tuple[str, ...]) -> bool:
+        """Below the root, and in no furniture but such that holds most of the root's text."""
+        inner = range(len(root) + 1, len(path) + 1)
+        return path[: len(root)] == root and all(":" not in path[size - 1] or 2 * below[path[:size]] > below[root] for size in inner)
+
+    content = {path for path in score if is_content(path)}
+    return "\n".join(text for path, text in page.blocks if path in content)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

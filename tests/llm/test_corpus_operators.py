@@ -219,6 +219,13 @@ def test_main_text_of_pages():
     assert html_text.main_text("<div><p>Plain text, no frame.</p></div>") == "Plain text, no frame."
 
 
+def test_path_scores_choose_the_content_also_beside_marked_articles():
+    """Teasers in ``article`` elements don't displace a longer text without such a mark."""
+    text = "<p>A long story, told in full, with all it needs.</p>" * 30
+    assert html_text.main_text(f"<body><div>{text}</div><section><article>Buy this.</article></section></body>").count("story") == 30
+    assert "Buy" not in html_text.main_text(f"<body><div>{text}</div><section><article>Buy this.</article></section></body>")
+
+
 def test_url_rules(spark):
     urls = ["http://Example.com/en/1?x=1", "https://www.example.com/en/", "ftp://a.net/es/#top", "x.net/es/", None, "http://b.com", "://net/fr/"]
     rows = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
