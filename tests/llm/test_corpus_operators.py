@@ -226,6 +226,13 @@ def test_path_scores_choose_the_content_also_beside_marked_articles():
     assert "Buy" not in html_text.main_text(f"<body><div>{text}</div><section><article>Buy this.</article></section></body>")
 
 
+@pytest.mark.parametrize("wrapper", ['div class="layout has-sidebar"', 'div class="content with-comments"', 'div class="elementor-widget"', "form"])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_names_of_wrappers_do_not_hide_the_article(wrapper, inner):
+    page = f"""<body><nav>Menu</nav><{wrapper}><{inner}><h1>Title</h1>{"<p>One, two.</p>" * 9}</{inner}><div class="comments">Me too.</div></{wrapper.split()[0]}></body>"""
+    assert html_text.main_text(page) == "\n".join(["Title", *["One, two."] * 9])
+
+
 def test_url_rules(spark):
     urls = ["http://Example.com/en/1?x=1", "https://www.example.com/en/", "ftp://a.net/es/#top", "x.net/es/", None, "http://b.com", "://net/fr/"]
     rows = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
