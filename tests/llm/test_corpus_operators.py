@@ -233,6 +233,12 @@ def test_names_of_wrappers_do_not_hide_the_article(wrapper, inner):
     assert html_text.main_text(page) == "\n".join(["Title", *["One, two."] * 9])
 
 
+def test_short_parts_of_a_long_article_stay():
+    parts = "<ul><li>first</li><li>second</li></ul><blockquote><p>Said so.</p></blockquote><table><tr><td>cell</td></tr></table>"
+    page = f"""<body><div class="menu">Menu</div><div><h1>Title</h1>{"<p>Some long words, and more of them.</p>" * 200}{parts}</div></body>"""
+    assert html_text.main_text(page).split("\n")[::201] == ["Title", "first"] and html_text.main_text(page).endswith("first\nsecond\nSaid so.\ncell")
+
+
 def test_url_rules(spark):
     urls = ["http://Example.com/en/1?x=1", "https://www.example.com/en/", "ftp://a.net/es/#top", "x.net/es/", None, "http://b.com", "://net/fr/"]
     rows = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
