@@ -5,6 +5,9 @@ All rules are SQL functions, so they run inside Spark's own engine.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,12 @@ SPACES = " \t\n\x0b\f\r"
 BOILERPLATE = (
     "all rights reserved|cookie policy|privacy policy|terms of (?:use|service)|click here|sign up|log in|subscribe to|enable javascript|read more|back to top|skip to content|share this"
 )
+#: What ends a sentence or clause, closing quotes and brackets included.
+ENDED = "[.!?:;,…。！？：；，、।؟][\\p{Pe}\\p{Pf}\"'*_]*\\s*$"
+#: Signs between the items of a menu or path.
+SEPARATOR = "\\s[/>|·•»›→]\\s"
+#: An open-ended line of up to so many words is a menu item if it stands in a run of so many such lines.
+ITEM_WORDS, ITEM_RUN = 4, 3
 #: A text is rejected when its dropped lines hold more than this share of its characters.
 MOST_LOST = 0.4
 
@@ -23,12 +32,28 @@ def _without(text: Column, chars: str) -> Column:
 
 
 def is_prose(line: Column) -> Column:
-    """Whether a line passes the punctuation, navigation, shouting and boilerplate rules."""
+    """Whether a line by itself passes the punctuation, navigation, shouting and boilerplate rules."""
     size = F.char_length(_without(line, SPACES))
     symbols = F.char_length(line) - F.char_length(_without(line, SYMBOLS))
-    furniture = (F.size(F.split(line, " ")) <= 25) & F.lower(line).rlike(BOILERPLATE)
+    n_words = F.size(F.split(line, " "))
+    furniture = (n_words <= 25) & F.lower(line).rlike(BOILERPLATE)
     shouted = (line == F.upper(line)) & (line != F.lower(line)) & (size > 20)
-    return (20 * symbols <= size) & ~shouted & ~furniture & line.rlike("\\p{L}")
+    separators = F.regexp_count(line, F.lit(SEPARATOR))
+    path = (separators > 0) & (n_words <= (ITEM_WORDS + 1) * (separators + 1)) & ~line.rlike(ENDED)
+    punctuated = 2 * F.regexp_count(line, F.lit("[\\p{P}\\p{S}]")) > size
+    return (20 * symbols <= size) & ~shouted & ~furniture & line.rlike("\\p{L}") & ~punctuated & ~path
+
+
+def is_item(line: Column) -> Column:
+    """Whether a line is short and open-ended, as headings and the items of a menu are."""
+    return (F.size(F.split(F.trim(line), " +")) <= ITEM_WORDS) & ~line.rlike(ENDED)
+
+
+def _in_run(items: str, at: Column) -> Column:
+    """Whether the true value at a place stands in a run of ``ITEM_RUN`` or more."""
+    near = lambda step: F.coalesce(F.get(items, at + step), F.lit(False))
+    runs = [reduce(and_, [near(first + k) for k in range(ITEM_RUN)]) for first in range(1 - ITEM_RUN, 1)]
+    return reduce(or_, runs)
 
 
 def judge(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -39,7 +64,7 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
     that equal an earlier line; n_repeat_words the words inside three-word runs
     that occur more than once. ``base_failed`` is true below 50 words or when over
     half of the words repeat. ``kept_share`` is the share of characters in lines
-    that read as prose. A null text counts as empty and fails.
+    that read as prose and are no items of a menu. A null text counts as empty and fails.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     lines = F.split(whole, "\n")
@@ -52,10 +77,11 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
         filled.alias("lines"),
     )
     runs = F.transform("words", lambda word, i: F.xxhash64(word, F.get("words", i + 1), F.get("words", i + 2)))
+    docs = docs.withColumn("items", F.transform("lines", is_item))
     docs = docs.select(
         "*",
         F.slice(runs, 1, F.greatest(F.size("words") - 2, F.lit(0))).alias("runs"),
-        F.char_length(F.array_join(F.filter("lines", is_prose), "")).alias("prose"),
+        F.char_length(F.array_join(F.filter("lines", lambda line, at: ~_in_run("items", at) & is_prose(line)), "")).alias("prose"),
     )
     repeats = F.size(F.array_distinct("runs")) < F.size("runs")
     docs = docs.withColumn("ranked", F.when(repeats, F.sort_array(F.transform("runs", lambda run, i: F.struct(run.alias("run"), i.alias("at"))))))

@@ -219,6 +219,22 @@ def test_main_text_of_pages():
     assert html_text.main_text("<div><p>Plain text, no frame.</p></div>") == "Plain text, no frame."
 
 
+def test_menus_and_punctuation_are_not_prose(spark):
+    """Made-up menus without ``|``, one or two words a line or as paths, and lines of mere punctuation."""
+    names = [f"{a}{b}" for a in ("Ho", "Sho", "Ne", "Ca", "Pro", "Ta", "Li", "Mo") for b in ("me", "ps", "ws", "rds", "ducts", "bles", "sts", "re")]
+    pick = random.Random(4)
+    sentences = [" ".join(pick.choices(names, k=9)) + "." for _ in range(40)]
+    prose = "\n".join(["A heading", *sentences[:20], "Another heading", *sentences[20:]])
+    rows = [
+        (1, "\n".join(names), ""), (2, "\n".join(f"{a} {b}" for a, b in zip(names, names[::-1], strict=True)), ""),
+        *[(3 + k, "\n".join(f" {sign} ".join(names[i : i + 3]) for i in range(0, 62, 2)), "") for k, sign in enumerate("/>·")],
+        (6, "\n".join(f"!!!!! ..... {name[0]} ?????" for name in names), ""), (7, prose, ""),
+    ]
+    found = {r.doc_id: r for r in quality_rules.judge(spark.createDataFrame(rows, KIND)).collect()}
+    assert [found[i].kept_share for i in range(1, 8)] == [0, 0, 0, 0, 0, 0, 1]
+    assert found[7].kept and not found[1].base_failed and not found[1].kept
+
+
 def test_path_scores_choose_the_content_also_beside_marked_articles():
     """Teasers in ``article`` elements don't displace a longer text without such a mark."""
     text = "<p>A long story, told in full, with all it needs.</p>" * 30
