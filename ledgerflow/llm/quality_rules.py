@@ -64,7 +64,8 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
     that equal an earlier line; n_repeat_words the words inside three-word runs
     that occur more than once. ``base_failed`` is true below 50 words or when over
     half of the words repeat. ``kept_share`` is the share of characters in lines
-    that read as prose and are no items of a menu. A null text counts as empty and fails.
+    that read as prose and are no items of a menu; ``cleaned`` has just these lines. A null text counts
+    as empty and fails.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     lines = F.split(whole, "\n")
@@ -81,7 +82,7 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
     docs = docs.select(
         "*",
         F.slice(runs, 1, F.greatest(F.size("words") - 2, F.lit(0))).alias("runs"),
-        F.char_length(F.array_join(F.filter("lines", lambda line, at: ~_in_run("items", at) & is_prose(line)), "")).alias("prose"),
+        F.filter("lines", lambda line, at: ~_in_run("items", at) & is_prose(line)).alias("prose"),
     )
     repeats = F.size(F.array_distinct("runs")) < F.size("runs")
     docs = docs.withColumn("ranked", F.when(repeats, F.sort_array(F.transform("runs", lambda run, i: F.struct(run.alias("run"), i.alias("at"))))))
@@ -98,7 +99,8 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         n_repeat.alias("n_repeat_words"),
-        F.coalesce(F.col("prose") / F.nullif(F.char_length(F.array_join("lines", "")), F.lit(0)), F.lit(0.0)).alias("kept_share"),
+        F.coalesce(F.char_length(F.array_join("prose", "")) / F.nullif(F.char_length(F.array_join("lines", "")), F.lit(0)), F.lit(0.0)).alias("kept_share"),
+        F.array_join("prose", "\n").alias("cleaned"),
     )
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return docs.select(
@@ -111,9 +113,10 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
         failed.alias("base_failed"),
         (~failed & (F.col("kept_share") >= 1 - MOST_LOST)).alias("kept"),
         "kept_share",
+        "cleaned",
     )
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of the line rules for every document."""
-    return judge(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return judge(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("cleaned")

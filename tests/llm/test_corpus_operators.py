@@ -235,6 +235,11 @@ def test_menus_and_punctuation_are_not_prose(spark):
     assert found[7].kept and not found[1].base_failed and not found[1].kept
 
 
+def test_cleaned_texts_hold_just_the_prose(spark):
+    rows = [(1, "One line of prose.\n\nHome / Shop / Shoes\nAnother line, also prose.", ""), (2, None, "")]
+    assert [r.cleaned for r in quality_rules.judge(spark.createDataFrame(rows, KIND)).orderBy("doc_id").collect()] == ["One line of prose.\nAnother line, also prose.", ""]
+
+
 def test_path_scores_choose_the_content_also_beside_marked_articles():
     """Teasers in ``article`` elements don't displace a longer text without such a mark."""
     text = "<p>A long story, told in full, with all it needs.</p>" * 30
