@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 #: Host with a path prefix, and the verdict for it and its subdomains. The longest rule that fits wins.
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
-#: URLs the trees learn from at most, chosen by a hash of the URL.
+#: Different URLs the trees learn from at most, half of them for each verdict, chosen by a hash of the URL.
 SAMPLE = 20_000
 
 
@@ -78,7 +78,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, sample: int = SA
         *[make(url, F.col("host"), F.col("path")).cast("double").alias(name) for name, make in FEATURES.items()],
     )
     labelled = described.where("decided is not null").withColumn("label", (F.col("decided") == "block").cast("double"))
-    labelled = labelled.orderBy("order").limit(sample).checkpoint()
+    labelled = labelled.select("order", "suffix", "label", *FEATURES).dropDuplicates(["order"])
+    allowed, blocked = (labelled.where(F.col("label") == label).orderBy("order").limit(sample // 2) for label in (0.0, 1.0))
+    labelled = allowed.union(blocked).checkpoint()
     labels = [row.label for row in labelled.select("label").distinct().collect()]
     if len(labels) < 2:
         other = F.lit("block" if labels == [1.0] else "allow")

@@ -271,6 +271,14 @@ def test_url_rules(spark):
     assert [x[3] for x in found[:3]] == ["block", "allow", "block"] and {x[3] for x in found} <= {"allow", "block"}
 
 
+def test_a_frequent_url_does_not_fill_the_sample(spark):
+    urls = [f"http://a{i}.{end}" for i in range(30) for end in ("com/", "net/es/")] + ["http://b.org/"]
+    rows = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    first = rows.where("url not like '%org/'").orderBy(F.xxhash64("url")).limit(1)
+    judged = url_filter.judge_urls(rows.union(first.crossJoin(spark.range(100)).drop("id")), sample=40)
+    assert "risk" in judged.columns and judged.count() == len(urls) + 100  # trees were fitted
+
+
 def test_empty_tables(spark):
     empty, pages = spark.createDataFrame([], KIND), spark.createDataFrame([], "page_id long, url string, html string")
     items = spark.createDataFrame([], "item_id long, text string")
