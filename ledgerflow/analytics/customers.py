@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from ledgerflow.functions.columns import (
     spend_segment,
 )
 from ledgerflow.operators.cleaning import clean
+from ledgerflow.operators.components import connected_groups, links_by_shared_value
 
 # Declared customer master schema, in file order.
 CUSTOMER_SCHEMA = (
@@ -156,8 +158,8 @@ def customer_360(
         "country",
         customer_age("birth_date", as_of).alias("customer_age"),
         spend_segment("total_spent").alias("spend_segment"),
-        F.coalesce(F.col("_ltv"), F.when(F.col("_orders").isNull(), F.lit(0.0))).alias("lifetime_value"),
-        F.col("_orders").cast("long").alias("total_orders"),
+        F.col("_ltv").alias("lifetime_value"),
+        F.coalesce(F.col("_orders"), F.lit(0)).cast("long").alias("total_orders"),
         F.col("_rfm").alias("rfm_segment"),
         F.coalesce(F.col("_events"), F.lit(0)).cast("long").alias("events_30d"),
     )
@@ -182,3 +184,24 @@ def customer_value_cohorts(customers: DataFrame, lines: DataFrame) -> DataFrame:
         F.sum("_ltv").alias("lifetime_value"),
         F.try_divide(F.sum("_ltv"), F.count("_lines").cast("double")).alias("value_per_buyer"),
     )
+
+
+def identity_groups(customers: DataFrame) -> DataFrame:
+    """Accounts that share a valid email address or a phone number, directly or through others.
+
+    One row per customer id with the smallest id of its group and the group's
+    size. Addresses are compared without surrounding spaces and letter case,
+    phone numbers in standard form. Rows without an id are ignored.
+    """
+    address = F.translate(F.trim("email"), string.ascii_uppercase, string.ascii_lowercase)
+    known = customers.where(F.col("customer_id").isNotNull())
+    contacts = known.select(
+        "customer_id",
+        F.explode(F.array(F.when(email_valid(address), F.concat(F.lit("email "), address)), F.concat(F.lit("phone "), phone_standard("phone")))).alias("contact"),
+    )
+    groups = connected_groups(links_by_shared_value(contacts, "customer_id", "contact"))
+    ids = known.select("customer_id").distinct()
+    grouped = ids.join(groups.withColumnRenamed("id", "customer_id"), "customer_id", "left")
+    grouped = grouped.withColumn("group_id", F.coalesce("group_id", "customer_id"))
+    sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return grouped.join(sizes, "group_id").select("customer_id", "group_id", "group_size")

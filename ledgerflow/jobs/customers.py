@@ -47,6 +47,11 @@ def customer_value_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cust.customer_value_cohorts(_customers(spark, data_dir), read_table(spark, data_dir, "order_lines"))
 
 
+def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer accounts that belong together because they share an email address or phone number."""
+    return cust.identity_groups(_customers(spark, data_dir))
+
+
 # Check SQL (DuckDB dialect, tables registered as views by name).
 
 EMAIL_MATCH_SQL = (
@@ -94,8 +99,7 @@ SELECT p.customer_id, p.name, p.email, {EMAIL_MATCH_SQL.replace("email", "p.emai
        {PHONE_STANDARD_SQL.replace("phone", "p.phone")} AS phone_standard, p.country,
        date_diff('day', p.birth_date, DATE '2025-01-01') / 365.0 AS customer_age,
        {SPEND_SEGMENT_SQL.replace("total_spent", "p.total_spent")} AS spend_segment,
-       CASE WHEN o.customer_id IS NULL THEN 0.0 ELSE o.lifetime_value END AS lifetime_value,
-       o.frequency AS total_orders,
+       o.lifetime_value, COALESCE(o.frequency, 0) AS total_orders,
        CASE WHEN o.customer_id IS NOT NULL THEN
          CASE WHEN recency <= 30 AND frequency >= 5 AND o.lifetime_value >= 1000 THEN 'Champions'
               WHEN recency <= 60 AND frequency >= 3 AND o.lifetime_value >= 500 THEN 'Loyal Customers'

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.analytics import operations as ops
-from ledgerflow.analytics import sales
+from ledgerflow.analytics import affinity, sales
 from ledgerflow.functions.columns import order_size
 from ledgerflow.operators.aggregates import aggregate_grouped
 from ledgerflow.operators.quality import anomaly_counts, flag_outliers, range_violations
@@ -184,6 +184,11 @@ def combined_daily_revenue(spark: SparkSession, data_dir: str, currency: str = "
     return sales.combined_daily_revenue(_current_lines(spark, data_dir, current_table), partner, currency)
 
 
+def bought_together(spark: SparkSession, data_dir: str, top: int = 5, current_table: str | None = None) -> DataFrame:
+    """For each product the products most often bought in the same order, for shop recommendations."""
+    return affinity.bought_together(_current_lines(spark, data_dir, current_table), top)
+
+
 # Check SQL (DuckDB dialect, tables registered as views by name). Each
 # states the query's result in the most direct way, with no regard to scale,
 # and serves as an independent check of the Spark plan above.
@@ -392,3 +397,15 @@ ORDER_AMOUNT_ANOMALY_REPORT_SQL = f"""
 SELECT product_category, COUNT(*) AS rows, COUNT(*) FILTER (WHERE is_anomaly) AS anomalies
 FROM ({ORDER_AMOUNT_ANOMALIES_SQL}) GROUP BY product_category
 """
+
+BOUGHT_TOGETHER_SQL = f"""
+WITH i AS (SELECT DISTINCT order_id, product_id FROM ({CURRENT_ORDER_LINES_SQL})
+           WHERE order_status = 'Completed' AND product_id IS NOT NULL),
+n AS (SELECT product_id, COUNT(*) AS orders FROM i GROUP BY product_id),
+p AS (SELECT a.product_id, b.product_id AS companion_id, COUNT(*) AS orders_together
+      FROM i a JOIN i b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY ALL),
+r AS (SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY orders_together DESC, companion_id) AS INTEGER) AS companion_rank FROM p)
+SELECT r.product_id, companion_id, companion_rank, orders_together, orders_together / a.orders AS confidence,
+       (orders_together / a.orders) / (b.orders / (SELECT COUNT(DISTINCT order_id) FROM i)) AS lift
+FROM r JOIN n a ON r.product_id = a.product_id JOIN n b ON companion_id = b.product_id WHERE companion_rank <= 5
+"""

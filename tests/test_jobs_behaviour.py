@@ -36,7 +36,7 @@ def test_incremental_load_rerun_replaces_only_its_window(spark, sf001, scratch):
     ).count()
     assert everything.count() == want
     with pytest.raises(ValueError):
-        ej.incremental_load(spark, src, lake, "2024-12-30T06:00:00", "2025-01-01")
+        ej.incremental_load(spark, src, lake, "2025-01-01", "2024-12-31")
 
 
 def test_incremental_filter_reaches_the_scan(spark, sf001, scratch):
