@@ -37,22 +37,22 @@ def _row(check: str, column: str, value: Column, passed: Column | None = None) -
 def quality_report(df: DataFrame, table_name: str, rules: Mapping, threshold: float = ACCURACY_THRESHOLD) -> DataFrame:
     """Counts, duplicates, NULL shares, tolerances, ranges and formats of one table.
 
-    Rows are first grouped by every column with their multiplicity; every check
-    is then a sum over those groups (values are equal within a group), so the
-    whole report costs one scan and one shuffle.
+    Equal rows are first merged with their number; every check is then a sum over
+    those groups, so the whole report costs one scan and one shuffle of row
+    fingerprints and check outcomes.
     """
-    g = grouped_profile(df)
     cols = df.columns
-    n = F.col("_n")
-    aggs = [F.sum(n).alias("_rows"), F.count(F.lit(1)).alias("_distinct")]
-    aggs += [F.sum(F.when(F.col(c).isNull(), n).otherwise(0)).alias(f"_null{i}") for i, c in enumerate(cols)]
     ranges = list(rules.get("range", {}).items())
-    aggs += [F.sum(F.when(F.col(c).between(lo, hi), n).otherwise(0)).alias(f"_in{i}")
-             for i, (c, (lo, hi)) in enumerate(ranges)]
     formats = list(rules.get("format", {}).items())
-    aggs += [F.sum(F.when(F.col(c).isNotNull(), n).otherwise(0)).alias(f"_fmtn{i}") for i, (c, _) in enumerate(formats)]
-    aggs += [F.sum(F.when(F.col(c).rlike(p), n).otherwise(0)).alias(f"_fmtm{i}") for i, (c, p) in enumerate(formats)]
-    wide = g.agg(*aggs)
+    checks = {f"_null{i}": F.col(c).isNull() for i, c in enumerate(cols)}
+    checks |= {f"_in{i}": F.col(c).between(lo, hi) for i, (c, (lo, hi)) in enumerate(ranges)}
+    checks |= {f"_fmtn{i}": F.col(c).isNotNull() for i, (c, _) in enumerate(formats)}
+    checks |= {f"_fmtm{i}": F.col(c).rlike(p) for i, (c, p) in enumerate(formats)}
+    n = F.col("_n")
+    wide = grouped_profile(df, checks).agg(
+        F.sum(n).alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
+        *[F.sum(F.when(F.col(name), n).otherwise(0)).alias(name) for name in checks],
+    )
 
     rows_ = F.coalesce(F.col("_rows"), F.lit(0))
     total = rows_.cast("double")
@@ -116,10 +116,12 @@ class MissingDatasetError(RuntimeError):
 
 
 def _read_dataset(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
+    """The dataset, or None where there is nothing to read or no row in it."""
     try:
-        return spark.read.format(fmt).load(path)
+        df = spark.read.format(fmt).load(path)
     except AnalysisException:
         return None
+    return None if df.isEmpty() else df
 
 
 def validate_datasets(spark: SparkSession, datasets: Sequence[tuple[str, str, str]]) -> tuple[DataFrame, list[str]]:

@@ -50,12 +50,69 @@ def category_revenue_spec(data_dir: str, output_path: str) -> dict:
 
 
 def config_etl_run(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Run the sample spec and return what it wrote."""
+    """Run the sample spec and return its status, profile, checks and records per stage as rows."""
     output_path = output_path or work_dir(spark, "category_revenue")
-    result = run_spec(spark, category_revenue_spec(data_dir, output_path))
+    return run_spec(spark, category_revenue_spec(data_dir, output_path)).table(spark)
+
+
+ENRICHED_ORDER_COLUMNS = [
+    "order_id", "line_no", "updated_at", "customer_id", "order_date", "product_id", "quantity", "unit_price",
+    "total_amount", "order_status", "payment_method", "order_year", "gross_amount", "order_total", "customer_sequence",
+]
+
+
+def order_enrichment_spec(data_dir: str, output_path: str) -> dict:
+    """Order lines with derived amounts, the order's total, the customer's sequence and the catalog category."""
+    base = data_dir.rstrip("/")
+    return {
+        "sources": {
+            "orders": {"type": "parquet", "path": f"{base}/order_lines.parquet"},
+            "products": {"type": "parquet", "path": f"{base}/product_catalog.parquet"},
+        },
+        "input": "orders",
+        "steps": [
+            {"op": "clean", "rules": {
+                "remove_duplicates": True,
+                "fill_values": {"payment_method": "Unknown"},
+                "drop_null_columns": ["customer_id", "total_amount"],
+            }},
+            {"op": "enrich", "rules": {
+                "calculated_columns": {"order_year": "year(order_date)", "gross_amount": "quantity * unit_price"},
+                "window_functions": [
+                    {"column_name": "order_total", "function": "sum", "column": "total_amount",
+                     "partition_by": ["order_id"], "whole_partition": True},
+                    {"column_name": "customer_sequence", "function": "rank", "partition_by": ["customer_id"],
+                     "order_by": ["order_date"], "split_by": "day"},
+                ],
+                "joins": [{"reference": "products", "on": ["product_id"], "columns": ["product_id", "category"]}],
+            }},
+            {"op": "select", "columns": [*ENRICHED_ORDER_COLUMNS, "category AS catalog_category"]},
+        ],
+        "checks": [
+            {"type": "null_tolerance", "of": "input", "limits": {"order_id": 0.0, "customer_id": 0.02, "total_amount": 0.02}},
+            {"type": "range", "rules": {
+                "quantity": {"column": "quantity", "min_value": 1, "max_value": 1000},
+                "total_amount": {"column": "total_amount", "min_value": 0, "max_value": 100_000},
+            }},
+            {"type": "format", "patterns": {"order_status": r"^[A-Z][a-z]+\z"}},
+            {"type": "reference", "of": "input", "rules": {
+                "known_product": {"foreign_key": "product_id", "reference": "products", "primary_key": "product_id"},
+            }},
+        ],
+        "sinks": [{"type": "parquet", "path": output_path, "partition_by": ["order_year"], "name": "enriched_orders"}],
+    }
+
+
+def order_enrichment_run(spark: SparkSession, data_dir: str, output_path: str | None = None, report_path: str | None = None) -> DataFrame:
+    """Run the order enrichment spec and return what it wrote.
+
+    Its status with the profile and all checks, or the error, is appended to the table at ``report_path``.
+    """
+    output_path = output_path or work_dir(spark, "enriched_orders")
+    result = run_spec(spark, order_enrichment_spec(data_dir, output_path), report_path=report_path or work_dir(spark, "run_reports"))
     if result.status != "success":
         raise result.error
-    return spark.read.parquet(output_path)
+    return spark.read.parquet(output_path).select(*ENRICHED_ORDER_COLUMNS, "catalog_category")
 
 
 def multi_output_etl_run(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -99,7 +156,20 @@ def named_sql_transform(
 
 # Check SQL (DuckDB dialect, tables registered as views by name).
 
-CONFIG_ETL_RUN_SQL = """
+ORDER_ENRICHMENT_RUN_SQL = """
+WITH c AS (SELECT DISTINCT * FROM order_lines),
+k AS (SELECT * REPLACE (COALESCE(payment_method, 'Unknown') AS payment_method) FROM c
+      WHERE customer_id IS NOT NULL AND total_amount IS NOT NULL),
+w AS (SELECT *, SUM(total_amount) OVER (PARTITION BY order_id) AS order_total,
+             RANK() OVER (PARTITION BY customer_id ORDER BY order_date) AS customer_sequence FROM k)
+SELECT order_id, line_no, w.updated_at, customer_id, order_date, w.product_id, quantity, unit_price, total_amount,
+       order_status, payment_method, CAST(year(order_date) AS INTEGER) AS order_year, quantity * unit_price AS gross_amount,
+       order_total, customer_sequence, p.category AS catalog_category
+FROM w JOIN product_catalog p ON w.product_id = p.product_id
+"""
+
+#: What the sample spec writes.
+CATEGORY_REVENUE_SQL = """
 WITH v AS (SELECT DISTINCT * FROM order_lines WHERE total_amount > 0 AND customer_id IS NOT NULL),
 j AS (SELECT v.*, COALESCE(p.category, 'Unknown') AS cat FROM v LEFT JOIN product_catalog p ON v.product_id = p.product_id)
 SELECT cat AS category, CAST(month(order_date) AS INTEGER) AS order_month, SUM(total_amount) AS sum_total_amount,

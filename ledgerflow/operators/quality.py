@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import EMAIL_PATTERN
+from ledgerflow.operators.fingerprints import HALVES, with_fingerprint
 
 COMPLETENESS_THRESHOLD = 95.0
 ACCURACY_THRESHOLD = 98.0
@@ -36,13 +37,16 @@ def _long_rows(df: DataFrame, rows: Sequence[Column]) -> DataFrame:
     return df.select(F.inline(F.array(*rows)))
 
 
-def grouped_profile(df: DataFrame) -> DataFrame:
-    """Rows grouped by every column with their multiplicity ``_n``.
+def grouped_profile(df: DataFrame, checks: Mapping[str, Column] | None = None) -> DataFrame:
+    """Equal rows as one, with their number ``_n`` and the boolean ``checks`` of the row.
 
-    NULL equals NULL in grouping, so duplicate counting treats NULLs as equal.
-    Partial aggregation on each task removes repeats before the shuffle.
+    Rows are told apart by their fingerprints, where NULL equals NULL, so only
+    those and the outcomes of the checks are shuffled, after each task has
+    merged its repeats.
     """
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    checks = checks or {}
+    rows = with_fingerprint(df, *[F.coalesce(c, F.lit(False)).alias(name) for name, c in checks.items()])
+    return rows.groupBy(*HALVES, *checks).agg(F.count(F.lit(1)).alias("_n"))
 
 
 def table_profile(df: DataFrame, table_name: str) -> DataFrame:
@@ -214,6 +218,28 @@ def format_check(df: DataFrame, column: str, pattern: str = EMAIL_PATTERN) -> Da
     return agg.select(F.lit(column).alias("column_name"), "checked", "matching", pct.alias("match_percentage"))
 
 
+def format_checks(df: DataFrame, patterns: Mapping[str, str], threshold: float = ACCURACY_THRESHOLD) -> DataFrame:
+    """Per column the share of non-NULL values that match its pattern, and the verdict; one aggregate for all."""
+    columns = list(patterns)
+    agg = df.agg(
+        *[F.count(c).alias(f"_c{i}") for i, c in enumerate(columns)],
+        *[F.count_if(F.col(c).rlike(patterns[c])).alias(f"_m{i}") for i, c in enumerate(columns)],
+    )
+    rows = [
+        F.struct(F.lit(c).alias("column_name"), F.col(f"_c{i}").alias("checked"), F.col(f"_m{i}").alias("matching"))
+        for i, c in enumerate(columns)
+    ]
+    pct = _pct(F.col("matching"), F.col("checked"))
+    return _long_rows(agg, rows).select("*", pct.alias("match_percentage"), _verdict(pct, threshold).alias("meets_threshold"))
+
+
+def null_tolerance(df: DataFrame, limits: Mapping[str, float]) -> DataFrame:
+    """Per column the NULL share and whether it is at most its limit, a fraction."""
+    agg = df.agg(F.count(F.lit(1)).alias("_total"), *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(limits)])
+    nulls = {c: F.col(f"_n{i}") for i, c in enumerate(limits)}
+    return _long_rows(agg, null_tolerance_rows(F.col("_total"), nulls, limits))
+
+
 def dataset_contract(
     df: DataFrame,
     required: Sequence[str],

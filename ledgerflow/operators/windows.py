@@ -60,12 +60,58 @@ def window_column(rule: Mapping):
 
 
 def apply_windows(df: DataFrame, rules: Sequence[Mapping]) -> DataFrame:
-    """Add one column per rule, named by ``column_name``."""
-    for rule in rules or ():
-        df = df.withColumn(rule["column_name"], window_column(rule))
+    """Add one column per rule, named by ``column_name``.
+
+    Two kinds of rules don't bring a whole partition to one task, whatever its
+    size: an aggregate with ``whole_partition`` set (and no ``order_by``), and a
+    ``rank`` with ``split_by``, a ``date_trunc`` unit of its only ordering column.
+    They read the rows more than once, which are stored for that in the shared
+    checkpoint folder.
+    """
+    rules = rules or ()
+    if any(rule.get("whole_partition") or rule.get("split_by") for rule in rules):
+        df = df.checkpoint()
+    for rule in rules:
+        if rule.get("whole_partition"):
+            df = partition_total(df, rule["partition_by"], RUNNING[rule["function"]](rule["column"]), rule["column_name"])
+        elif rule.get("split_by"):
+            if rule["function"] != "rank" or len(rule["order_by"]) != 1:
+                raise ValueError("split_by needs the function rank and one ordering column")
+            df = rank_split(df, rule["partition_by"], rule["order_by"][0], rule["split_by"], rule["column_name"])
+        else:
+            df = df.withColumn(rule["column_name"], window_column(rule))
     return df
 
 
+def _joined_by(df: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join where NULL keys meet NULL keys; ``small`` is left with its other columns."""
+    renamed = small.withColumnsRenamed({k: f"_{k}_of" for k in keys})
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}_of"))
+    return df.join(renamed, same, "left").drop(*[f"_{k}_of" for k in keys])
+
+
+def partition_total(df: DataFrame, keys: Sequence[str], aggregate, output: str) -> DataFrame:
+    """Add an aggregate over all rows with the same ``keys``, computed per key first and joined back."""
+    return _joined_by(df, df.groupBy(*keys).agg(aggregate.alias(output)), keys)
+
+
+def rank_split(df: DataFrame, keys: Sequence[str], order: str, unit: str, output: str) -> DataFrame:
+    """Add 1 + the number of rows of the same ``keys`` that come earlier by ``order``; NULLs come first.
+
+    Rows are ranked within each ``unit`` of time, and every unit adds the rows of
+    the units before it, from a table with one row per key and unit.
+    """
+    df = df.withColumn("_bucket", F.date_trunc(unit, order))
+    counts = df.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = F.rank().over(Window.partitionBy(*keys, "_bucket").orderBy(order))
+    ranked = _joined_by(df.withColumn("_rank", within), before, [*keys, "_bucket"])
+    return ranked.withColumn(output, (F.col("_before") + F.col("_rank")).cast("long")).drop("_bucket", "_before", "_rank")
+
+
 def previous_row_split(
     df: DataFrame,
     key: str,

@@ -6,17 +6,21 @@ A spec is plain data (JSON-friendly apart from optional callables):
 ``input``     the source the steps start from
 ``profile``   profile the raw input (rows, columns, duplicates, NULLs per column)
 ``steps``     ordered list; each has ``op`` and a ``stage`` label used for metrics
-``checks``    quality checks over the output
+``checks``    quality checks over the output, or with ``of: input`` over the raw input
 ``sinks``     where the output goes
-
-The whole step chain is one lazy plan. Row counts per stage are collected with
-``DataFrame.observe`` while the first sink writes, so metrics cost no extra pass;
-only the raw profile and the checks are separate actions. The spec is validated
-before any job starts, and the caller owns the Spark session.
+``time_stages``  store the rows of every stage, so that each has a time of its own
+
+By default the whole step chain is one lazy plan that runs with the first sink, and
+only loading has a time. With ``time_stages`` the rows of each
+stage are stored in the shared checkpoint folder and the next stage starts from
+them. Either way row counts are collected with ``DataFrame.observe`` during the real
+run, so metrics cost no extra pass. The spec is validated before any job starts,
+and the caller owns the Spark session.
 """
 
 from __future__ import annotations
 
+import itertools
 import time
 import uuid
 from collections.abc import Mapping
@@ -29,19 +33,20 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import quality
 from ledgerflow.operators.aggregates import aggregate_grouped
 from ledgerflow.operators.cleaning import clean, filter_valid_orders
+from ledgerflow.operators.enrichment import derive, enrich
 from ledgerflow.operators.joins import apply_joins
 from ledgerflow.operators.windows import apply_windows
 from ledgerflow.sinks import files as file_sinks
 from ledgerflow.sources.files import read_source
 
-STEP_OPS = {"clean", "derive", "filter", "join", "window", "aggregate", "select", "sql", "transform", "valid_orders"}
+STEP_OPS = {"clean", "derive", "enrich", "filter", "join", "window", "aggregate", "select", "sql", "transform", "valid_orders"}
 DEFAULT_STAGE = {
     "clean": "clean", "filter": "clean", "valid_orders": "clean", "transform": "clean",
-    "derive": "enrich", "join": "enrich", "window": "enrich", "select": "enrich", "sql": "enrich",
+    "derive": "enrich", "enrich": "enrich", "join": "enrich", "window": "enrich", "select": "enrich", "sql": "enrich",
     "aggregate": "aggregate",
 }
 SINK_TYPES = {"parquet", "csv", "json", "jdbc"}
-CHECK_TYPES = {"completeness", "range", "null_profile", "table_profile"}
+CHECK_TYPES = {"completeness", "null_tolerance", "range", "format", "reference", "null_profile", "table_profile"}
 
 
 @dataclass
@@ -49,7 +54,7 @@ class StageMetric:
     stage: str
     input_records: int
     output_records: int
-    duration_seconds: float
+    duration_seconds: float | None
 
     def as_row(self, run_id: str) -> dict:
         filtered = self.input_records - self.output_records
@@ -74,6 +79,7 @@ class RunResult:
     output_profile: list = field(default_factory=list)
     checks: list = field(default_factory=list)
     metrics: list = field(default_factory=list)
+    profile_seconds: float | None = None
     error: BaseException | None = None
 
     def report(self) -> dict:
@@ -86,6 +92,32 @@ class RunResult:
             out["checks"] = self.checks
         return out
 
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The report as rows, one per figure: the raw profile, the checks, and records and time per stage.
+
+        A failed run has one row with its error message.
+        """
+        if self.error is not None:
+            return spark.createDataFrame([(None, None, None, None, None, self.status, str(self.error))], REPORT_SCHEMA)
+        rows = [("quality", r["column_name"], r["metric"], r["value"], None) for r in self.raw_profile]
+        for check in self.checks:
+            for r in check["rows"]:
+                item = r.get("rule_name") or r.get("column_name") or r.get("table_name")
+                rows += [("check", item, f"{check['check']} {k}", v, None) for k, v in r.items() if isinstance(v, (bool, int, float))]
+        if self.metrics:
+            extract, *steps, load = self.metrics
+            times = [m["duration_seconds"] for m in steps if m["duration_seconds"] is not None]
+            rows += [
+                ("performance", "extraction", "record_count", extract["output_records"], extract["duration_seconds"]),
+                ("performance", "quality_check", "record_count", None, self.profile_seconds),
+                ("performance", "transformation", "record_count", load["input_records"], sum(times) if times else None),
+                ("performance", "loading", "record_count", load["output_records"], load["duration_seconds"]),
+            ]
+        figures = [(s, i, m, None if v is None else float(v), t, self.status, None) for s, i, m, v, t in rows]
+        return spark.createDataFrame(figures, REPORT_SCHEMA)
+
+
+REPORT_SCHEMA = "section STRING, item STRING, metric STRING, value DOUBLE, duration_seconds DOUBLE, status STRING, error STRING"
 
 METRICS_SCHEMA = (
     "run_id STRING, stage STRING, input_records BIGINT, output_records BIGINT, records_filtered BIGINT, "
@@ -101,12 +133,17 @@ def validate_spec(spec: Mapping) -> None:
     for step in spec.get("steps") or []:
         if step.get("op") not in STEP_OPS:
             raise ValueError(f"unknown step {step.get('op')!r}")
-        for rule in step.get("joins") or []:
+        for rule in step.get("joins") or (step.get("rules") or {} if step["op"] == "enrich" else {}).get("joins") or []:
             if isinstance(rule.get("reference"), str) and rule["reference"] not in sources:
                 raise ValueError(f"join reference {rule['reference']!r} is not a named source")
     for check in spec.get("checks") or []:
         if check.get("type") not in CHECK_TYPES:
             raise ValueError(f"unknown check {check.get('type')!r}")
+        if check.get("of", "output") not in ("input", "output"):
+            raise ValueError(f"a check is of input or output, not {check['of']!r}")
+        for rule in (check.get("rules") or {}).values() if check["type"] == "reference" else ():
+            if rule["reference"] not in sources:
+                raise ValueError(f"check reference {rule['reference']!r} is not a named source")
     sinks = spec.get("sinks") or []
     for sink in sinks:
         if sink.get("type") not in SINK_TYPES:
@@ -115,27 +152,29 @@ def validate_spec(spec: Mapping) -> None:
             raise ValueError(f"unknown write mode {sink.get('mode')!r}")
 
 
+def _resolved(joins, frames: Mapping[str, DataFrame]) -> list[dict]:
+    """Join rules with the named sources in place of their names."""
+    return [{**rule, "reference": frames.get(rule["reference"]) if isinstance(rule["reference"], str) else rule["reference"]} for rule in joins or []]
+
+
 def apply_step(spark: SparkSession, df: DataFrame, step: Mapping, frames: Mapping[str, DataFrame]) -> DataFrame:
     """One step of the plan; none of them starts a job."""
     op = step["op"]
     if op == "clean":
         return clean(df, step.get("rules") or {})
     if op == "derive":
-        # Declared order: later columns may use earlier ones.
-        for name, expr in (step.get("columns") or {}).items():
-            df = df.withColumn(name, F.expr(expr) if isinstance(expr, str) else expr)
-        return df
+        return derive(df, step.get("columns") or {})
+    if op == "enrich":
+        rules = dict(step.get("rules") or {})
+        rules["joins"] = _resolved(rules.get("joins"), frames)
+        return enrich(df, rules)
     if op == "filter":
         cond = step["condition"]
         return df.where(F.expr(cond) if isinstance(cond, str) else cond)
     if op == "valid_orders":
         return filter_valid_orders(df, step.get("amount", "total_amount"), step.get("customer", "customer_id"))
     if op == "join":
-        rules = []
-        for rule in step.get("joins") or []:
-            ref = rule["reference"]
-            rules.append({**rule, "reference": frames[ref] if isinstance(ref, str) else ref})
-        return apply_joins(df, rules)
+        return apply_joins(df, _resolved(step.get("joins"), frames))
     if op == "window":
         return apply_windows(df, step.get("rules") or [])
     if op == "aggregate":
@@ -184,12 +223,11 @@ def _written(spark: SparkSession, sinks, df: DataFrame) -> DataFrame:
 
 def _profile_rows(df: DataFrame, name: str) -> list[dict]:
     """Rows, columns, duplicates and NULLs per column, in one grouped pass."""
-    g = quality.grouped_profile(df)
     cols = df.columns
-    agg = g.agg(
+    nulls_of = {f"_n{i}": F.col(c).isNull() for i, c in enumerate(cols)}
+    agg = quality.grouped_profile(df, nulls_of).agg(
         F.coalesce(F.sum("_n"), F.lit(0)).alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
-        *[F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("_n"))), F.lit(0)).alias(f"_n{i}")
-          for i, c in enumerate(cols)],
+        *[F.coalesce(F.sum(F.when(F.col(n), F.col("_n"))), F.lit(0)).alias(n) for n in nulls_of],
     ).collect()[0]
     rows = int(agg["_rows"])
     out = [{"table_name": name, "metric": "total_rows", "column_name": "", "value": rows},
@@ -203,89 +241,117 @@ def _profile_rows(df: DataFrame, name: str) -> list[dict]:
     return out
 
 
-def _run_check(df: DataFrame, check: Mapping) -> DataFrame:
+def _run_check(df: DataFrame, check: Mapping, frames: Mapping[str, DataFrame]) -> DataFrame:
     kind = check["type"]
     if kind == "completeness":
         return quality.completeness(df, check["columns"], check.get("threshold", quality.COMPLETENESS_THRESHOLD))
+    if kind == "null_tolerance":
+        return quality.null_tolerance(df, check["limits"])
     if kind == "range":
         return quality.range_accuracy(df, check["rules"], check.get("threshold", quality.ACCURACY_THRESHOLD))
+    if kind == "format":
+        return quality.format_checks(df, check["patterns"], check.get("threshold", quality.ACCURACY_THRESHOLD))
+    if kind == "reference":
+        rules = {name: (r["foreign_key"], frames[r["reference"]], r["primary_key"]) for name, r in check["rules"].items()}
+        return quality.referential_integrity_rules(df, rules, check.get("threshold", quality.CONSISTENCY_THRESHOLD))
     if kind == "null_profile":
         return quality.null_profile(df)
     return quality.table_profile(df, check.get("name", "output"))
 
 
-def run_spec(spark: SparkSession, spec: Mapping, metrics_path: str | None = None) -> RunResult:
+class _Counted:
+    """Counts the rows that pass a point of the plan while a job runs."""
+
+    def __init__(self, label: str):
+        self.observation = Observation(f"{label}_{uuid.uuid4().hex[:6]}")
+
+    def on(self, df: DataFrame) -> DataFrame:
+        return df.observe(self.observation, F.count(F.lit(1)).alias("rows"))
+
+    @property
+    def rows(self) -> int:
+        return int(self.observation.get["rows"])
+
+
+def _stages(steps) -> list[tuple[str, list[Mapping]]]:
+    """Neighbouring steps with the same stage label."""
+    named = [(step.get("stage") or DEFAULT_STAGE[step["op"]], step) for step in steps or []]
+    return [(stage, [step for _, step in group]) for stage, group in itertools.groupby(named, key=lambda x: x[0])]
+
+
+def run_spec(spark: SparkSession, spec: Mapping, metrics_path: str | None = None, report_path: str | None = None) -> RunResult:
     """Run one spec end to end and report status, profiles, checks and stage metrics.
 
     A failure is reported with its exception rather than raised, and the
-    session is left running for the caller.
+    session is left running for the caller. Stage metrics are appended to the
+    table at ``metrics_path``, the report of a run that ended, well or not, to ``report_path``.
     """
     validate_spec(spec)
-    run_id = spec.get("run_id") or uuid.uuid4().hex
-    result = RunResult(status="running", run_id=run_id)
+    result = RunResult(status="running", run_id=spec.get("run_id") or uuid.uuid4().hex)
     try:
-        frames = {name: read_source(spark, {"name": name, **s}) for name, s in spec["sources"].items()}
-        raw = frames[spec["input"]]
-        t0 = time.perf_counter()
-        raw_count = None
-        if spec.get("profile", True):
-            result.raw_profile = _profile_rows(raw, spec["input"])
-            raw_count = result.raw_profile[0]["value"]
-        extract_seconds = time.perf_counter() - t0
-
-        if raw_count is None:
-            raw_obs = Observation(f"extract_{uuid.uuid4().hex[:6]}")
-            raw = raw.observe(raw_obs, F.count(F.lit(1)).alias("rows"))
-        # Stage boundaries carry observations; they fill in during the first write.
-        df = raw
-        stage_obs: list[tuple[str, Observation]] = []
-        current_stage = None
-        for step in spec.get("steps") or []:
-            stage = step.get("stage") or DEFAULT_STAGE[step["op"]]
-            if current_stage is not None and stage != current_stage:
-                obs = Observation(f"{current_stage}_{uuid.uuid4().hex[:6]}")
-                df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-                stage_obs.append((current_stage, obs))
-            current_stage = stage
-            df = apply_step(spark, df, step, frames)
-        if current_stage is not None:
-            obs = Observation(f"{current_stage}_{uuid.uuid4().hex[:6]}")
-            df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-            stage_obs.append((current_stage, obs))
-
-        sinks = spec.get("sinks") or []
-        shared = len(sinks) > 1
-        if shared:
-            df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        t1 = time.perf_counter()
-        for sink in sinks:
-            _write(df, sink)
-            result.outputs[sink.get("name", sink.get("path", sink.get("table")))] = sink.get("path", sink.get("table"))
-        load_seconds = time.perf_counter() - t1
-
-        counts = [(stage, int(obs.get["rows"])) for stage, obs in stage_obs] if sinks else []
-        if raw_count is None and sinks:
-            raw_count = int(raw_obs.get["rows"])
-        metrics = [StageMetric("extract", raw_count or 0, raw_count or 0, extract_seconds)]
-        previous = raw_count or 0
-        for stage, n in counts:
-            metrics.append(StageMetric(stage, previous, n, load_seconds))
-            previous = n
-        metrics.append(StageMetric("load", previous, previous, load_seconds))
-        result.metrics = [m.as_row(run_id) for m in metrics]
-
-        # Checks read what the first file sink wrote rather than recomputing the steps.
-        checked = _written(spark, sinks, df)
-        for check in spec.get("checks") or []:
-            result.checks.append({"check": check["type"], "rows": [r.asDict() for r in _run_check(checked, check).collect()]})
-        if spec.get("profile_output"):
-            result.output_profile = _profile_rows(checked, "output")
-        if shared:
-            df.unpersist()
+        _run(spark, spec, result)
         if metrics_path:
             spark.createDataFrame(result.metrics, METRICS_SCHEMA).write.mode("append").parquet(metrics_path)
         result.status = "success"
     except Exception as exc:
         result.status = "failed"
         result.error = exc
+    if report_path:
+        result.table(spark).withColumn("run_id", F.lit(result.run_id)).write.mode("append").parquet(report_path)
     return result
+
+
+def _run(spark: SparkSession, spec: Mapping, result: RunResult) -> None:
+    timed = spec.get("time_stages", False)
+
+    def stored(df: DataFrame) -> tuple[DataFrame, float | None]:
+        """The rows of a finished stage and the time that it took, if stages are timed."""
+        if not timed:
+            return df, None
+        start = time.perf_counter()
+        return df.checkpoint(), time.perf_counter() - start
+
+    frames = {name: read_source(spark, {"name": name, **s}) for name, s in spec["sources"].items()}
+    extracted = _Counted("extract")
+    raw, extract_seconds = stored(extracted.on(frames[spec["input"]]))
+    if spec.get("profile", True):
+        start = time.perf_counter()
+        result.raw_profile = _profile_rows(raw if timed else frames[spec["input"]], spec["input"])
+        result.profile_seconds = time.perf_counter() - start
+
+    df, counted = raw, []
+    for stage, steps in _stages(spec.get("steps")):
+        for step in steps:
+            df = apply_step(spark, df, step, frames)
+        counter = _Counted(stage)
+        df, seconds = stored(counter.on(df))
+        counted.append((stage, counter, seconds))
+
+    sinks = spec.get("sinks") or []
+    shared = len(sinks) > 1 and not timed
+    if shared:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    start = time.perf_counter()
+    for sink in sinks:
+        _write(df, sink)
+        result.outputs[sink.get("name", sink.get("path", sink.get("table")))] = sink.get("path", sink.get("table"))
+    load_seconds = time.perf_counter() - start
+
+    if sinks or timed:
+        rows = extracted.rows
+        metrics = [StageMetric("extract", rows, rows, extract_seconds)]
+        for stage, counter, seconds in counted:
+            metrics.append(StageMetric(stage, rows, counter.rows, seconds))
+            rows = counter.rows
+        metrics.append(StageMetric("load", rows, rows, load_seconds))
+        result.metrics = [m.as_row(result.run_id) for m in metrics]
+
+    # Checks read what the first file sink wrote rather than recomputing the steps.
+    checked = _written(spark, sinks, df)
+    for check in spec.get("checks") or []:
+        of = raw if check.get("of") == "input" else checked
+        result.checks.append({"check": check["type"], "rows": [r.asDict() for r in _run_check(of, check, frames).collect()]})
+    if spec.get("profile_output"):
+        result.output_profile = _profile_rows(checked, "output")
+    if shared:
+        df.unpersist()
