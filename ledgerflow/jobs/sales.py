@@ -6,10 +6,12 @@ keyword arguments.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow.analytics import affinity, forecast, sales
 from ledgerflow.analytics import operations as ops
-from ledgerflow.analytics import affinity, sales
 from ledgerflow.functions.columns import order_size
 from ledgerflow.operators.aggregates import aggregate_grouped
 from ledgerflow.operators.quality import anomaly_counts, flag_outliers, range_violations
@@ -189,6 +191,12 @@ def bought_together(spark: SparkSession, data_dir: str, top: int = 5, current_ta
     return affinity.bought_together(_current_lines(spark, data_dir, current_table), top)
 
 
+def category_demand_forecast(spark: SparkSession, data_dir: str, as_of: str = AS_OF, current_table: str | None = None) -> DataFrame:
+    """Units expected to sell per catalog category and day over the next four weeks, with the usual error."""
+    lines = _current_lines(spark, data_dir, current_table)
+    return forecast.demand_forecast(lines, read_table(spark, data_dir, "product_catalog"), dt.date.fromisoformat(as_of))
+
+
 # Check SQL (DuckDB dialect, tables registered as views by name). Each
 # states the query's result in the most direct way, with no regard to scale,
 # and serves as an independent check of the Spark plan above.
