@@ -80,25 +80,20 @@ def inventory_indicators(
 
 def winning_prices(updates: DataFrame) -> DataFrame:
     """Per product, the update in force: latest effective time, then latest received,
-    then highest update id. Updates without a price are ignored."""
-    priced = updates.where(F.col("price").isNotNull()).select(
-        "product_id", "effective_at", "received_at", "update_id", "price", "currency"
-    )
-    return latest_versions(priced, ["product_id"], PRICE_ORDER)
+    then highest update id. Updates without a price are ignored, but a product that
+    has no others keeps a row without values, so it stays known."""
+    priced = F.col("price").isNotNull()
+    values = ["effective_at", "received_at", "update_id", "price", "currency"]
+    return latest_versions(updates.select("product_id", *[F.when(priced, F.col(c)).alias(c) for c in values]), ["product_id"], PRICE_ORDER)
 
 
-def current_prices(winners: DataFrame, catalog: DataFrame, updates: DataFrame | None = None) -> DataFrame:
-    """Current price per product: the winning update, else the catalog price in USD."""
-    ids = catalog.select("product_id")
-    if updates is not None:
-        ids = ids.unionByName(updates.select("product_id"))
-    ids = ids.where(F.col("product_id").isNotNull()).distinct()
-    cat = catalog.select("product_id", F.col("price").alias("_catalog_price"))
-    w = winners.select(
+def current_prices(winners: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Current price of every product in either table: the winning update, else the catalog price in USD."""
+    w = winners.where(F.col("product_id").isNotNull()).select(
         "product_id", F.col("price").alias("_w_price"), F.col("currency").alias("_w_currency"),
         F.col("effective_at").alias("_w_eff"), F.col("update_id").alias("_w_id"),
     )
-    out = ids.join(w, "product_id", "left").join(cat, "product_id", "left")
+    out = w.join(catalog.select("product_id", F.col("price").alias("_catalog_price")), "product_id", "full")
     has = F.col("_w_id").isNotNull()
     return out.select(
         "product_id",
@@ -111,14 +106,17 @@ def current_prices(winners: DataFrame, catalog: DataFrame, updates: DataFrame |
 
 
 def price_change_log(updates: DataFrame) -> DataFrame:
-    """Each distinct priced update in effective order with the previous price and change."""
-    distinct = updates.where(F.col("price").isNotNull() & F.col("product_id").isNotNull()).dropDuplicates(
-        ["update_id"]
+    """Each distinct priced update in effective order with the previous price and change.
+
+    An update that names no product has no previous price.
+    """
+    distinct = updates.where(F.col("price").isNotNull()).dropDuplicates(["update_id"]).select(
+        "product_id", "update_id", "effective_at", "received_at", "price"
     )
     with_prev = previous_row_split(
-        distinct.select("product_id", "update_id", "effective_at", "received_at", "price"),
+        distinct.where(F.col("product_id").isNotNull()),
         "product_id", PRICE_ORDER, ["price"], F.date_trunc("day", "effective_at"),
-    )
+    ).unionByName(distinct.where(F.col("product_id").isNull()), allowMissingColumns=True)
     change = F.when(
         F.col("previous_price") != 0,
         F.try_divide((F.col("price") - F.col("previous_price")) * F.lit(100.0), F.col("previous_price")),
@@ -131,11 +129,11 @@ def price_change_log(updates: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- partner files
 
 # Accepted text forms of landed partner fields (after trimming spaces).
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DMY_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-QUANTITY = r"^[0-9]+(\.0)?$"
-AMOUNT = r"^\$?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]{1,2})?$"
-SKU = r"^SKU-([0-9]+)$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DMY_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+QUANTITY = r"^[0-9]+(\.0)?\z"
+AMOUNT = r"^\$?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]{1,2})?\z"
+SKU = r"^SKU-([0-9]+)\z"
 PARTNER_SCHEMA = (
     "partner_code STRING, partner_order_ref STRING, sold_on STRING, sku STRING, quantity STRING, "
     "amount STRING, currency STRING, channel STRING, region STRING, source_file STRING"

@@ -40,7 +40,7 @@ def price_current_upsert(spark: SparkSession, data_dir: str, table_path: str | N
     winners = merge_into(
         spark, table_path, ops.winning_prices(updates), ["product_id"], ops.PRICE_ORDER
     )
-    return ops.current_prices(winners, catalog, updates)
+    return ops.current_prices(winners, catalog)
 
 
 def stock_movement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,7 +120,7 @@ def multi_output_etl_run(spark: SparkSession, data_dir: str, output_root: str |
     output_root = output_root or work_dir(spark, "multi_output")
     paths = run_multi_output(
         spark, read_table(spark, data_dir, "customer_master"), read_table(spark, data_dir, "order_lines"),
-        read_table(spark, data_dir, "country_regions"), output_root,
+        read_table(spark, data_dir, "country_regions"), output_root, catalog=read_table(spark, data_dir, "product_catalog"),
     )
     csv_opts = {"header": True, "nullValue": "\\N", "multiLine": True, "escape": '"'}
     frames = {

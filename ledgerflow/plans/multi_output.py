@@ -33,7 +33,8 @@ from ledgerflow.functions.columns import (
 from ledgerflow.operators.aggregates import to_long
 from ledgerflow.operators.cleaning import clean
 from ledgerflow.operators.quality import anomaly_counts, flag_outliers
-from ledgerflow.sinks.files import write_csv, write_json
+from ledgerflow.operators.joins import join_small
+from ledgerflow.plans.runner import SINK_TYPES, write_sink
 
 FLAG_GROUPS = {
     "customer_enrichment": ["calculate_age", "segment_customers", "standardize_phone", "validate_email"],
@@ -41,6 +42,13 @@ FLAG_GROUPS = {
     "data_quality": ["null_checks", "duplicate_detection", "anomaly_detection", "format_validation"],
     "data_aggregation": ["daily_sales", "customer_lifetime_value", "product_performance", "regional_analysis"],
 }
+#: How and where, below the output folder, each output is written unless told otherwise.
+OUTPUTS = {
+    "processed_customers": {"type": "csv", "partition_by": ["country", "customer_segment"]},
+    "order_analytics": {"type": "csv", "partition_by": ["year", "month"]},
+    "quality_report": {"type": "json"},
+    "dashboard_data": {"type": "json"},
+}
 ALL_FLAGS = [f for group in FLAG_GROUPS.values() for f in group]
 
 
@@ -74,11 +82,25 @@ def processed_customers(customers: DataFrame, flags: Mapping[str, bool], as_of)
     return df.withColumns(extra) if extra else df
 
 
-def order_analytics(lines: DataFrame, flags: Mapping[str, bool], k: float = 3.0) -> DataFrame:
+def resolve_outputs(outputs: Mapping[str, Mapping] | None, root: str) -> dict[str, dict]:
+    """The sink of each output to write; None stands for all four as declared in ``OUTPUTS``."""
+    sinks = {}
+    for name, changes in (OUTPUTS if outputs is None else outputs).items():
+        if name not in OUTPUTS:
+            raise ValueError(f"unknown output {name!r}")
+        sinks[name] = {"path": f"{root}/{name}"} | OUTPUTS[name] | dict(changes)
+        if sinks[name]["type"] not in SINK_TYPES:
+            raise ValueError(f"unknown output type {sinks[name]['type']!r}")
+    return sinks
+
+
+def order_analytics(lines: DataFrame, flags: Mapping[str, bool], k: float = 3.0, catalog: DataFrame | None = None) -> DataFrame:
     # The current lines feed the rows, the per-order metrics and the seasonal index:
     # computed once and kept in the shared checkpoint folder.
     current = sales.current_order_lines(lines).checkpoint(eager=True)
     df = current.select("*", *[c.alias(n) for n, c in date_parts("order_date", ("year", "month")).items()])
+    if catalog is not None:
+        df = join_small(df, catalog.select("product_id", F.col("category").alias("catalog_category")), "product_id", "left")
     if flags["categorize_orders"]:
         df = df.withColumn("order_size", order_size("total_amount"))
     if flags["flag_anomalies"]:
@@ -160,29 +182,34 @@ def run_multi_output(
     output_root: str,
     flags: Mapping | None = None,
     as_of="2025-01-01",
+    catalog: DataFrame | None = None,
+    outputs: Mapping[str, Mapping] | None = None,
 ) -> dict[str, str]:
-    """Write the four outputs under ``output_root`` and return their paths."""
+    """Write the outputs and return their paths.
+
+    ``outputs`` names those to write with what differs from ``OUTPUTS``, such as
+    ``{"quality_report": {"type": "parquet", "path": "/reports/quality"}}``; by default all
+    four go under ``output_root``. With ``catalog`` order lines get their catalog category.
+    """
     import datetime as dt
 
     f = resolve_flags(flags)
     as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
-    paths = {
-        "processed_customers": f"{output_root}/processed_customers",
-        "order_analytics": f"{output_root}/order_analytics",
-        "quality_report": f"{output_root}/quality_report",
-        "dashboard_data": f"{output_root}/dashboard_data",
+    sinks = resolve_outputs(outputs, output_root)
+    frames = {
+        "processed_customers": lambda: processed_customers(customers, f, as_of),
+        "order_analytics": lambda: order_analytics(lines, f, catalog=catalog),
+        "quality_report": lambda: quality_rows(customers, lines, f),
+        "dashboard_data": lambda: dashboard_rows(lines, customers, regions, f),
     }
-    writes = [
-        lambda: write_csv(processed_customers(customers, f, as_of), paths["processed_customers"],
-                          partition_by=["country", "customer_segment"]),
-        lambda: write_csv(order_analytics(lines, f), paths["order_analytics"], partition_by=["year", "month"]),
-        lambda: write_json(quality_rows(customers, lines, f), paths["quality_report"]),
-        lambda: write_json(dashboard_rows(lines, customers, regions, f), paths["dashboard_data"]),
-    ]
+
+    def write(name: str) -> None:
+        write_sink(frames[name](), sinks[name])
+
     # The outputs share no intermediate result, so their jobs are submitted together
     # and the scheduler interleaves their tasks instead of idling between writes.
     # Any failed write is raised here after the others finish.
-    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        for done in [pool.submit(w) for w in writes]:
+    with ThreadPoolExecutor(max_workers=len(OUTPUTS)) as pool:
+        for done in [pool.submit(write, name) for name in sinks]:
             done.result()
-    return paths
+    return {name: sink["path"] for name, sink in sinks.items()}

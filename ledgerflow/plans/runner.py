@@ -190,7 +190,8 @@ def apply_step(spark: SparkSession, df: DataFrame, step: Mapping, frames: Mappin
     raise ValueError(f"unknown step {op!r}")
 
 
-def _write(df: DataFrame, sink: Mapping) -> None:
+def write_sink(df: DataFrame, sink: Mapping) -> None:
+    """Write ``df`` where and how a sink of a spec says."""
     kind = sink["type"]
     mode = sink.get("mode", "overwrite")
     if kind == "parquet":
@@ -333,7 +334,7 @@ def _run(spark: SparkSession, spec: Mapping, result: RunResult) -> None:
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
     start = time.perf_counter()
     for sink in sinks:
-        _write(df, sink)
+        write_sink(df, sink)
         result.outputs[sink.get("name", sink.get("path", sink.get("table")))] = sink.get("path", sink.get("table"))
     load_seconds = time.perf_counter() - start
 

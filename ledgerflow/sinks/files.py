@@ -10,10 +10,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Written for NULL in CSV output; chosen so it cannot be confused with empty text.
 CSV_NULL_MARKER = "\\N"
+# Written before a text that names a partition folder if it is empty, as Spark takes an
+# empty one for NULL, or starts with the marker itself.
+FOLDER_TEXT_MARKER = '""'
 WRITE_MODES = {"overwrite", "append", "error", "errorifexists", "ignore"}
 
 
@@ -76,8 +80,16 @@ def write_csv(
     single_file: bool = False,
     mode: str = "overwrite",
 ) -> None:
-    """Write CSV. ``single_file`` funnels everything through one task and is opt-in."""
+    """Write CSV. ``single_file`` funnels everything through one task and is opt-in.
+
+    Empty text in a partition column gets a folder of its own, which
+    ``read_csv_output`` turns back into empty text.
+    """
     _check_mode(mode)
+    for c in partition_by or ():
+        if dict(df.dtypes)[c] == "string":
+            marked = (F.col(c) == "") | F.startswith(F.col(c), F.lit(FOLDER_TEXT_MARKER))
+            df = df.withColumn(c, F.when(marked, F.concat(F.lit(FOLDER_TEXT_MARKER), c)).otherwise(F.col(c)))
     out = df.coalesce(1) if single_file else df
     if partition_by and not single_file:
         out = out.hint("rebalance", *partition_by)
@@ -88,13 +100,19 @@ def write_csv(
 
 
 def read_csv_output(
-    spark: SparkSession, path: str, schema: StructType | str, header: bool = True, delimiter: str = ","
+    spark: SparkSession, path: str, schema: StructType | str, header: bool = True, delimiter: str = ",",
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Read back what ``write_csv`` wrote, with the same options and a declared schema."""
     opts = csv_options(header, delimiter)
     opts.pop("quoteAll")
     opts["emptyValue"] = ""
-    return spark.read.options(**opts).option("multiLine", True).schema(schema).csv(path)
+    df = spark.read.options(**opts).option("multiLine", True).schema(schema).csv(path)
+    for c in partition_by:
+        if dict(df.dtypes)[c] == "string":
+            marked = F.startswith(F.col(c), F.lit(FOLDER_TEXT_MARKER))
+            df = df.withColumn(c, F.when(marked, F.substr(F.col(c), F.lit(len(FOLDER_TEXT_MARKER) + 1))).otherwise(F.col(c)))
+    return df
 
 
 def write_json(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] | None = None) -> None:
