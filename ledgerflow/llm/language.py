@@ -16,8 +16,8 @@ from ledgerflow.llm.automaton import SuffixAutomaton
 from ledgerflow.llm.words import SPACED_LOWER, slices, texts_of, words_of
 from ledgerflow.llm.worker import keep
 
-#: Labelled texts read per language, and letters of distinct words kept from them.
-SAMPLE_TEXTS, SAMPLE_LETTERS = 60, 40_000
+#: Labelled texts read per language.
+SAMPLE_TEXTS = 30
 #: Words whose phrases a worker remembers.
 MEMORY = 300_000
 UNKNOWN = "und"
@@ -39,21 +39,19 @@ def phrases(machine: SuffixAutomaton, word: str) -> int:
 
 
 def learn(labelled: DataFrame, texts: int = SAMPLE_TEXTS) -> dict[str, str]:
-    """Sample words per language, from ``texts`` labelled texts of each chosen by a hash of the id."""
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text"))
-    sample = labelled.where("lang is not null and text is not null").select("lang", "text", rank.alias("rank")).where(F.col("rank") <= texts)
-    words: dict[str, dict[str, None]] = {}
-    for row in sample.orderBy("lang", "rank").toLocalIterator():
-        own = words.setdefault(row.lang, {})
-        own.update(dict.fromkeys(map(letters_of, row.text.split())))
-    out = {}
-    for lang, own in words.items():
-        text = f" {' '.join(filter(None, own))} "
-        if len(text) > SAMPLE_LETTERS:
-            text = text[: text.index(" ", SAMPLE_LETTERS) + 1] if " " in text[SAMPLE_LETTERS:] else text
-        if text.strip():
-            out[lang] = text
-    return out
+    """All words of ``texts`` labelled texts per language, chosen by a hash of the id.
+
+    The texts are chosen by ids alone and only then read, and each different word
+    comes to the driver once: as much as ``texts`` texts per language hold at most.
+    """
+    labelled = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("doc_id").alias("_a"), F.xxhash64("doc_id", "text").alias("_b"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("_a", "_b"))
+    chosen = labelled.select("lang", "_a", "_b", rank.alias("_rank")).where(F.col("_rank") <= texts).select("lang", "_a", "_b").distinct()
+    read = labelled.join(F.broadcast(chosen), ["lang", "_a", "_b"], "left_semi")
+    found: dict[str, set[str]] = {}
+    for row in read.select("lang", F.explode(F.split("text", r"(?U)\s+")).alias("word")).distinct().toLocalIterator():
+        found.setdefault(row.lang, set()).add(letters_of(row.word))
+    return {lang: f" {' '.join(sorted(words - {''}))} " for lang, words in found.items() if words - {""}}
 
 
 class Parser:
