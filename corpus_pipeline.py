@@ -39,9 +39,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group; documents without an id stay."""
-    groups = set_join.similar_sets(docs).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group of near copies; of equal rows one.
+
+    A row goes only for its own text, also where its id occurs again with another
+    one. Documents without an id come last in their group.
+    """
+    key = F.xxhash64("doc_id", "text")
+    groups = set_join.similar_sets(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("_key"), "component_id")
+    members = docs.select(key.alias("_key"), F.col("doc_id").alias("_id")).distinct().join(groups.distinct(), "_key").checkpoint()
+    first = members.groupBy("component_id").agg(F.min_by("_key", F.struct(F.col("_id").isNull(), "_id", "_key")).alias("_first"))
+    gone = members.join(first, "component_id").where("_key <> _first").select("_key")
+    repeated = docs.groupBy(key.alias("_key")).count().where("count > 1").select("_key")
+    kept = docs.join(gone, key == gone["_key"], "left_anti")
+    once = kept.join(repeated, key == repeated["_key"], "left_anti")
+    return once.union(kept.join(repeated, key == repeated["_key"], "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -297,3 +298,46 @@ def test_pipeline_keeps_clean_documents(spark, sf001):
     packed = corpus_pipeline.run(spark, sf001)
     groups = set_join.similar_sets(docs).select("component_id").distinct().count()
     assert 0.95 * groups <= packed.select("doc_id").distinct().count() <= groups
+
+
+def test_language_sample_holds_every_word_of_the_chosen_texts(spark):
+    rows = [(i, f"{lang}{i} " + " ".join(f"{chr(97 + i)}{chr(97 + j % 26)}{chr(97 + j // 26)}" for j in range(600)), lang) for i in range(20) for lang in ("x", "y")]
+    rows += [(1, None, "x"), (2, "12 34", "z"), (3, "text", None), (0, rows[0][1], "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(4)
+    texts = {language.letters_of(t.split()[0]): t for _, t, lang in rows[:40]}
+    assert set(language.learn(docs, 50)) == {"x", "y"}
+    whole = {language.letters_of(w) for _, t, lang in rows[:40] if lang == "x" for w in t.split()}
+    assert set(language.learn(docs, 50)["x"].split()) == whole and len(texts) == 2
+    assert len(language.learn(docs, 3)["y"].split()) == 3 * 600 + 1
+
+
+def test_reader_comments_are_never_the_article():
+    remarks = "<p>Well, I think, really, this is so good.</p>" * 50
+    article = "<p>Short news. It is here.</p>"
+    for page in (
+        f"<div>{article}</div><div class='comments'>{remarks}</div>",
+        f"<article>{article}</article><section id='disqus_thread'>{remarks}</section>",
+        f"<article>{article}<div id='comments'><ol class='comment-list'><li><article class='comment-body'>{remarks}</article></ol></div></article>",
+        f"<div class='post with-comments'><h1></h1>{article}<div class='user-replies'>{remarks}</div></div>",
+    ):
+        assert html_text.main_text(f"<body>{page}</body>") == "Short news. It is here."
+    assert html_text.main_text(f"<div class='comments'>{remarks}</div>") == ""
+    assert html_text.main_text(f"<div class='discussion'><h1>On tea</h1>{article}</div>") == "On tea\nShort news. It is here."
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    start = time.perf_counter()
+    assert html_text.main_text("<div>some text, more" * 10_000).count("\n") == 9_999
+    assert time.perf_counter() - start < 5
+
+
+def test_pipeline_drops_only_near_copies(spark, sf001):
+    import corpus_pipeline
+
+    one, two, three = (" ".join(f"{k}{i}" for i in range(60)) for k in "abc")
+    rows = [(7, one + " end"), (7, two), (5, one), (9, three), (9, three), (None, two + " end"), (None, "alone"), (11, None), (12, ""), (13, "")]
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], "doc_id long, text string, _key string, component_id int")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, sf001)
+    assert kept.columns == docs.columns
+    assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=repr) == sorted([(7, two), (5, one), (9, three), (None, "alone"), (11, None), (12, ""), (13, "")], key=repr)
+    assert corpus_pipeline.keep_one_of_near_copies(spark, docs.limit(0), sf001).count() == 0
