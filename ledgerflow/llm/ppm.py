@@ -108,13 +108,14 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     A null text counts as empty: its score is 0, the probability of no bytes.
     """
     held = F.coalesce(held_out, F.lit(False))
-    texts, bits = census.deal(docs.select("doc_id", "text", held.alias("held_out")))
+    texts, shape = census.deal(docs.select("doc_id", "text", held.alias("held_out")))
     buckets = texts.groupBy("bucket")
     ends = docs.where(~held).count()
-    reserved = (np.arange(1 << bits, dtype=np.uint64)[:, None] << np.uint64(64 - bits) | np.arange(2, dtype=np.uint64)).ravel()
+    by_byte = shape._replace(bits=8)  # runs after the same byte share a shard
+    reserved = census.reserved_codes(shape, 2)
 
     def word_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct words and how often they occur in training texts; each shard has two more codes, for its totals."""
+        """Distinct words and how often they occur in training texts; each range has two more codes, for its totals."""
         train, parts = ~table["held_out"].to_numpy(), []
         for first, part in slices(texts_of(table["text"])):
             words = words_of(part, SPACED_LOWER)
@@ -122,7 +123,7 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
         return _merged([*parts, (reserved, np.zeros(len(reserved), np.int64))])
 
     def ask_words(table: pa.Table) -> pa.Table:
-        return census.question(table["bucket"][0].as_py(), *word_counts(table), bits)
+        return census.question(table["bucket"][0].as_py(), *word_counts(table), shape)
 
     def with_totals(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Put the shard's number of words and of distinct words at its two reserved codes, its first."""
@@ -133,7 +134,7 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
         for first, part in slices(texts_of(table["text"])):
             owner = np.repeat(np.arange(len(part.bounds) - 1) + first, np.diff(part.bounds))
             parts.append(_counted(byte_runs(part), train[owner]))
-        return census.question(table["bucket"][0].as_py(), *_merged(parts), 8)
+        return census.question(table["bucket"][0].as_py(), *_merged(parts), by_byte)
 
     def score(table: pa.Table, replies: pa.Table) -> pa.Table:
         of_words = replies.filter(replies["shard"].to_numpy() >= 0)
@@ -165,8 +166,8 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
             }
         )
 
-    words = census.answers(buckets.applyInArrow(ask_words, census.QUESTION), "add", "i8", then=with_totals, echo=False)
-    runs = census.answers(buckets.applyInArrow(ask_runs, census.QUESTION), "add", "i8", then=log_probabilities)
+    words = census.answers(buckets.applyInArrow(ask_words, census.QUESTION), shape, "add", "i8", then=with_totals, echo=False, reserved=2)
+    runs = census.answers(buckets.applyInArrow(ask_runs, census.QUESTION), by_byte, "add", "i8", then=log_probabilities, gives="f8")
     replies = words.union(runs.withColumn("shard", -1 - F.col("shard")))
     return buckets.cogroup(replies.groupBy("bucket")).applyInArrow(score, SCORES.format(docs.schema["doc_id"].dataType.simpleString()))
 

@@ -115,21 +115,21 @@ def _rare_grams(docs: DataFrame, n: int, percent: int) -> DataFrame:
         for batch in batches:
             yield from _distinct(pa.table(batch)).to_batches()
 
-    texts, bits = census.deal(keyed.where("text is not null").mapInArrow(drop_copies, keyed.schema), ("text",))
+    texts, shape = census.deal(keyed.where("text is not null").mapInArrow(drop_copies, keyed.schema), ("text",))
     buckets = texts.groupBy("bucket")
 
     def count(table: pa.Table) -> pa.Table:
         """In how many distinct texts each n-gram occurs."""
-        codes = np.sort(census.shorten(_sets(_distinct(table), n)[1], bits))
+        codes = np.sort(census.shorten(_sets(_distinct(table), n)[1], shape.bits))
         starts = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]]) if len(codes) else np.zeros(0, np.int64)
         found = np.diff(np.r_[starts, len(codes)]).astype(np.uint32)
-        return census.question(table["bucket"][0].as_py(), codes[starts], found, bits, short=True)
+        return census.question(table["bucket"][0].as_py(), codes[starts], found, shape, short=True)
 
     def choose(table: pa.Table, counts: pa.Table) -> pa.Table:
         table = _distinct(table)
         row, code = _sets(table, n)
         found = census.joined(counts.sort_by("shard")["values"], np.uint32)
-        short = census.shorten(code, bits)
+        short = census.shorten(code, shape.bits)
         found = found[np.searchsorted(np.unique(short), short)] if len(short) else found
         size = np.bincount(row, minlength=len(table))
         row, code, found = row[found > 1], code[found > 1], found[found > 1]
@@ -150,7 +150,7 @@ def _rare_grams(docs: DataFrame, n: int, percent: int) -> DataFrame:
             }
         )
 
-    counts = census.answers(buckets.applyInArrow(count, census.QUESTION), "add", "u4", short=True)
+    counts = census.answers(buckets.applyInArrow(count, census.QUESTION), shape, "add", "u4", short=True)
     return buckets.cogroup(counts.groupBy("bucket")).applyInArrow(
         choose, "h1 long, h2 long, first_id long, n_shingles long, grams binary, prefix array<long>"
     )

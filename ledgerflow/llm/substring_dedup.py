@@ -74,24 +74,24 @@ def remove_repeats(docs: DataFrame, n: int = 13) -> DataFrame:
     empty. Rows without an id count as coming after all others; rows that share
     an id count as one document.
     """
-    texts, bits = census.deal(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")))
+    texts, shape = census.deal(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")))
 
     def count(table: pa.Table) -> pa.Table:
         """In how many documents each phrase starts."""
         row, _, at, gram, ids = _phrases(table, n)
-        codes, ids, starts = _per_code(census.shorten(gram, bits), ids[row[at]])
+        codes, ids, starts = _per_code(census.shorten(gram, shape.bits), ids[row[at]])
         new = np.r_[True, (codes[1:] != codes[:-1]) | (ids[1:] != ids[:-1])] if len(codes) else np.zeros(0, bool)
         found = np.add.reduceat(new, starts, dtype=np.uint32) if len(codes) else np.zeros(0, np.uint32)
-        return census.question(table["bucket"][0].as_py(), codes[starts], found, bits, short=True)
+        return census.question(table["bucket"][0].as_py(), codes[starts], found, shape, short=True)
 
     def locate_first(table: pa.Table, counts: pa.Table) -> pa.Table:
         """The smallest document id here of each phrase that seems to recur."""
         row, _, at, gram, ids = _phrases(table, n)
         found = census.joined(counts.sort_by("shard")["values"], np.uint32)
-        short = census.shorten(gram, bits)
+        short = census.shorten(gram, shape.bits)
         recurs = found[np.searchsorted(np.unique(short), short)] > 1 if len(short) else np.zeros(0, bool)
         codes, ids, starts = _per_code(gram[recurs], ids[row[at[recurs]]])
-        return census.question(table["bucket"][0].as_py(), codes[starts], ids[starts], bits)
+        return census.question(table["bucket"][0].as_py(), codes[starts], ids[starts], shape)
 
     def cut(table: pa.Table, firsts: pa.Table) -> pa.Table:
         row, code, at, gram, ids = _phrases(table, n)
@@ -139,9 +139,9 @@ def remove_repeats(docs: DataFrame, n: int = 13) -> DataFrame:
         )
 
     buckets = texts.groupBy("bucket")
-    counts = census.answers(buckets.applyInArrow(count, census.QUESTION), "add", "u4", short=True)
+    counts = census.answers(buckets.applyInArrow(count, census.QUESTION), shape, "add", "u4", short=True)
     recurring = buckets.cogroup(counts.groupBy("bucket")).applyInArrow(locate_first, census.QUESTION)
-    firsts = census.answers(recurring, "minimum", "i8")
+    firsts = census.answers(recurring, shape, "minimum", "i8")
     return buckets.cogroup(firsts.groupBy("bucket")).applyInArrow(cut, RESULT)
 
 
