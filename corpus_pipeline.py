@@ -51,6 +51,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
     gone = members.join(first, "component_id").where("_key <> _first").select("_key")
     repeated = docs.groupBy(key.alias("_key")).count().where("count > 1").select("_key")
     kept = docs.join(gone, key == gone["_key"], "left_anti")
+    if repeated.isEmpty():
+        return kept
     once = kept.join(repeated, key == repeated["_key"], "left_anti")
     return once.union(kept.join(repeated, key == repeated["_key"], "left_semi").dropDuplicates(["doc_id", "text"]))
 

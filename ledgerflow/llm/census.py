@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.worker import free
+
 #: Bytes of text in a bucket, and about how many distinct codes a shard merges.
 BUCKET_BYTES, SHARD_CODES = 4_000_000, 4_000_000
 #: Buckets merged by one task, and ranges that one asks in, as a power of two.
@@ -95,6 +97,7 @@ def joined(column: pa.ChunkedArray, dtype) -> np.ndarray:
 
 def _merge(codes: np.ndarray, values: np.ndarray, how: str):
     """Distinct codes, their merged values, and how the given codes map to them."""
+    free()
     order = np.argsort(codes, kind="stable")
     ranked = codes[order]
     starts = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
@@ -130,6 +133,7 @@ def answers(
         distinct, merged, order, starts = _merge(codes, joined(table["values"], dtype), how)
         if then is not None:
             merged = then(distinct, merged)
+        del distinct
         out = np.empty(len(codes), merged.dtype)
         out[order] = np.repeat(merged, np.diff(np.r_[starts, len(codes)]))
         return _replied(table, out, codes.itemsize, echo)
