@@ -6,7 +6,6 @@ keeps one prepared model at most, so what different operators need never adds up
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Callable
 
 _kept: dict = {}
@@ -14,9 +13,7 @@ _kept: dict = {}
 
 def free() -> None:
     """Let go of the kept model; operators that need none call this before they fill memory."""
-    if _kept:
-        _kept.clear()
-        gc.collect()
+    _kept.clear()
 
 
 def keep(build: Callable, *args):
