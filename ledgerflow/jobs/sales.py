@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.analytics import affinity, forecast, sales
+from ledgerflow.analytics import affinity, drift, forecast, price_impact, retention, sales
 from ledgerflow.analytics import operations as ops
 from ledgerflow.functions.columns import order_size
 from ledgerflow.operators.aggregates import aggregate_grouped
@@ -197,6 +197,24 @@ def category_demand_forecast(spark: SparkSession, data_dir: str, as_of: str = AS
     return forecast.demand_forecast(lines, read_table(spark, data_dir, "product_catalog"), dt.date.fromisoformat(as_of))
 
 
+def customer_return_forecast(spark: SparkSession, data_dir: str, as_of: str = "2024-10-01", horizon_days: int = 90) -> DataFrame:
+    """Every customer's chance of another order within the horizon, for marketing to act before they leave."""
+    return retention.return_forecast(_lines(spark, data_dir), dt.date.fromisoformat(as_of), horizon_days)
+
+
+def price_change_impact(spark: SparkSession, data_dir: str, as_of: str = AS_OF, current_table: str | None = None) -> DataFrame:
+    """Units sold per day under each price of a product, against the price before it."""
+    return price_impact.price_change_impact(read_table(spark, data_dir, "price_updates"), _current_lines(spark, data_dir, current_table), as_of)
+
+
+def order_data_drift(spark: SparkSession, data_dir: str, max_change: float = 0.1) -> DataFrame:
+    """Months whose order data differ from the month before: other values, or more or fewer NULLs."""
+    return drift.monthly_drift(
+        _lines(spark, data_dir), "order_date", ["quantity", "unit_price", "total_amount"],
+        ["product_category", "order_status", "payment_method"], max_change,
+    )
+
+
 # Check SQL (DuckDB dialect, tables registered as views by name). Each
 # states the query's result in the most direct way, with no regard to scale,
 # and serves as an independent check of the Spark plan above.
@@ -417,3 +435,46 @@ SELECT r.product_id, companion_id, companion_rank, orders_together, orders_toget
        (orders_together / a.orders) / (b.orders / (SELECT COUNT(DISTINCT order_id) FROM i)) AS lift
 FROM r JOIN n a ON r.product_id = a.product_id JOIN n b ON companion_id = b.product_id WHERE companion_rank <= 5
 """
+
+PRICE_CHANGE_IMPACT_SQL = f"""
+WITH u AS (SELECT product_id, effective_at, price, upper(currency) AS currency FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY product_id, effective_at ORDER BY received_at DESC, update_id DESC) AS rn
+  FROM price_updates WHERE price IS NOT NULL AND effective_at < TIMESTAMP '2025-01-01') WHERE rn = 1),
+f AS (SELECT *, ROW_NUMBER() OVER w AS n, LAG(price) OVER w AS old_price, LAG(currency) OVER w AS old_currency
+      FROM u WINDOW w AS (PARTITION BY product_id ORDER BY effective_at)),
+p AS (SELECT product_id, effective_at AS valid_from, price, currency,
+             COALESCE(LEAD(effective_at) OVER (PARTITION BY product_id ORDER BY effective_at), TIMESTAMP '2025-01-01') AS valid_to
+      FROM f WHERE n = 1 OR price <> old_price OR currency <> old_currency),
+r AS (SELECT p.product_id, valid_from, valid_to, price, currency, CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS units,
+             COALESCE(SUM(quantity), 0) / ((epoch_us(valid_to) - epoch_us(valid_from)) / 86400000000.0) AS units_per_day
+      FROM p LEFT JOIN ({CURRENT_ORDER_LINES_SQL}) o ON o.product_id = p.product_id AND order_status = 'Completed'
+        AND order_date >= valid_from AND order_date < valid_to
+      GROUP BY p.product_id, valid_from, valid_to, price, currency)
+SELECT product_id, valid_from, valid_to, price, currency, units, units_per_day,
+       CASE WHEN LAG(currency) OVER w = currency THEN 100 * (price - LAG(price) OVER w) / NULLIF(LAG(price) OVER w, 0) END AS price_change_pct,
+       100 * (units_per_day - LAG(units_per_day) OVER w) / NULLIF(LAG(units_per_day) OVER w, 0) AS demand_change_pct
+FROM r WINDOW w AS (PARTITION BY product_id ORDER BY valid_from)
+"""
+
+_DRIFT_CELLS = " UNION ALL ".join(
+    [f"SELECT order_date, '{c}' AS column_name, CAST({c} AS DOUBLE) AS v, CAST(NULL AS VARCHAR) AS t FROM order_lines"
+     for c in ("quantity", "unit_price", "total_amount")]
+    + [f"SELECT order_date, '{c}', NULL, {c} FROM order_lines" for c in ("product_category", "order_status", "payment_method")]
+)
+ORDER_DATA_DRIFT_SQL = f"""
+WITH c AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, column_name, v, t FROM ({_DRIFT_CELLS})),
+m AS (SELECT month, column_name, COUNT(*) AS row_count, COUNT(v) + COUNT(t) AS known FROM c GROUP BY ALL),
+pm AS (SELECT *, LAG(month) OVER w AS old_month, LAG(known) OVER w AS old_known, (row_count - known) / row_count AS null_share
+       FROM m WINDOW w AS (PARTITION BY column_name ORDER BY month)),
+s AS (SELECT pm.month, pm.column_name, v, t, COUNT(*) FILTER (WHERE c.month = pm.month) / NULLIF(ANY_VALUE(known), 0) AS new_share,
+             COUNT(*) FILTER (WHERE c.month = old_month) / NULLIF(ANY_VALUE(old_known), 0) AS old_share
+      FROM pm JOIN c ON c.column_name = pm.column_name AND c.month IN (pm.month, pm.old_month)
+      WHERE v IS NOT NULL OR t IS NOT NULL GROUP BY ALL),
+g AS (SELECT month, column_name, t, abs(new_share - old_share) AS apart,
+             abs(SUM(new_share - old_share) OVER (PARTITION BY month, column_name ORDER BY v)) AS gap FROM s),
+d AS (SELECT month, column_name, CASE WHEN COUNT(t) > 0 THEN SUM(apart) / 2 ELSE MAX(gap) END AS distance FROM g GROUP BY ALL),
+r AS (SELECT month, column_name, row_count, null_share,
+             null_share - LAG(null_share) OVER (PARTITION BY column_name ORDER BY month) AS null_share_change, distance
+      FROM pm LEFT JOIN d USING (month, column_name))
+SELECT *, COALESCE(distance > 0.1, false) OR COALESCE(abs(null_share_change) > 0.1, false) AS drifted FROM r
+"""

@@ -48,7 +48,8 @@ def read_stream(
     return reader.load(source)
 
 
-def _run(writer, path: str | None = None) -> None:
+def run_landed(writer, path: str | None = None) -> None:
+    """Run a stream over everything that has landed, then stop."""
     query = writer.trigger(availableNow=True).start(path) if path else writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -69,7 +70,7 @@ def dedup_events(
     """
     events = read_stream(spark, source, EVENT_SCHEMA, max_files_per_trigger=max_files_per_trigger)
     writer = events.dropDuplicates(["event_id"]).writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    _run(writer, output_path)
+    run_landed(writer, output_path)
     return spark.read.schema(EVENT_SCHEMA).parquet(output_path)
 
 
@@ -92,7 +93,7 @@ def ingest_events(
         enriched.writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", checkpoint).partitionBy("event_date")
     )
-    _run(writer, output_path)
+    run_landed(writer, output_path)
     return spark.read.parquet(output_path).select(*enriched.columns)
 
 
@@ -149,7 +150,7 @@ def daily_sales_stream(
         per_key.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
         .foreachBatch(_batch_writer(results_path))
     )
-    _run(writer)
+    run_landed(writer)
     return daily_summary_from_updates(spark, results_path)
 
 
