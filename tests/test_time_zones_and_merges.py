@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import pathlib
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.jobs import customers as cj
 from ledgerflow.jobs import operations as oj
 from ledgerflow.jobs import sales as sj
-from ledgerflow.operators.versions import merge_into
+from ledgerflow.operators import versions
+from ledgerflow.operators.versions import ConcurrentMergeError, merge_into, read_current
 from ledgerflow.plans.runner import run_spec
 from ledgerflow.sources.files import window_filter
 
@@ -46,6 +49,36 @@ def test_merge_keeps_rows_without_a_bucket_and_accepts_empty_batches(spark, scra
     assert merge([]).count() == 3
 
 
+def test_second_of_two_merges_fails_and_can_run_again(spark, scratch, monkeypatch):
+    table = f"{scratch}/t"
+
+    def merge(*data):
+        return merge_into(spark, table, spark.createDataFrame(data, "id long, v long"), ["id"], ["v"], buckets=2)
+
+    merge((1, 1), (2, 1))
+    write, others = versions.write_parquet, [(1, 5), (3, 5)]
+
+    def write_while_another_merge_commits(*args, **kwargs):
+        write(*args, **kwargs)
+        monkeypatch.setattr(versions, "write_parquet", write)
+        merge(*others)
+
+    monkeypatch.setattr(versions, "write_parquet", write_while_another_merge_commits)
+    with pytest.raises(ConcurrentMergeError):
+        merge((1, 3), (2, 3))
+    assert rows(read_current(spark, table).select("id", "v")) == ["Row(id=1, v=5)", "Row(id=2, v=1)", "Row(id=3, v=5)"]
+    assert rows(merge((1, 3), (2, 3))) == ["Row(id=1, v=5)", "Row(id=2, v=3)", "Row(id=3, v=5)"]
+    assert not list(pathlib.Path(table).glob("_merge-*"))
+
+
+def test_another_bucket_rule_is_refused(spark, scratch):
+    batch = spark.createDataFrame([(1, 1)], "id long, v long")
+    merge_into(spark, f"{scratch}/t", batch, ["id"], ["v"], buckets=2)
+    for other in ({"buckets": 4}, {"bucket_col": F.col("id")}):
+        with pytest.raises(ValueError, match="in 2, not by"):
+            merge_into(spark, f"{scratch}/t", batch, ["id"], ["v"], **other)
+
+
 def test_spec_without_profile_counts_its_input(spark, sf001, scratch):
     spec = {
         "sources": {"orders": {"type": "parquet", "path": f"{sf001}/order_lines.parquet"}},
