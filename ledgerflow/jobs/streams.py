@@ -40,7 +40,7 @@ def event_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct events, customers and sessions per hour and event type."""
     root = work_dir(spark, "event_hourly")
-    return streams.hourly_event_counts(spark, _landing(data_dir, "user_events"), f"{root}/dedup", f"{root}/checkpoint")
+    return streams.hourly_event_counts(spark, _landing(data_dir, "user_events"), f"{root}/state", f"{root}/checkpoint")
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:

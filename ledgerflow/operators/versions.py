@@ -13,7 +13,7 @@ the batches in any order, gives the same content.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -82,15 +82,10 @@ def current_buckets(spark: SparkSession, table_path: str, versions: Sequence[int
     return latest
 
 
-def current_files(spark: SparkSession, table_path: str) -> list[str]:
-    """The folders that hold the current table, one per bucket."""
+def read_current(spark: SparkSession, table_path: str, schema=None, buckets: Iterable[str] | None = None) -> DataFrame | None:
+    """The current table, or just the named ``buckets`` of it; None when nothing of it has been committed yet."""
     latest = current_buckets(spark, table_path)
-    return [latest[b] for b in sorted(latest)]
-
-
-def read_current(spark: SparkSession, table_path: str, schema=None) -> DataFrame | None:
-    """The current table, or None when nothing has been committed yet."""
-    paths = current_files(spark, table_path)
+    paths = [latest[b] for b in sorted(latest if buckets is None else latest.keys() & set(buckets))]
     if not paths:
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerflow.analytics.operations import enrich_events, event_hourly_counts
-from ledgerflow.operators.versions import latest_versions
+from ledgerflow.operators.versions import latest_versions, merge_into, read_current
 from ledgerflow.sinks.files import write_parquet
 
 EVENT_SCHEMA = (
@@ -97,17 +97,36 @@ def ingest_events(
     return spark.read.parquet(output_path).select(*enriched.columns)
 
 
+COUNTED_SCHEMA = "event_id BIGINT, event_time TIMESTAMP_NTZ, event_type STRING, customer_id BIGINT, session_id STRING"
+HOURLY_SCHEMA = "window_start TIMESTAMP_NTZ, event_type STRING, events BIGINT, customers BIGINT, sessions BIGINT"
+
+
 def hourly_event_counts(
-    spark: SparkSession, source: str, dedup_path: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, state_path: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Distinct events, customers and sessions per event-time hour and type.
 
-    Streaming aggregations cannot count distinct values, so the stream keeps
-    the exactly-once deduplicated event table and the counts are aggregated
-    from it; late events land in their own hour.
+    The state has two tables in buckets by day: the events seen, each once, and the
+    counts. A batch adds its events to their days and counts just those days again, so
+    late events correct their own hours and a run never reads days that got nothing new.
+    Events without a time aren't counted.
     """
-    deduped = dedup_events(spark, source, dedup_path, checkpoint, max_files_per_trigger)
-    return event_hourly_counts(deduped)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        merge_into(session, f"{state_path}/events", batch, ["event_id"], ["event_time"], bucket_col=F.to_date("event_time"))
+        days = batch.where(F.col("event_time").isNotNull()).select(F.to_date("event_time").cast("string")).distinct()
+        touched = read_current(session, f"{state_path}/events", COUNTED_SCHEMA, [r[0] for r in days.collect()])
+        if touched is not None:
+            # Counts of an hour only ever grow, so the row with the most events is the newest.
+            merge_into(session, f"{state_path}/counts", event_hourly_counts(touched), ["window_start", "event_type"],
+                       ["events"], bucket_col=F.to_date("window_start"))
+
+    events = read_stream(spark, source, EVENT_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    counted = events.select("event_id", "event_time", "event_type", "customer_id", "session_id")
+    run_landed(counted.writeStream.option("checkpointLocation", checkpoint).foreachBatch(count))
+    counts = read_current(spark, f"{state_path}/counts", HOURLY_SCHEMA)
+    return spark.createDataFrame([], HOURLY_SCHEMA) if counts is None else counts
 
 
 def _batch_writer(updates_path: str):
