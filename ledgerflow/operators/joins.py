@@ -11,6 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.runtime import work_dir
+from ledgerflow.sinks.files import write_parquet
+
 JOIN_TYPES = {
     "inner", "left", "left_outer", "right", "right_outer", "full", "full_outer", "outer",
     "left_semi", "semi", "left_anti", "anti", "cross",
@@ -25,11 +28,16 @@ def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner", mater
     ``spark.sql.autoBroadcastJoinThreshold``, and else shuffles both sides and
     splits skewed partitions. Set ``materialize`` when the lookup is itself
     computed from large inputs (an aggregate or a join): it is then written once
-    to the shared checkpoint folder.
+    below the shared checkpoint folder, as a table whose size Spark knows, so that
+    a short lookup is broadcast however large its inputs are.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"unknown join type {how!r}")
-    return large.join(small.checkpoint(eager=True) if materialize else small, on, how)
+    if materialize:
+        path = work_dir(small.sparkSession, "lookup")
+        write_parquet(small, path)
+        small = small.sparkSession.read.schema(small.schema).parquet(path)
+    return large.join(small, on, how)
 
 
 def apply_joins(df: DataFrame, joins: Sequence[Mapping]) -> DataFrame:

@@ -295,16 +295,18 @@ def flag_outliers(
     group: str,
     value: str,
     k: float = 3.0,
+    spread_of: DataFrame | None = None,
 ) -> DataFrame:
     """Add group mean, sample standard deviation and ``is_anomaly`` (more than ``k``
     deviations away). No spread (fewer than two values, or all equal) means no flag.
 
     The statistics are a partial aggregate (one row per group per task) joined
-    back, never a window over the whole group.
+    back, never a window over the whole group. ``spread_of`` may hold the same
+    groups and values as ``df`` where those are cheaper to read.
     """
     from ledgerflow.operators.joins import join_small
 
-    stats = df.groupBy(F.col(group).alias("_g")).agg(
+    stats = (df if spread_of is None else spread_of).groupBy(F.col(group).alias("_g")).agg(
         F.avg(value).alias("group_mean"), F.stddev_samp(value).alias("group_stddev")
     )
     flagged = join_small(df, stats, F.col(group).eqNullSafe(F.col("_g")), "left", materialize=True)

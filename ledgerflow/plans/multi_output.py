@@ -45,7 +45,8 @@ FLAG_GROUPS = {
 #: How and where, below the output folder, each output is written unless told otherwise.
 OUTPUTS = {
     "processed_customers": {"type": "csv", "partition_by": ["country", "customer_segment"]},
-    "order_analytics": {"type": "csv", "partition_by": ["year", "month"]},
+    # Each task writes a file per month: whole lines are many, months few.
+    "order_analytics": {"type": "csv", "partition_by": ["year", "month"], "rebalance": False},
     "quality_report": {"type": "json"},
     "dashboard_data": {"type": "json"},
 }
@@ -95,26 +96,33 @@ def resolve_outputs(outputs: Mapping[str, Mapping] | None, root: str) -> dict[st
 
 
 def order_analytics(lines: DataFrame, flags: Mapping[str, bool], k: float = 3.0, catalog: DataFrame | None = None) -> DataFrame:
-    # The current lines feed the rows, the per-order metrics and the seasonal index:
-    # computed once and kept in the shared checkpoint folder.
-    current = sales.current_order_lines(lines).checkpoint(eager=True)
-    df = current.select("*", *[c.alias(n) for n, c in date_parts("order_date", ("year", "month")).items()])
-    if catalog is not None:
-        df = join_small(df, catalog.select("product_id", F.col("category").alias("catalog_category")), "product_id", "left")
+    def with_catalog(rows: DataFrame) -> DataFrame:
+        if catalog is None:
+            return rows
+        return join_small(rows, catalog.select("product_id", F.col("category").alias("catalog_category")), "product_id", "left")
+
+    # Whole lines are shuffled once, by order, which serves their latest versions and the join
+    # with the metrics. The metrics, the seasonal index and the spread per category need few
+    # columns: those are computed apart, once, and kept in the shared checkpoint folder.
+    current = sales.current_order_lines(lines.repartition("order_id"))
+    figures = current.select(
+        "order_id", "order_date", "order_status", "product_id", "product_category", "quantity", "total_amount"
+    ).checkpoint(eager=True)
+    df = with_catalog(current.select("*", *[c.alias(n) for n, c in date_parts("order_date", ("year", "month")).items()]))
     if flags["categorize_orders"]:
         df = df.withColumn("order_size", order_size("total_amount"))
     if flags["flag_anomalies"]:
-        df = flag_outliers(df, "product_category", "total_amount", k).drop("group_mean", "group_stddev")
+        df = flag_outliers(df, "product_category", "total_amount", k, spread_of=with_catalog(figures)).drop("group_mean", "group_stddev")
     if flags["calculate_metrics"]:
-        metrics = sales.order_metrics(current).select(
+        metrics = sales.order_metrics(figures).select(
             "order_id", F.col("line_count").alias("order_line_count"),
             F.col("total_units").alias("order_units"), F.col("total_amount").alias("order_amount"),
             F.col("amount_per_unit").alias("order_amount_per_unit"),
         )
-        # Both sides are keyed by order_id; the per-order side is already one row per key.
+        # Both sides are dealt by order_id; the per-order side is already one row per key.
         df = df.join(metrics, "order_id", "left")
     if flags["seasonal_analysis"]:
-        season = sales.seasonal_analysis(current).select("year", "month", "seasonal_index")
+        season = sales.seasonal_analysis(figures).select("year", "month", "seasonal_index")
         # One row per calendar month of the data (twelve per year), so the broadcast
         # grows with the date span and never with the number of lines.
         df = df.join(F.broadcast(season), ["year", "month"], "left")

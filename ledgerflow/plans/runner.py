@@ -196,10 +196,10 @@ def write_sink(df: DataFrame, sink: Mapping) -> None:
     mode = sink.get("mode", "overwrite")
     if kind == "parquet":
         file_sinks.write_parquet(df, sink["path"], sink.get("partition_by"), mode, sink.get("compression", "snappy"),
-                                 sink.get("dynamic_overwrite", False))
+                                 sink.get("dynamic_overwrite", False), sink.get("rebalance", True))
     elif kind == "csv":
         file_sinks.write_csv(df, sink["path"], sink.get("header", True), sink.get("delimiter", ","),
-                             sink.get("partition_by"), sink.get("single_file", False), mode)
+                             sink.get("partition_by"), sink.get("single_file", False), mode, sink.get("rebalance", True))
     elif kind == "json":
         file_sinks.write_json(df, sink["path"], mode, sink.get("partition_by"))
     elif kind == "jdbc":

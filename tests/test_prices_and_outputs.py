@@ -11,7 +11,7 @@ from ledgerflow.analytics.customers import customer_360
 from ledgerflow.analytics.reports import validate_datasets
 from ledgerflow.jobs import exports
 from ledgerflow.operators.versions import merge_into
-from ledgerflow.plans.multi_output import run_multi_output
+from ledgerflow.plans.multi_output import order_analytics, resolve_flags, run_multi_output
 from ledgerflow.sinks.files import read_csv_output, write_csv
 from ledgerflow.sources.files import read_table
 
@@ -63,6 +63,20 @@ def test_only_the_chosen_outputs_are_written(spark, sf001, scratch):
         run_multi_output(spark, *tables, scratch, outputs={"other": {}})
 
 
+def test_whole_order_lines_are_shuffled_once(spark):
+    columns = ("order_id long, line_no int, order_date timestamp_ntz, product_id long, product_category string, quantity int, "
+               "total_amount double, order_status string, shipping_address string, updated_at timestamp_ntz")
+    day = dt.datetime(2024, 1, 2)
+    # Made-up lines for the test: order 1 with two versions of its first line, and order 2.
+    lines = [(1, 1, day, 7, "Toys", 1, 10.0, "Completed", "a", day), (1, 1, day, 7, "Toys", 2, 20.0, "Completed", "b", day + dt.timedelta(1)),
+             (1, 2, day, 8, None, 3, 5.0, "Completed", "c", day), (2, 1, day, 7, "Toys", 4, 40.0, "Pending", "d", day)]
+    out = order_analytics(spark.createDataFrame(lines, columns), resolve_flags(None))
+    steps = spark._jvm.PythonSQLUtils.explainString(out._jdf.queryExecution(), "formatted").split("\n\n")
+    assert len([s for s in steps if ") Exchange" in s.strip().split("\n")[0] and "shipping_address" in s]) == 1
+    assert sorted((r["shipping_address"], r["order_units"], r["order_amount"], r["seasonal_index"], r["is_anomaly"]) for r in out.collect()) == [
+        ("b", 5, 25.0, 1.0, False), ("c", 5, 25.0, 1.0, False), ("d", 4, 40.0, 1.0, False)]
+
+
 def test_a_customer_without_lines_has_no_value_and_no_orders(spark, sf001):
     customers, events = read_table(spark, sf001, "customer_master").limit(5), read_table(spark, sf001, "user_events").limit(0)
     rows = customer_360(customers, read_table(spark, sf001, "order_lines").limit(0), events, "2025-01-01").collect()
